@@ -1,0 +1,245 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+
+Each constant is a complete query over views named after the input tables
+(post_messages, media_fetches, detector_candidates, class_lines, reply_log,
+stored_tags, anchor_lines).  Tests run them in DuckDB and compare with the
+Spark queries.  A body counts as a decodable image here when it is a PNG
+with its IEND chunk present; the Spark side decodes fully.  NaN tests compare
+the value's text with 'nan': a NaN predicate pushed into DuckDB's Parquet
+scan is pruned by row-group statistics and misses NaN rows.  DuckDB's JSON
+reader accepts a trailing comma, which strict JSON does not, so an object
+ending in ",}" is rejected explicitly.
+"""
+
+# Valid posts, latest versions, photos with a usable download, and the kept,
+# named, snapped and numbered boxes of every such post.
+TAG_PIPELINE_CTES = r"""
+WITH msg AS (
+    SELECT topic, "partition" AS part, "offset" AS off, "timestamp" AS ts, try(decode(value)) AS v
+    FROM post_messages
+),
+checked AS (
+    SELECT *,
+        CASE
+            WHEN v IS NULL OR NOT coalesce(json_valid(v), false) OR json_type(v) <> 'OBJECT'
+                OR regexp_matches(v, ',\s*}\s*$') THEN 'bad_json'
+            WHEN json_type(v, '$.id') IS NOT NULL AND json_type(v, '$.id') NOT IN ('NULL', 'UBIGINT', 'BIGINT')
+                THEN 'bad_json'
+            WHEN json_type(v, '$.id') IS NULL OR json_type(v, '$.id') = 'NULL'
+                OR coalesce(json_type(v, '$.id_str'), 'NULL') = 'NULL'
+                OR NOT list_contains(json_keys(v), 'text')
+                OR coalesce(json_type(v, '$.user.screen_name'), 'NULL') = 'NULL' THEN 'missing_field'
+            WHEN coalesce(json_array_length(v, '$.entities.media'), 0) = 0 THEN 'no_media'
+        END AS error
+    FROM msg
+),
+valid AS (
+    SELECT topic, part, off, ts,
+        json_extract_string(v, '$.id') AS key,
+        json_extract_string(v, '$.text') AS text,
+        json_extract_string(v, '$.user.screen_name') AS screen_name,
+        CAST(json_extract(v, '$.user.id') AS BIGINT) AS user_id,
+        json_extract_string(v, '$.entities.media[0].media_url') AS media_url,
+        error
+    FROM checked
+    WHERE error IS NULL OR error = 'no_media'
+),
+latest AS (
+    SELECT * FROM valid
+    QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts DESC, part DESC, off DESC) = 1
+),
+image_urls AS (
+    SELECT DISTINCT media_url FROM media_fetches
+    WHERE status = 200 AND body IS NOT NULL
+      AND starts_with(hex(body), '89504E470D0A1A0A')
+      AND ends_with(hex(body), '49454E44AE426082')
+),
+posts AS (
+    SELECT * FROM latest WHERE media_url IN (SELECT media_url FROM image_urls)
+),
+runs AS (
+    SELECT media_url, max(scored_at) AS scored_at FROM detector_candidates GROUP BY media_url
+),
+cand AS (
+    SELECT c.media_url, c.det_index, c.class_id, c.score, c.img_width, c.img_height,
+        CAST(c.box_top AS DOUBLE) AS t, CAST(c.box_left AS DOUBLE) AS l,
+        CAST(c.box_bottom AS DOUBLE) AS b, CAST(c.box_right AS DOUBLE) AS r
+    FROM detector_candidates c JOIN runs USING (media_url, scored_at)
+    WHERE NOT (CAST(c.score AS VARCHAR) = 'nan') AND c.score >= CAST(0.3 AS FLOAT)
+      AND NOT ((CAST(c.box_top AS VARCHAR) = 'nan') OR (CAST(c.box_left AS VARCHAR) = 'nan') OR (CAST(c.box_bottom AS VARCHAR) = 'nan') OR (CAST(c.box_right AS VARCHAR) = 'nan'))
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY media_url, class_id ORDER BY score DESC, det_index) AS rn
+    FROM cand
+),
+walk AS (
+    WITH RECURSIVE w(media_url, class_id, rn, kept) AS (
+        SELECT media_url, class_id, rn, [struct_pack(d := det_index, t := t, l := l, b := b, r := r)]
+        FROM ranked WHERE rn = 1
+        UNION ALL
+        SELECT w.media_url, w.class_id, x.rn,
+            CASE WHEN list_bool_or(list_transform(w.kept, lambda k:
+                    greatest(0.0, least(k.r, x.r) - greatest(k.l, x.l))
+                  * greatest(0.0, least(k.b, x.b) - greatest(k.t, x.t))
+                  > 0.5 * (greatest(0.0, k.b - k.t) * greatest(0.0, k.r - k.l)
+                         + greatest(0.0, x.b - x.t) * greatest(0.0, x.r - x.l)
+                         - greatest(0.0, least(k.r, x.r) - greatest(k.l, x.l))
+                         * greatest(0.0, least(k.b, x.b) - greatest(k.t, x.t)))))
+                THEN w.kept
+                ELSE list_append(w.kept, struct_pack(d := x.det_index, t := x.t, l := x.l, b := x.b, r := x.r))
+            END
+        FROM w JOIN ranked x ON x.media_url = w.media_url AND x.class_id = w.class_id AND x.rn = w.rn + 1
+    )
+    SELECT media_url, class_id, unnest(arg_max(kept, rn)).d AS det_index FROM w GROUP BY media_url, class_id
+),
+kept AS (
+    SELECT c.*, regexp_replace(cl.line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS class
+    FROM cand c JOIN walk USING (media_url, class_id, det_index)
+    LEFT JOIN class_lines cl ON cl.line_no = c.class_id
+),
+post_boxes AS (
+    SELECT p.key AS post_key, p.screen_name, p.user_id, k.*
+    FROM posts p JOIN kept k USING (media_url)
+),
+bad_posts AS (
+    SELECT DISTINCT post_key FROM post_boxes WHERE class IS NULL
+),
+tags AS (
+    SELECT post_key || '-' || CAST(row_number() OVER (PARTITION BY post_key
+                ORDER BY class_id DESC, score ASC, det_index DESC) - 1 AS VARCHAR) AS key,
+        post_key, class, CAST(score AS DOUBLE) AS score,
+        CAST(greatest(0, floor(l + 0.5)) AS INTEGER) AS x1,
+        CAST(greatest(0, floor(t + 0.5)) AS INTEGER) AS y1,
+        CAST(least(img_width, floor(r + 0.5)) AS INTEGER) AS x2,
+        CAST(least(img_height, floor(b + 0.5)) AS INTEGER) AS y2,
+        class_id, det_index, img_width, img_height
+    FROM post_boxes
+    WHERE post_key NOT IN (SELECT post_key FROM bad_posts)
+)
+"""
+
+POST_OBJECT_TAGS = TAG_PIPELINE_CTES + """
+SELECT key, post_key, class, score, x1, y1, x2, y2 FROM tags
+"""
+
+TAGS_AS_STRINGS = TAG_PIPELINE_CTES + """
+SELECT key, post_key, class, CAST(score AS VARCHAR) AS score,
+    CAST(x1 AS VARCHAR) AS x1, CAST(y1 AS VARCHAR) AS y1, CAST(x2 AS VARCHAR) AS x2, CAST(y2 AS VARCHAR) AS y2
+FROM tags
+"""
+
+CLASS_COUNTS = TAG_PIPELINE_CTES + """
+SELECT class, count(*) AS tags, count(DISTINCT post_key) AS posts, avg(score) AS mean_score
+FROM tags GROUP BY class
+"""
+
+POSTS_TABLE_ROWS = TAG_PIPELINE_CTES + """
+SELECT key, 'twitter' AS source, screen_name AS "user", text AS message, true AS has_image
+FROM posts WHERE key NOT IN (SELECT post_key FROM bad_posts)
+"""
+
+DETECTIONS_PER_POST_HISTOGRAM = TAG_PIPELINE_CTES + """
+SELECT CAST(coalesce(n, 0) AS INTEGER) AS tags, count(*) AS posts
+FROM (SELECT p.key, (SELECT count(*) FROM tags t WHERE t.post_key = p.key) AS n
+      FROM posts p WHERE p.key NOT IN (SELECT post_key FROM bad_posts))
+GROUP BY 1
+"""
+
+INVERTED_BOX_REPORT = TAG_PIPELINE_CTES + """
+SELECT key, x1, y1, x2, y2 FROM tags WHERE x2 <= x1 OR y2 <= y1
+"""
+
+TOP_POSTS_PER_CLASS = TAG_PIPELINE_CTES + """
+SELECT class, CAST(rank AS INTEGER) AS rank, post_key AS key, best FROM (
+    SELECT class, post_key, best,
+        row_number() OVER (PARTITION BY class ORDER BY best DESC, post_key ASC) AS rank
+    FROM (SELECT class, post_key, max(score) AS best FROM tags GROUP BY class, post_key)
+) WHERE rank <= 5
+"""
+
+SUPPRESS_OVERLAPS = TAG_PIPELINE_CTES + """
+SELECT media_url, det_index, class_id, score FROM cand JOIN walk USING (media_url, class_id, det_index)
+"""
+
+REJECT_REASON_COUNTS = TAG_PIPELINE_CTES + """
+, records AS (
+    SELECT DISTINCT ON (topic, part, off) topic, part, off, error,
+        CASE WHEN error IS NULL THEN json_extract_string(v, '$.entities.media[0].media_url') END AS media_url
+    FROM checked
+),
+reasons AS (
+    SELECT coalesce(error,
+        CASE WHEN NOT EXISTS (SELECT 1 FROM media_fetches f WHERE f.media_url = r.media_url AND f.status = 200)
+             THEN 'fetch_failed'
+             WHEN r.media_url NOT IN (SELECT media_url FROM image_urls) THEN 'bad_image' END) AS reason
+    FROM records r
+)
+SELECT reason, count(*) AS records FROM reasons WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+STREAM_OFFSET_PROGRESS = """
+SELECT topic, "partition", count(DISTINCT "offset") AS records, min("offset") AS first_offset,
+    max("offset") AS last_offset, max("offset") + 1 AS next_offset,
+    max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS gaps
+FROM post_messages GROUP BY topic, "partition"
+"""
+
+LATEST_SCORING_RUNS = """
+WITH runs AS (
+    SELECT media_url, max(scored_at) AS scored_at, count(DISTINCT scored_at) AS runs
+    FROM detector_candidates GROUP BY media_url
+)
+SELECT r.media_url, r.scored_at, r.runs, count(*) AS candidates,
+    count(*) FILTER (WHERE NOT (CAST(c.score AS VARCHAR) = 'nan') AND c.score >= CAST(0.3 AS FLOAT)) AS above_threshold
+FROM runs r JOIN detector_candidates c USING (media_url, scored_at)
+GROUP BY r.media_url, r.scored_at, r.runs
+"""
+
+SNAP_BOXES = """
+SELECT media_url, scored_at, det_index,
+    CAST(greatest(0, floor(CAST(box_left AS DOUBLE) + 0.5)) AS INTEGER) AS x1,
+    CAST(greatest(0, floor(CAST(box_top AS DOUBLE) + 0.5)) AS INTEGER) AS y1,
+    CAST(least(img_width, floor(CAST(box_right AS DOUBLE) + 0.5)) AS INTEGER) AS x2,
+    CAST(least(img_height, floor(CAST(box_bottom AS DOUBLE) + 0.5)) AS INTEGER) AS y2
+FROM detector_candidates
+WHERE NOT ((CAST(box_top AS VARCHAR) = 'nan') OR (CAST(box_left AS VARCHAR) = 'nan') OR (CAST(box_bottom AS VARCHAR) = 'nan') OR (CAST(box_right AS VARCHAR) = 'nan'))
+"""
+
+PARSE_CLASS_LIST = """
+WITH named AS (
+    SELECT line_no AS class_id, regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS class
+    FROM class_lines
+)
+SELECT class_id, class, count(*) OVER (PARTITION BY class) > 1 AS duplicate FROM named
+"""
+
+REPLY_DELIVERY_STATUS = """
+WITH attempts AS (
+    SELECT DISTINCT in_reply_to, sent_at, attempt, outcome, reply_id FROM reply_log
+)
+SELECT a.in_reply_to, count(*) AS attempts,
+    CASE WHEN bool_or(outcome = 'sent') THEN 'sent'
+         ELSE arg_max(outcome, struct_pack(s := sent_at, a := attempt, o := outcome)) END AS state,
+    min(reply_id) FILTER (WHERE outcome = 'sent') AS reply_id,
+    (SELECT count(*) FROM reply_log r WHERE r.in_reply_to = a.in_reply_to) - count(*) AS duplicates
+FROM attempts a GROUP BY a.in_reply_to
+"""
+
+# Query name -> reference SQL, for the queries above.
+BY_QUERY = {
+    "post_object_tags": POST_OBJECT_TAGS,
+    "explode_tags": POST_OBJECT_TAGS,
+    "tags_as_strings": TAGS_AS_STRINGS,
+    "class_counts": CLASS_COUNTS,
+    "posts_table_rows": POSTS_TABLE_ROWS,
+    "detections_per_post_histogram": DETECTIONS_PER_POST_HISTOGRAM,
+    "inverted_box_report": INVERTED_BOX_REPORT,
+    "top_posts_per_class": TOP_POSTS_PER_CLASS,
+    "suppress_overlaps": SUPPRESS_OVERLAPS,
+    "reject_reason_counts": REJECT_REASON_COUNTS,
+    "stream_offset_progress": STREAM_OFFSET_PROGRESS,
+    "latest_scoring_runs": LATEST_SCORING_RUNS,
+    "snap_boxes": SNAP_BOXES,
+    "parse_class_list": PARSE_CLASS_LIST,
+    "reply_delivery_status": REPLY_DELIVERY_STATUS,
+}

@@ -1,0 +1,39 @@
+"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from phototags.plans import detector, messages, reference_sql, reports, tagging
+from tests.compare import duckdb_rows, normalized, spark_rows
+from tests.conftest import data_root
+
+QUERIES = {
+    "post_object_tags": tagging.post_object_tags,
+    "explode_tags": tagging.explode_tags,
+    "tags_as_strings": tagging.tags_as_strings,
+    "class_counts": reports.class_counts,
+    "posts_table_rows": tagging.posts_table_rows,
+    "detections_per_post_histogram": reports.detections_per_post_histogram,
+    "inverted_box_report": tagging.inverted_box_report,
+    "top_posts_per_class": reports.top_posts_per_class,
+    "suppress_overlaps": detector.suppress_overlaps,
+    "reject_reason_counts": messages.reject_reason_counts,
+    "stream_offset_progress": messages.stream_offset_progress,
+    "latest_scoring_runs": detector.latest_scoring_runs,
+    "snap_boxes": detector.snap_boxes,
+    "parse_class_list": detector.parse_class_list,
+    "reply_delivery_status": reports.reply_delivery_status,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, name, folder):
+    base = os.path.join(data_root(), folder) if folder != "odd" else os.path.join(os.path.dirname(data_root()), "odd")
+    if not os.path.isdir(base):
+        base = os.path.join(data_root(), folder)
+    got = normalized(spark_rows(QUERIES[name](spark, base)))
+    want = normalized(duckdb_rows(base, reference_sql.BY_QUERY[name]))
+    assert len(got) == len(want)
+    assert got == want
