@@ -29,13 +29,14 @@ BAD_IMAGE = "bad_image"
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def parse_posts(records: DataFrame) -> DataFrame:
+def parse_posts(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """Parse stream records into post fields plus an ``error`` column.
 
     Keeps the record columns (topic, partition, offset, timestamp) and adds
     id, key, id_str, text, screen_name, user_id, media_count, media_url,
     created_at, lang, hashtags, country_code and error.  Fields are null for
     rejected records except ``no_media`` ones, which are valid posts.
+    With ``keep_value`` the raw ``value`` bytes are kept too (for quarantine).
     """
     value = F.col("value").cast("string")
     keys = F.json_object_keys(value)
@@ -81,7 +82,10 @@ def parse_posts(records: DataFrame) -> DataFrame:
     # The parse sits inside a one-row generator: a later filter on ``error``
     # cannot be pushed below it, so each message is parsed once rather than
     # once per predicate that reads a parsed field.
-    staged = records.select(*RECORD_ID, "timestamp", F.col("key").alias("record_key"), F.inline(F.array(parsed)))
+    raw = ["value"] if keep_value else []
+    staged = records.select(
+        *RECORD_ID, "timestamp", F.col("key").alias("record_key"), *raw, F.inline(F.array(parsed))
+    )
     valid = F.col("error").isNull() | (F.col("error") == F.lit(NO_MEDIA))
 
     def keep(name):
@@ -93,6 +97,7 @@ def parse_posts(records: DataFrame) -> DataFrame:
         *RECORD_ID,
         "timestamp",
         "record_key",
+        *raw,
         keep("id"),
         F.when(valid, F.col("id").cast("string")).alias("key"),
         *[keep(c) for c in fields[1:]],

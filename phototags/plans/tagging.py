@@ -46,13 +46,12 @@ def explode_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_tags(PhotoInputs(spark, base_dir))
 
 
-def tags_as_strings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The tags table in its stored all-text form.
+def tags_as_text(tags: DataFrame) -> DataFrame:
+    """Tags in the stored all-text form.
 
     The score is the shortest decimal text of the single-precision score
     widened to double (0.9f is '0.8999999761581421').
     """
-    tags = PhotoInputs(spark, base_dir).tags
     return tags.select(
         "key",
         "post_key",
@@ -62,6 +61,11 @@ def tags_as_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def tags_as_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tags table in its stored all-text form."""
+    return tags_as_text(PhotoInputs(spark, base_dir).tags)
+
+
 def collect_detections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each accepted post's detections list, in tag order; empty when nothing was kept."""
     posts = PhotoInputs(spark, base_dir).accepted_posts
