@@ -109,6 +109,23 @@ def image_urls(fetches: DataFrame) -> DataFrame:
              F.col("_s.channels").alias("channels"))
 
 
+def image_bodies(fetches: DataFrame) -> DataFrame:
+    """One decodable body per URL (the latest good download; ties: smallest body).
+
+    Only bodies that decode take part, so a truncated retry never hides an
+    earlier good download.  Columns: media_url, fetched_at, body, width, height.
+    """
+    good = decode_bodies(fetches).filter(F.col("error").isNull())
+    best = good.groupBy("media_url").agg(
+        F.min(
+            F.struct(
+                F.negative(F.unix_micros("fetched_at")).alias("_t"), "body", "fetched_at", "width", "height"
+            )
+        ).alias("_w")
+    )
+    return best.select("media_url", *[F.col("_w")[c].alias(c) for c in ("fetched_at", "body", "width", "height")])
+
+
 def fetch_status(fetches: DataFrame) -> DataFrame:
     """Per URL: whether any attempt got status 200, and whether any such body decodes."""
     staged = fetches.select(

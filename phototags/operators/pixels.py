@@ -21,6 +21,17 @@ from phototags.functions import text as tx
 GREY = 128
 
 
+def spread(rows: DataFrame, key: str = "media_url", partitions: int | None = None) -> DataFrame:
+    """Hash-spread rows over tasks before CPU-heavy pixel work.
+
+    Shuffle sizes are small next to the decode cost, so adaptive execution
+    would otherwise coalesce them into a few tasks; an explicit count keeps
+    every core busy.  Only compressed bodies move, never decoded pixels.
+    """
+    n = partitions or max(1, rows.sparkSession.sparkContext.defaultParallelism * 2)
+    return rows.repartition(n, key)
+
+
 def letterbox_geometry(images: DataFrame, size: int = 416) -> DataFrame:
     """Scale and padding that fit (width, height) into a size x size input.
 
@@ -118,7 +129,7 @@ def letterbox_pngs(rows: DataFrame, size: int = 416) -> DataFrame:
                     out.append(None)
             yield pd.DataFrame({"media_url": pdf["media_url"], "boxed": out})
 
-    return rows.select("media_url", "body").mapInPandas(run, "media_url string, boxed binary")
+    return spread(rows.select("media_url", "body")).mapInPandas(run, "media_url string, boxed binary")
 
 
 def image_tensors(rows: DataFrame, size: int = 64) -> DataFrame:
@@ -137,7 +148,9 @@ def image_tensors(rows: DataFrame, size: int = 64) -> DataFrame:
                     shapes.append(None)
             yield pd.DataFrame({"media_url": pdf["media_url"], "tensor": tensors, "shape": shapes})
 
-    return rows.select("media_url", "body").mapInPandas(run, "media_url string, tensor array<float>, shape array<int>")
+    return spread(rows.select("media_url", "body")).mapInPandas(
+        run, "media_url string, tensor array<float>, shape array<int>"
+    )
 
 
 def draw_annotations(pixels: np.ndarray, detections, colors: dict) -> np.ndarray:
@@ -201,6 +214,6 @@ def annotate_and_encode(posts: DataFrame, colors: dict) -> DataFrame:
                 results.append(imagecodec.encode_png(draw_annotations(pix, items, colors)))
             yield pd.DataFrame({"key": pdf["key"], "original_image": originals, "result_image": results})
 
-    return posts.select("key", "body", "detections").mapInPandas(
+    return spread(posts.select("key", "body", "detections"), "key").mapInPandas(
         run, "key string, original_image binary, result_image binary"
     )

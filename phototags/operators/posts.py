@@ -39,20 +39,27 @@ def parse_posts(records: DataFrame, keep_value: bool = False) -> DataFrame:
     With ``keep_value`` the raw ``value`` bytes are kept too (for quarantine).
     """
     value = F.col("value").cast("string")
-    keys = F.json_object_keys(value)
-    p = F.from_json(value, schemas.POST_ID_AND_FIELDS)
+    raw = ["value"] if keep_value else []
+    # One pass per message: the whole post is parsed once here, and the
+    # one-row generator below stops later filters and field references from
+    # being rewritten into extra parses of the same text.
+    staged = records.select(
+        *RECORD_ID,
+        "timestamp",
+        F.col("key").alias("record_key"),
+        "value",
+        F.from_json(value, schemas.POST_ID_AND_FIELDS).alias("_p"),
+        F.json_object_keys(value).alias("_keys"),
+        F.coalesce(tx.is_utf8(F.col("value")), F.lit(False)).alias("_utf8"),
+        F.rtrim(value).endswith("}").alias("_closed"),
+    )
+    p, keys = F.col("_p"), F.col("_keys")
     id_present = F.array_contains(keys, "id")
     # A null parsed id with a non-null raw value means the id was not an
     # integer (quoted, fractional or out of range).
     id_not_integer = id_present & p["id"].isNull() & F.get_json_object(value, "$.id").isNotNull()
     error = (
-        F.when(
-            ~F.coalesce(tx.is_utf8(F.col("value")), F.lit(False))
-            | keys.isNull()
-            | ~F.rtrim(value).endswith("}")
-            | id_not_integer,
-            F.lit(BAD_JSON),
-        )
+        F.when(~F.col("_utf8") | keys.isNull() | ~F.col("_closed") | id_not_integer, F.lit(BAD_JSON))
         .when(
             p["id"].isNull()
             | p["id_str"].isNull()
@@ -79,12 +86,8 @@ def parse_posts(records: DataFrame, keep_value: bool = False) -> DataFrame:
         p["place"].isNotNull().alias("has_place"),
         p["place"]["country_code"].alias("country_code"),
     )
-    # The parse sits inside a one-row generator: a later filter on ``error``
-    # cannot be pushed below it, so each message is parsed once rather than
-    # once per predicate that reads a parsed field.
-    raw = ["value"] if keep_value else []
-    staged = records.select(
-        *RECORD_ID, "timestamp", F.col("key").alias("record_key"), *raw, F.inline(F.array(parsed))
+    staged = staged.select(
+        *RECORD_ID, "timestamp", "record_key", *raw, F.inline(F.array(parsed))
     )
     valid = F.col("error").isNull() | (F.col("error") == F.lit(NO_MEDIA))
 

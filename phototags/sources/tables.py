@@ -21,9 +21,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A small log stored as one Parquet row group is read by one task, and
+    parsing it is CPU-bound; spreading it first uses every core.  A large
+    scan already has many partitions and is returned unchanged, so nothing
+    extra is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2)
+    return df
+
+
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored message log with the stream's declared record schema."""
-    return spark.read.schema(schemas.MESSAGE_RECORD).parquet(table_path(base_dir, "post_messages"))
+    return spread_small_scan(spark.read.schema(schemas.MESSAGE_RECORD).parquet(table_path(base_dir, "post_messages")))
 
 
 def read_post_files(spark: SparkSession, path: str) -> DataFrame:
