@@ -190,6 +190,8 @@ def probe_image(data: bytes | None):
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
     rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
     kinds = rows[:, 0]
+    if not kinds.any():
+        return rows[:, 1:].copy()
     out = np.empty((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.uint8)
     for y in range(height):

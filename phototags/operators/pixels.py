@@ -96,7 +96,7 @@ def letterbox_array(pixels: np.ndarray, size: int) -> np.ndarray:
     xs = np.minimum((np.arange(nw) / scale).astype(np.int64), w - 1)
     canvas = np.full((size, size, 3), GREY, dtype=np.uint8)
     px, py = (size - nw) // 2, (size - nh) // 2
-    canvas[py : py + nh, px : px + nw] = rgb[ys][:, xs]
+    canvas[py : py + nh, px : px + nw] = rgb.take(ys, axis=0).take(xs, axis=1)
     return canvas
 
 
@@ -116,15 +116,19 @@ def to_tensor(boxed: np.ndarray) -> np.ndarray:
     return (boxed.astype(np.float32) / np.float32(255.0))[None, ...]
 
 
-def letterbox_pngs(rows: DataFrame, size: int = 416) -> DataFrame:
-    """media_url, body -> media_url, boxed (PNG of the size x size model input)."""
+def letterbox_pngs(rows: DataFrame, size: int = 416, level: int = 1) -> DataFrame:
+    """media_url, body -> media_url, boxed (PNG of the size x size model input).
+
+    The boxed image is an intermediate, so it is compressed for speed (zlib
+    level 1) rather than size.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for body in pdf["body"]:
                 try:
-                    out.append(imagecodec.encode_png(letterbox_array(imagecodec.decode_png(body), size)))
+                    out.append(imagecodec.encode_png(letterbox_array(imagecodec.decode_png(body), size), level))
                 except (imagecodec.ImageError, ValueError):
                     out.append(None)
             yield pd.DataFrame({"media_url": pdf["media_url"], "boxed": out})
