@@ -91,15 +91,15 @@ def kept_boxes_per_image(
     ``classes`` is given, the class name), bad_class (a kept box has no class
     name).  ``boxes`` is in tag order, so tag n is element n.
 
-    ``classes`` is the parsed class list (class_id, class); it is a small
-    dimension and is broadcast behind a size check.
+    ``classes`` is the parsed class list (class_id, class).  It is a small
+    side file, so the planner broadcasts it by its size estimate
+    (``spark.sql.autoBroadcastJoinThreshold``); a list past that limit would
+    be shuffle-joined instead.
     """
     rows = candidates
     cls = None
     if classes is not None:
-        from phototags.operators.joins import broadcast_dimension
-
-        names = broadcast_dimension(classes.select("class_id", F.col("class").alias("_class_name")))
+        names = classes.select("class_id", F.col("class").alias("_class_name"))
         rows = rows.join(names, "class_id", "left")
         cls = F.col("_class_name")
     usable = bx.passes_threshold(F.col("score"), score_threshold) & ~bx.has_nan_corner(
@@ -176,9 +176,7 @@ def validate_candidates(candidates: DataFrame, classes: DataFrame) -> DataFrame:
     ``nan`` (score or a corner), ``bad_class`` (no class line), ``inverted``
     (bottom < top or right < left), ``outside`` (entirely outside the image).
     """
-    from phototags.operators.joins import broadcast_dimension
-
-    names = broadcast_dimension(classes.select("class_id").withColumn("_known", F.lit(True)))
+    names = classes.select("class_id").withColumn("_known", F.lit(True))
     rows = candidates.join(names, "class_id", "left")
     t, l, b, r = (F.col(c) for c in ("box_top", "box_left", "box_bottom", "box_right"))
     w, h = F.col("img_width"), F.col("img_height")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phototags.functions import boxes as bx
-from phototags.operators.joins import broadcast_dimension
 
 RUN = ["media_url", "model", "scored_at"]
 
@@ -32,11 +31,11 @@ def decode_boxes(
 ) -> DataFrame:
     """One row per head row and class whose score reaches the threshold.
 
-    ``anchors`` holds (anchor_id, w, h) for the model; it is a handful of
-    rows and is broadcast behind a size check.  Rows whose logit array does
+    ``anchors`` holds (anchor_id, w, h) for the model: a handful of rows that
+    the planner broadcasts by its size estimate.  Rows whose logit array does
     not have ``num_classes`` entries give no boxes.
     """
-    a = broadcast_dimension(anchors.select("anchor_id", F.col("w").alias("_aw"), F.col("h").alias("_ah")))
+    a = anchors.select("anchor_id", F.col("w").alias("_aw"), F.col("h").alias("_ah"))
     rows = head_rows.filter(F.size("class_logits") == num_classes).join(a, "anchor_id")
     s = F.col("stride").cast("double")
     scale = letterbox_scale(F.col("input_size"), F.col("img_width"), F.col("img_height"))
