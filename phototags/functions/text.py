@@ -20,10 +20,14 @@ def is_utf8(b: Column) -> Column:
     return F.is_valid_utf8(b.cast("string"))
 
 
+def after_scheme(url: Column) -> Column:
+    """The text after the first '://' (the whole text when there is none)."""
+    return F.substring(url, F.instr(url, "://") + 3, F.lit(2**31 - 1))
+
+
 def url_host(url: Column) -> Column:
-    """Lower-cased text after '://' up to the next '/'; '' without a scheme."""
-    after = F.substring_index(url, "://", -1)
-    host = F.substring_index(after, "/", 1)
+    """Lower-cased text after the first '://' up to the next '/'; '' without a scheme."""
+    host = F.substring_index(after_scheme(url), "/", 1)
     return F.when(F.instr(url, "://") > 0, F.lower(host)).otherwise(F.lit(""))
 
 

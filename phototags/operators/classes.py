@@ -109,3 +109,8 @@ def class_color_palette(class_lines: DataFrame, seed: int = PALETTE_SEED) -> Dat
         _hsv_channel(h, 1).alias("g"),
         _hsv_channel(h, 2).alias("b"),
     )
+
+
+def palette_dict(class_lines: DataFrame) -> dict:
+    """class_id -> (r, g, b) for drawing; the class list is a small side file."""
+    return {r.class_id: (r.r, r.g, r.b) for r in class_color_palette(class_lines).collect()}

@@ -173,7 +173,7 @@ _PRIVATE_V4 = (
 
 
 def _host_without_port(url: Column) -> Column:
-    after = F.substring_index(url, "://", -1)
+    after = tx.after_scheme(url)
     authority = F.substring_index(F.substring_index(F.substring_index(after, "/", 1), "?", 1), "#", 1)
     hostport = F.substring_index(authority, "@", -1)
     return F.lower(F.regexp_replace(hostport, r":\d*$", ""))
@@ -202,3 +202,67 @@ def host_of(url: Column) -> Column:
 def body_digest(body: bytes) -> str:
     """Hex SHA-256, the same digest ``decode_bodies`` computes on executors."""
     return hashlib.sha256(body).hexdigest()
+
+
+FETCH_SCHEMA = (
+    "media_url string, fetched_at timestamp, status int, content_type string, content_length bigint, "
+    "body binary, error string"
+)
+
+
+def http_fetcher(timeout_seconds: float = 10.0, max_bytes: int = 20 * 1024 * 1024):
+    """A fetcher for ``fetch_media``: one GET with a timeout and a body size cap.
+
+    Returns (status, content_type, content_length, body, error); a body past
+    ``max_bytes`` is dropped with error ``too_large``.
+    """
+
+    def fetch(url: str):
+        import requests
+
+        try:
+            with requests.get(url, timeout=timeout_seconds, stream=True) as resp:
+                declared = resp.headers.get("Content-Length")
+                chunks, size = [], 0
+                for chunk in resp.iter_content(64 * 1024):
+                    size += len(chunk)
+                    if size > max_bytes:
+                        return resp.status_code, resp.headers.get("Content-Type"), declared, None, "too_large"
+                    chunks.append(chunk)
+                return resp.status_code, resp.headers.get("Content-Type"), declared, b"".join(chunks), None
+        except requests.Timeout:
+            return None, None, None, None, "timeout"
+        except requests.RequestException:
+            return None, None, None, None, "refused"
+
+    return fetch
+
+
+def fetch_media(posts: DataFrame, fetcher=None) -> DataFrame:
+    """Download each distinct photo URL of ``posts`` once, on the executors.
+
+    URLs that fail the safety rules (see ``unsafe_reason``) are never
+    requested and come back with that reason as the error.  The result has
+    the fetch-log columns, so it feeds the same decode and tagging steps as a
+    stored log.  ``fetcher(url)`` returns (status, content_type,
+    content_length, body, error); the default is ``http_fetcher()``.
+    """
+    import pandas as pd
+
+    fetch = fetcher or http_fetcher()
+    urls = posts.select("media_url").filter(F.col("media_url").isNotNull()).distinct()
+    checked = urls.select("media_url", unsafe_reason(F.col("media_url")).alias("_unsafe"))
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for url, unsafe in zip(pdf["media_url"], pdf["_unsafe"]):
+                now = pd.Timestamp.now(tz="UTC")
+                if unsafe is not None:
+                    rows.append((url, now, None, None, None, None, unsafe))
+                    continue
+                status, ctype, length, body, error = fetch(url)
+                rows.append((url, now, status, ctype, None if length is None else int(length), body, error))
+            yield pd.DataFrame(rows, columns=[c.split(" ")[0] for c in FETCH_SCHEMA.split(", ")])
+
+    return checked.mapInPandas(run, FETCH_SCHEMA)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phototags.functions import boxes as bx
 from phototags.functions import imagecodec
 from phototags.functions import text as tx
 
@@ -221,3 +222,26 @@ def annotate_and_encode(posts: DataFrame, colors: dict) -> DataFrame:
     return spread(posts.select("key", "body", "detections"), "key").mapInPandas(
         run, "key string, original_image binary, result_image binary"
     )
+
+
+def drawable(boxes: Column) -> Column:
+    """Kept boxes (tag order) as struct(class_id, label, x1, y1, x2, y2) for drawing."""
+
+    def one(b):
+        c = bx.snapped_corners(b["t"], b["l"], b["b"], b["r"], b["img_width"], b["img_height"])
+        return F.struct(
+            b["class_id"].alias("class_id"),
+            tx.score_label(F.coalesce(b["class"], F.lit("")), b["score"]).alias("label"),
+            c["x1"].alias("x1"),
+            c["y1"].alias("y1"),
+            c["x2"].alias("x2"),
+            c["y2"].alias("y2"),
+        )
+
+    return F.transform(boxes, one)
+
+
+def render_photos(photos: DataFrame, colors: dict) -> DataFrame:
+    """media_url, body, boxes -> media_url, original_image, result_image (PNG)."""
+    rows = photos.select(F.col("media_url").alias("key"), "body", drawable(F.col("boxes")).alias("detections"))
+    return annotate_and_encode(rows, colors).withColumnRenamed("key", "media_url")

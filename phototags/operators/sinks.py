@@ -68,9 +68,9 @@ def current_tags(tags: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def current_outbox(outbox: DataFrame) -> DataFrame:
-    """One reply per post key (the one of the greatest version)."""
-    latest = outbox.groupBy("in_reply_to").agg(F.max(F.struct(*VERSION, "status")).alias("_r"))
-    return latest.select("in_reply_to", F.col("_r.status").alias("status"))
+    """One reply per post key (the one of the greatest version), with its image."""
+    latest = outbox.groupBy("in_reply_to").agg(F.max(F.struct(*VERSION, "status", "image")).alias("_r"))
+    return latest.select("in_reply_to", F.col("_r.status").alias("status"), F.col("_r.image").alias("image"))
 
 
 def merge_text_tags(stored: DataFrame, new_tags: DataFrame, reprocessed_posts: DataFrame) -> DataFrame:

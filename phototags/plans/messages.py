@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototags.functions import text as tx
 from phototags.functions import times
 from phototags.operators import media
 from phototags.operators import posts as po
 from phototags.operators.sequences import value_changes
 from phototags.plans.inputs import PhotoInputs
+from phototags.streaming.workdir import new_run_dir
 
 
 def record_rejects(inputs: PhotoInputs) -> DataFrame:
@@ -38,9 +38,17 @@ def reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected records with the first reason that applies."""
-    rejects = record_rejects(PhotoInputs(spark, base_dir)).filter(F.col("error").isNotNull())
-    return rejects.select(*po.RECORD_ID, "error")
+    """Rejected records with the first reason that applies.
+
+    Each reject is written, raw value included, to a quarantine table under
+    the work folder; the result is read back from it.
+    """
+    inputs = PhotoInputs(spark, base_dir)
+    rejects = record_rejects(inputs).filter(F.col("error").isNotNull())
+    raw = inputs.messages.select(*po.RECORD_ID, "value").dropDuplicates(po.RECORD_ID)
+    path = f"{new_run_dir(spark, 'message_quarantine')}/quarantine"
+    rejects.join(raw, po.RECORD_ID).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(*po.RECORD_ID, "error")
 
 
 def parse_post_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,17 +76,6 @@ def first_media_url(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid.select("partition", "offset", "key", "media_url")
 
 
-def read_post_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct record with key and value decoded as text (batch form)."""
-    msgs = PhotoInputs(spark, base_dir).messages.dropDuplicates(po.RECORD_ID)
-    return msgs.select(
-        *po.RECORD_ID,
-        "timestamp",
-        tx.utf8_text(F.col("key")).alias("key_text"),
-        tx.utf8_text(F.col("value")).alias("value_text"),
-    )
-
-
 def hourly_post_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per broker hour: distinct records, valid posts among them, and those with an image."""
     inputs = PhotoInputs(spark, base_dir)
@@ -140,25 +137,19 @@ def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     inputs = PhotoInputs(spark, base_dir)
     digests = inputs.messages.select(*po.RECORD_ID, F.sha2(F.col("value"), 256).alias("value_sha256"))
-    valid = inputs.valid.select(*po.RECORD_ID, "key")
-    rows = valid.join(digests.dropDuplicates(po.RECORD_ID), po.RECORD_ID, "inner")
+    rows = inputs.valid.select(*po.RECORD_ID, "key").join(digests.dropDuplicates(po.RECORD_ID), po.RECORD_ID)
     per_key = rows.groupBy("key").agg(
         F.count("*").alias("_rows"),
         F.count_distinct("topic", "partition", "offset").alias("deliveries"),
         F.count_distinct("value_sha256").alias("distinct_values"),
     )
-    # Identical replays are rows beyond the first per (topic, partition, offset).
-    copies = inputs.valid.groupBy("key").agg(F.count("*").alias("_all_rows"))
-    return (
-        per_key.filter(F.col("deliveries") >= 2)
-        .join(copies, "key")
-        .select(
-            "key",
-            "deliveries",
-            (F.col("_all_rows") - F.col("deliveries")).alias("replays"),
-            "distinct_values",
-            (F.col("distinct_values") > 1).alias("edited"),
-        )
+    # Identical replays are the rows beyond the first per (topic, partition, offset).
+    return per_key.filter(F.col("deliveries") >= 2).select(
+        "key",
+        "deliveries",
+        (F.col("_rows") - F.col("deliveries")).alias("replays"),
+        "distinct_values",
+        (F.col("distinct_values") > 1).alias("edited"),
     )
 
 
@@ -240,7 +231,3 @@ def hot_image_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_seen"),
     )
     return per_url.filter(F.col("posts") >= 2)
-
-
-def user_window(key: str, *order) -> Window:
-    return Window.partitionBy(key).orderBy(*order)

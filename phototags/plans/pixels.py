@@ -55,27 +55,11 @@ _DETECTION_STRUCT = T.StructType(
 
 
 def _palette(inputs: PhotoInputs) -> dict:
-    """class_id -> (r, g, b); the class list is a small, fixed dimension."""
-    return {r.class_id: (r.r, r.g, r.b) for r in cl.class_color_palette(inputs.table("class_lines")).collect()}
+    return cl.palette_dict(inputs.table("class_lines"))
 
 
 def _drawable(images: DataFrame) -> DataFrame:
-    """boxes (tag order) -> detections struct(class_id, label, x1, y1, x2, y2) for drawing."""
-    from phototags.functions import boxes as bx
-    from phototags.functions import text as tx
-
-    def one(b):
-        c = bx.snapped_corners(b["t"], b["l"], b["b"], b["r"], b["img_width"], b["img_height"])
-        return F.struct(
-            b["class_id"].alias("class_id"),
-            tx.score_label(F.coalesce(b["class"], F.lit("")), b["score"]).alias("label"),
-            c["x1"].alias("x1"),
-            c["y1"].alias("y1"),
-            c["x2"].alias("x2"),
-            c["y2"].alias("y2"),
-        )
-
-    return images.withColumn("detections", F.transform("boxes", one))
+    return images.withColumn("detections", px.drawable(F.col("boxes")))
 
 
 def annotate_images(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Messages stream in (Kafka, or files for replays).  Each micro-batch is
 parsed, enriched once, persisted, and fanned out to the outputs in a fixed
-order: tags, then posts, then the reply outbox (live runs only), then the
-quarantine of rejected records.  Writes are idempotent per batch (see
+order: tags, then posts, then the quarantine of rejected records, and the
+reply outbox last (live runs only).  Writes are idempotent per batch (see
 ``operators.sinks``), and the stream's checkpoint records what was read, so
 a restart neither skips nor duplicates records.
 
@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from phototags.operators import classes as cl
 from phototags.operators import detections as det
 from phototags.operators import media
+from phototags.operators import pixels
 from phototags.operators import posts as po
 from phototags.operators import replies as rp
 from phototags.operators import sinks
@@ -87,9 +88,12 @@ class SideInputs:
         candidates: DataFrame,
         class_lines: DataFrame,
         reply_log: DataFrame | None = None,
+        render: bool = True,
     ):
         self.fetches = fetches
         self.class_lines = class_lines
+        self.render = render
+        self.colors = cl.palette_dict(class_lines) if render else {}
         self.fetch_status = media.fetch_status(fetches)
         self.image_boxes = det.kept_boxes_per_image(candidates, cl.class_names(class_lines)).select(
             "media_url", "boxes", "bad_class"
@@ -98,14 +102,25 @@ class SideInputs:
         self._cached: list[DataFrame] = []
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, base_dir: str) -> "SideInputs":
+    def from_folder(cls, spark: SparkSession, base_dir: str, render: bool = True) -> "SideInputs":
         return cls(
             tables.read_table(spark, base_dir, "media_fetches"),
             tables.read_table(spark, base_dir, "detector_candidates"),
             tables.read_table(spark, base_dir, "class_lines"),
             tables.read_table(spark, base_dir, "reply_log"),
+            render=render,
         )
 
+    def photos(self, accepted: DataFrame) -> DataFrame:
+        """Original and annotated PNG per photo URL of ``accepted`` posts, drawn once per URL.
+
+        Only the batch's URLs are looked up in the fetch log, so bodies of
+        other photos are neither decoded nor moved.
+        """
+        per_url = accepted.select("media_url", "boxes").dropDuplicates(["media_url"])
+        bodies = media.image_bodies(self.fetches.join(per_url.select("media_url"), "media_url", "left_semi"))
+        return pixels.render_photos(per_url.join(bodies.select("media_url", "body"), "media_url"), self.colors)
+
     def persist(self) -> "SideInputs":
         for df in (self.fetch_status, self.image_boxes):
             df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -147,6 +162,13 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         F.coalesce("bad_class", F.lit(False)).alias("bad_class"),
     )
     accepted = looked_up.filter(F.col("has_image") & ~F.col("bad_class"))
+    if side.render:
+        photos = side.photos(accepted)
+    else:
+        photos = accepted.select(
+            "media_url", F.lit(None).cast("binary").alias("original_image"), F.lit(None).cast("binary").alias("result_image")
+        ).limit(0)
+    looked_up = looked_up.join(photos, "media_url", "left")
 
     posts = looked_up.select(
         "key",
@@ -158,6 +180,8 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         "has_image",
         (F.col("has_image") & ~F.col("bad_class")).alias("accepted"),
         F.size("boxes").alias("tag_count"),
+        "original_image",
+        "result_image",
     )
     exploded = det.explode_boxes(
         accepted.select(F.col("key").alias("post_key"), *version_cols(), "boxes"),
@@ -178,7 +202,10 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         "v_offset",
     )
     replies = rp.outbox_replies(accepted).join(
-        accepted.select(F.col("key").alias("in_reply_to"), *version_cols()), "in_reply_to"
+        looked_up.filter(F.col("has_image") & ~F.col("bad_class")).select(
+            F.col("key").alias("in_reply_to"), *version_cols(), F.col("result_image").alias("image")
+        ),
+        "in_reply_to",
     )
     answered = side.answered()
     if answered is not None:
@@ -220,15 +247,15 @@ def deliver(replies: DataFrame, sender: Sender, log_path: str, batch_id: int) ->
     def send(batches):
         for pdf in batches:
             out = []
-            for key, status in zip(pdf["in_reply_to"], pdf["status"]):
+            for key, status, image in zip(pdf["in_reply_to"], pdf["status"], pdf["image"]):
                 try:
-                    outcome, reply_id = sender(key, status, None)
+                    outcome, reply_id = sender(key, status, image)
                 except Exception:
                     outcome, reply_id = "failed", None
                 out.append((key, pd.Timestamp.now(tz="UTC"), 1, outcome, reply_id))
             yield pd.DataFrame(out, columns=["in_reply_to", "sent_at", "attempt", "outcome", "reply_id"])
 
-    logged = replies.select("in_reply_to", "status").mapInPandas(
+    logged = replies.select("in_reply_to", "status", "image").mapInPandas(
         send, "in_reply_to string, sent_at timestamp, attempt int, outcome string, reply_id bigint"
     )
     sinks.write_batch(logged, log_path, batch_id)
@@ -244,14 +271,17 @@ def fan_out(
     skip_empty: bool = True,
     observer: Callable[[str, int], None] | None = None,
 ) -> None:
-    """Enrich one micro-batch once and write tags, posts, replies, rejects in that order."""
+    """Enrich one micro-batch once and write tags, posts, rejects, then replies."""
     batch = parsed_batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = enrich(batch, side)
-        order = [("tags", result.tags, out.tags), ("posts", result.posts, out.posts)]
+        order = [
+            ("tags", result.tags, out.tags),
+            ("posts", result.posts, out.posts),
+            ("rejects", result.rejects, out.quarantine),
+        ]
         if live:
             order.append(("replies", result.replies, out.outbox))
-        order.append(("rejects", result.rejects, out.quarantine))
         for name, df, path in order:
             if skip_empty:
                 wrote = sinks.write_batch_unless_empty(df, path, batch_id)
@@ -269,11 +299,14 @@ def fan_out(
         batch.unpersist()
 
 
-OUTBOX_SCHEMA = "in_reply_to string, status string, v_timestamp timestamp, v_partition int, v_offset bigint"
+OUTBOX_SCHEMA = (
+    "in_reply_to string, status string, v_timestamp timestamp, v_partition int, v_offset bigint, image binary"
+)
 DELIVERY_SCHEMA = "in_reply_to string, sent_at timestamp, attempt int, outcome string, reply_id bigint"
 POSTS_SCHEMA = (
     "key string, v_timestamp timestamp, v_partition int, v_offset bigint, source string, user string, "
-    "message string, media_url string, has_image boolean, accepted boolean, tag_count int"
+    "message string, media_url string, has_image boolean, accepted boolean, tag_count int, "
+    "original_image binary, result_image binary"
 )
 TAGS_SCHEMA = (
     "key string, post_key string, n int, class string, score double, x1 int, y1 int, x2 int, y2 int, "

@@ -41,9 +41,13 @@ def test_replay_sends_no_replies_but_fills_tables(spark, folder, scratch):
         side = svc.SideInputs.from_folder(spark, folder)
         svc.run_to_end(src.read_stored_log_as_stream(spark, folder), side, out, live=is_live)
     assert normalized(spark_rows(svc.read_tags(spark, live))) == normalized(spark_rows(svc.read_tags(spark, replay)))
-    assert normalized(spark_rows(svc.read_outbox(spark, live))) == normalized(
+    outbox = svc.read_outbox(spark, live)
+    assert normalized(spark_rows(outbox.select("in_reply_to", "status"))) == normalized(
         spark_rows(reports.reply_outbox(spark, folder))
     )
+    assert outbox.filter(F.col("image").isNull()).count() == 0
+    accepted = svc.read_posts(spark, live).filter(F.col("accepted"))
+    assert accepted.filter(F.col("original_image").isNull() | F.col("result_image").isNull()).count() == 0
 
 
 def test_retried_batch_changes_nothing(spark, folder, scratch):
@@ -64,7 +68,7 @@ def test_outputs_written_in_order_and_empty_parts_skipped(spark, folder, scratch
     svc.run_to_end(
         src.read_stored_log_as_stream(spark, folder), side, out, live=True, observer=lambda n, b: seen.append(n)
     )
-    assert seen == ["tags", "posts", "replies", "rejects"]
+    assert seen == ["tags", "posts", "rejects", "replies"]
     empty = spark.createDataFrame([], "a int")
     from phototags.operators import sinks
 
