@@ -8,12 +8,11 @@ reverse of the detector's order, which for our detector order
 (class_id, score desc, det_index) means class_id desc, score asc, det_index
 desc.
 
-All of this is per image, so it is one ``groupBy(media_url)``: candidate
-rows shuffle once (map-side partial aggregation folds the below-threshold
-rows into the run maximum), and the suppression is a JVM-side fold over the
-image's sorted candidate array.  An image's candidate count is bounded by the
-detector's output size (one row per grid cell and anchor), so no group can
-grow with the data.
+All of this is per image: the latest run per URL is a small aggregate,
+usable rows of that run are grouped by URL once, and the suppression is a
+JVM-side fold over the image's sorted candidate array.  One run of one image
+is bounded by the detector's output size (one row per grid cell and anchor),
+so no group can grow with the data, however often an image is re-scored.
 """
 
 from __future__ import annotations
@@ -84,7 +83,7 @@ def kept_boxes_per_image(
     score_threshold: float = bx.SCORE_THRESHOLD,
     iou: float = bx.IOU_THRESHOLD,
 ) -> DataFrame:
-    """One row per scored image: its latest run and kept boxes in tag order.
+    """One row per image whose latest run has a usable box: the run and its kept boxes in tag order.
 
     Columns: media_url, scored_at, boxes (array of struct with class_id,
     score, det_index, raw t/l/b/r, img_width, img_height and, when
@@ -105,15 +104,24 @@ def kept_boxes_per_image(
     usable = bx.passes_threshold(F.col("score"), score_threshold) & ~bx.has_nan_corner(
         F.col("box_top"), F.col("box_left"), F.col("box_bottom"), F.col("box_right")
     )
-    grouped = rows.groupBy("media_url").agg(
+    # The latest run per image comes from every row (a run whose boxes all
+    # fall below the threshold still counts); it is a tiny, map-side-combined
+    # aggregate.  Only rows of that run enter the per-image group, so an image
+    # scored many times never gathers more than one run's boxes.  The join is
+    # keyed on the URL alone (the run is a join condition), so the grouping
+    # below reuses its partitioning instead of shuffling again.
+    latest = candidates.groupBy("media_url").agg(F.max("scored_at").alias("_latest"))
+    kept_rows = rows.filter(usable).alias("c")
+    in_run = kept_rows.join(
+        latest.alias("r"),
+        (F.col("c.media_url") == F.col("r.media_url")) & (F.col("c.scored_at") >= F.col("r._latest")),
+        "left_semi",
+    )
+    grouped = in_run.groupBy("media_url").agg(
         F.max("scored_at").alias("scored_at"),
-        F.collect_list(F.when(usable, F.struct(F.col("scored_at").alias("run"), _candidate_struct(cls).alias("c")))).alias(
-            "_all"
-        ),
+        F.collect_list(_candidate_struct(cls)).alias("_cands"),
     )
-    in_run = F.filter(F.col("_all"), lambda x: x["run"] == F.col("scored_at"))
-    ordered = F.array_sort(F.transform(in_run, lambda x: x["c"]))
-    kept = F.reverse(suppress_sorted(ordered, iou))
+    kept = F.reverse(suppress_sorted(F.array_sort(F.col("_cands")), iou))
     out = grouped.select("media_url", "scored_at", kept.alias("boxes"))
     if classes is not None:
         out = out.withColumn("bad_class", F.exists("boxes", lambda b: b["class"].isNull()))
