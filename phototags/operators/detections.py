@@ -43,7 +43,8 @@ def threshold(candidates: DataFrame, score_threshold: float = bx.SCORE_THRESHOLD
     return candidates.filter(bx.passes_threshold(F.col("score"), score_threshold))
 
 
-def _candidate_struct(cls: Column | None) -> Column:
+def candidate_struct(cls: Column | None) -> Column:
+    """A candidate box as a struct that sorts in detector order (class_id, score desc, det_index)."""
     fields = [
         F.col("class_id").alias("class_id"),
         F.negative(F.col("score")).alias("neg_score"),
@@ -119,7 +120,7 @@ def kept_boxes_per_image(
     )
     grouped = in_run.groupBy("media_url").agg(
         F.max("scored_at").alias("scored_at"),
-        F.collect_list(_candidate_struct(cls)).alias("_cands"),
+        F.collect_list(candidate_struct(cls)).alias("_cands"),
     )
     kept = F.reverse(suppress_sorted(F.array_sort(F.col("_cands")), iou))
     out = grouped.select("media_url", "scored_at", kept.alias("boxes"))

@@ -7,8 +7,6 @@ only the small (url, width, height, channels) facts do.
 
 from __future__ import annotations
 
-import hashlib
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -199,10 +197,6 @@ def host_of(url: Column) -> Column:
     return tx.url_host(url)
 
 
-def body_digest(body: bytes) -> str:
-    """Hex SHA-256, the same digest ``decode_bodies`` computes on executors."""
-    return hashlib.sha256(body).hexdigest()
-
 
 FETCH_SCHEMA = (
     "media_url string, fetched_at timestamp, status int, content_type string, content_length bigint, "

@@ -87,16 +87,34 @@ def layout_annotations(tags: DataFrame, label_height: Column | None = None) -> D
 # -- pixels ---------------------------------------------------------------
 
 
-def letterbox_array(pixels: np.ndarray, size: int) -> np.ndarray:
-    """Nearest-neighbour resize into a size x size RGB canvas of grey, centred."""
+def target_size(width: int, height: int, size: int | tuple[int, int] | None) -> tuple[int, int]:
+    """(target_w, target_h): a square side, an explicit (h, w), or each side rounded down to 32.
+
+    Explicit sizes must be multiples of 32; with no size, a side under 32
+    leaves nothing to fit and is rejected.
+    """
+    if size is None:
+        tw, th = width - width % 32, height - height % 32
+        if tw == 0 or th == 0:
+            raise ValueError("image side under 32 pixels")
+        return tw, th
+    th, tw = (size, size) if isinstance(size, int) else size
+    if tw % 32 or th % 32:
+        raise ValueError("model input sides must be multiples of 32")
+    return tw, th
+
+
+def letterbox_array(pixels: np.ndarray, size: int | tuple[int, int] | None) -> np.ndarray:
+    """Nearest-neighbour resize into a grey canvas of the target size, centred, aspect kept."""
     rgb = to_rgb(pixels)
     h, w = rgb.shape[:2]
-    scale = min(size / w, size / h)
+    tw, th = target_size(w, h, size)
+    scale = min(tw / w, th / h)
     nw, nh = max(1, int(np.floor(w * scale))), max(1, int(np.floor(h * scale)))
     ys = np.minimum((np.arange(nh) / scale).astype(np.int64), h - 1)
     xs = np.minimum((np.arange(nw) / scale).astype(np.int64), w - 1)
-    canvas = np.full((size, size, 3), GREY, dtype=np.uint8)
-    px, py = (size - nw) // 2, (size - nh) // 2
+    canvas = np.full((th, tw, 3), GREY, dtype=np.uint8)
+    px, py = (tw - nw) // 2, (th - nh) // 2
     canvas[py : py + nh, px : px + nw] = rgb.take(ys, axis=0).take(xs, axis=1)
     return canvas
 
@@ -117,8 +135,8 @@ def to_tensor(boxed: np.ndarray) -> np.ndarray:
     return (boxed.astype(np.float32) / np.float32(255.0))[None, ...]
 
 
-def letterbox_pngs(rows: DataFrame, size: int = 416, level: int = 1) -> DataFrame:
-    """media_url, body -> media_url, boxed (PNG of the size x size model input).
+def letterbox_pngs(rows: DataFrame, size: int | tuple[int, int] | None = 416, level: int = 1) -> DataFrame:
+    """media_url, body -> media_url, boxed (PNG of the model input; see ``target_size``).
 
     The boxed image is an intermediate, so it is compressed for speed (zlib
     level 1) rather than size.

@@ -61,12 +61,6 @@ def current_posts(posts: DataFrame) -> DataFrame:
     return latest.select("key", *[F.col("_r")[c].alias(c) for c in VERSION + payload])
 
 
-def current_tags(tags: DataFrame, posts: DataFrame) -> DataFrame:
-    """Tags that belong to their post's current version."""
-    now = current_posts(posts).select(F.col("key").alias("post_key"), *VERSION)
-    return tags.join(now, ["post_key", *VERSION], "left_semi")
-
-
 def current_outbox(outbox: DataFrame) -> DataFrame:
     """One reply per post key (the one of the greatest version), with its image."""
     latest = outbox.groupBy("in_reply_to").agg(F.max(F.struct(*VERSION, "status", "image")).alias("_r"))

@@ -13,9 +13,6 @@ from phototags.operators import detections as det
 from phototags.operators import posts as po
 from phototags.plans.inputs import PhotoInputs
 
-TAG_COLUMNS = ["key", "post_key", "class", "score", "x1", "y1", "x2", "y2"]
-
-
 def typed_tags(inputs: PhotoInputs) -> DataFrame:
     """The tags table in typed form: score as double, corners as int."""
     return inputs.tags.select(

@@ -62,29 +62,3 @@ POST_FIELDS = T.StructType(
 )
 
 POST_ID_AND_FIELDS = T.StructType([T.StructField("id", T.LongType())] + POST_FIELDS.fields)
-
-DETECTION = T.StructType(
-    [
-        T.StructField("class", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("x1", T.IntegerType()),
-        T.StructField("y1", T.IntegerType()),
-        T.StructField("x2", T.IntegerType()),
-        T.StructField("y2", T.IntegerType()),
-    ]
-)
-
-# Spark's image struct, as the ``image`` data source produces it.
-IMAGE = T.StructType(
-    [
-        T.StructField("origin", T.StringType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("width", T.IntegerType()),
-        T.StructField("nChannels", T.IntegerType()),
-        T.StructField("mode", T.IntegerType()),
-        T.StructField("data", T.BinaryType()),
-    ]
-)
-
-TAG_TEXT_COLUMNS = ["key", "post_key", "class", "score", "x1", "y1", "x2", "y2"]
-POST_TABLE_COLUMNS = ["key", "source", "user", "message", "original_image", "result_image"]

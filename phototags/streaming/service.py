@@ -79,7 +79,7 @@ class SideInputs:
 
     ``fetch_status``: media_url, any_ok, any_image.
     ``image_boxes``: media_url, boxes (kept, named, in tag order), bad_class.
-    ``bodies``: the winning downloaded body per URL (only read when rendering).
+    ``photos(accepted)``: original and annotated PNG per URL, when rendering.
     """
 
     def __init__(
