@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""The same queries stated in SQL (DuckDB dialect), where SQL can state the result exactly.
 
 Each constant is a complete query over views named after the input tables
 (post_messages, media_fetches, detector_candidates, class_lines, reply_log,
@@ -225,7 +225,7 @@ SELECT a.in_reply_to, count(*) AS attempts,
 FROM attempts a GROUP BY a.in_reply_to
 """
 
-# Query name -> reference SQL, for the queries above.
+# Query name -> its SQL statement, for the queries above.
 BY_QUERY = {
     "post_object_tags": POST_OBJECT_TAGS,
     "explode_tags": POST_OBJECT_TAGS,

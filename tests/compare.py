@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference results."""
+"""Helpers to compare Spark results with the same queries run in DuckDB."""
 
 from __future__ import annotations
 

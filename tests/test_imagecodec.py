@@ -9,7 +9,7 @@ from phototags.functions import imagecodec as ic
 
 
 def _png_with_filters(pixels: np.ndarray, filters):
-    """Encode with the given filter type per row (reference encoder for the test)."""
+    """Encode with the given filter type per row (a plain encoder written for the test)."""
     h, w, c = pixels.shape
     bpp = c
     raw = bytearray()

@@ -1,10 +1,10 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with an SQL statement returns the same rows as that statement run in DuckDB."""
 
 import os
 
 import pytest
 
-from phototags.plans import detector, messages, reference_sql, reports, tagging
+from phototags.plans import detector, messages, sql_equivalents, reports, tagging
 from tests.compare import duckdb_rows, normalized, spark_rows
 from tests.conftest import data_root
 
@@ -29,11 +29,11 @@ QUERIES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     base = os.path.join(data_root(), folder) if folder != "odd" else os.path.join(os.path.dirname(data_root()), "odd")
     if not os.path.isdir(base):
         base = os.path.join(data_root(), folder)
     got = normalized(spark_rows(QUERIES[name](spark, base)))
-    want = normalized(duckdb_rows(base, reference_sql.BY_QUERY[name]))
+    want = normalized(duckdb_rows(base, sql_equivalents.BY_QUERY[name]))
     assert len(got) == len(want)
     assert got == want
