@@ -104,7 +104,7 @@ class SideInputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, base_dir: str, render: bool = True) -> "SideInputs":
         return cls(
-            tables.read_table(spark, base_dir, "media_fetches"),
+            tables.spread_small_scan(tables.read_table(spark, base_dir, "media_fetches")),
             tables.read_table(spark, base_dir, "detector_candidates"),
             tables.read_table(spark, base_dir, "class_lines"),
             tables.read_table(spark, base_dir, "reply_log"),
@@ -144,6 +144,7 @@ class BatchOutputs:
     posts: DataFrame
     replies: DataFrame
     rejects: DataFrame
+    enriched: DataFrame
 
 
 def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
@@ -168,7 +169,9 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         photos = accepted.select(
             "media_url", F.lit(None).cast("binary").alias("original_image"), F.lit(None).cast("binary").alias("result_image")
         ).limit(0)
-    looked_up = looked_up.join(photos, "media_url", "left")
+    # Everything below reads this one enriched frame, so it is computed once
+    # per batch and shared by every output; ``fan_out`` releases it.
+    looked_up = looked_up.join(photos, "media_url", "left").persist(StorageLevel.MEMORY_AND_DISK)
 
     posts = looked_up.select(
         "key",
@@ -228,7 +231,7 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         F.lit("bad_class").alias("reason"),
     )
     rejects = record_rejects.filter(F.col("reason").isNotNull()).unionByName(class_rejects)
-    return BatchOutputs(tags=tags, posts=posts, replies=replies, rejects=rejects)
+    return BatchOutputs(tags=tags, posts=posts, replies=replies, rejects=rejects, enriched=looked_up)
 
 
 Sender = Callable[[str, str, bytes | None], tuple[str, int | None]]
@@ -273,6 +276,7 @@ def fan_out(
 ) -> None:
     """Enrich one micro-batch once and write tags, posts, rejects, then replies."""
     batch = parsed_batch.persist(StorageLevel.MEMORY_AND_DISK)
+    result = None
     try:
         result = enrich(batch, side)
         order = [
@@ -296,6 +300,8 @@ def fan_out(
             pending = pending.join(rp.answered_posts(sent), "in_reply_to", "left_anti")
             deliver(pending, sender, out.delivery_log, batch_id)
     finally:
+        if result is not None:
+            result.enriched.unpersist()
         batch.unpersist()
 
 
