@@ -40,6 +40,8 @@ valid AS (
         json_extract_string(v, '$.user.screen_name') AS screen_name,
         CAST(json_extract(v, '$.user.id') AS BIGINT) AS user_id,
         json_extract_string(v, '$.entities.media[0].media_url') AS media_url,
+        coalesce(json_array_length(v, '$.entities.media'), 0) AS media_count,
+        json_extract_string(v, '$.lang') AS lang,
         error
     FROM checked
     WHERE error IS NULL OR error = 'no_media'
@@ -225,6 +227,129 @@ SELECT a.in_reply_to, count(*) AS attempts,
 FROM attempts a GROUP BY a.in_reply_to
 """
 
+
+CLASS_COOCCURRENCE = TAG_PIPELINE_CTES + """
+, pc AS (SELECT DISTINCT post_key, class FROM tags)
+SELECT a.class AS class_a, b.class AS class_b, count(*) AS posts
+FROM pc a JOIN pc b ON a.post_key = b.post_key AND a.class < b.class
+GROUP BY a.class, b.class
+"""
+
+POSTS_WITHOUT_TAGS = TAG_PIPELINE_CTES + """
+SELECT key, screen_name AS "user", media_url FROM posts p
+WHERE NOT EXISTS (SELECT 1 FROM post_boxes b WHERE b.post_key = p.key)
+"""
+
+POSTS_WITH_ALL_CLASSES = TAG_PIPELINE_CTES + """
+SELECT post_key AS key, count(*) FILTER (WHERE class IN ('pedestrian', 'phone')) AS matched
+FROM tags GROUP BY post_key
+HAVING bool_or(class = 'pedestrian') AND bool_or(class = 'phone')
+"""
+
+USER_PHOTO_ACTIVITY = TAG_PIPELINE_CTES + """
+, per_post AS (
+    SELECT l.key, l.user_id, l.screen_name, l.ts, l.part, l.off,
+        p.key IS NOT NULL AS with_image,
+        (SELECT count(*) FROM post_boxes b WHERE b.post_key = l.key) AS tags
+    FROM latest l LEFT JOIN posts p ON p.key = l.key
+)
+SELECT user_id, arg_max(screen_name, struct_pack(t := ts, p := part, o := off)) AS screen_name,
+    count(*) AS posts, count(*) FILTER (WHERE with_image) AS with_image, sum(tags) AS tags
+FROM per_post GROUP BY user_id
+"""
+
+HOT_IMAGE_REUSE = TAG_PIPELINE_CTES + """
+SELECT media_url, count(*) AS posts, count(DISTINCT user_id) AS users, min(ts) AS first_seen
+FROM latest WHERE media_url IS NOT NULL GROUP BY media_url HAVING count(*) >= 2
+"""
+
+POST_RECORDS = TAG_PIPELINE_CTES + """
+SELECT key, 'twitter' AS source, screen_name AS "user", text AS message FROM latest WHERE media_count > 0
+"""
+
+FIRST_MEDIA_URL = TAG_PIPELINE_CTES + """
+SELECT DISTINCT part AS "partition", off AS "offset", key, media_url FROM valid
+"""
+
+COMPOSE_REPLIES = TAG_PIPELINE_CTES + """
+SELECT post_key AS in_reply_to,
+    '@' || any_value(screen_name) || ' thanks for you tweet! Here is what I (a machine) can see: '
+        || string_agg(class, ', ' ORDER BY class_id DESC, score ASC, det_index DESC) AS status
+FROM post_boxes WHERE class IS NOT NULL GROUP BY post_key
+"""
+
+REPLY_OUTBOX = COMPOSE_REPLIES.replace(
+    "FROM post_boxes WHERE class IS NOT NULL GROUP BY post_key",
+    "FROM post_boxes WHERE class IS NOT NULL AND post_key NOT IN "
+    "(SELECT in_reply_to FROM reply_log WHERE outcome = 'sent') GROUP BY post_key",
+)
+
+ANNOTATION_LAYOUT = TAG_PIPELINE_CTES + """
+SELECT post_key, CAST(split_part(key, '-', -1) AS INTEGER) AS n,
+    class || ' ' || printf('%.2f', round_even(score, 2)) AS label,
+    CAST(floor(0.03 * img_height + 0.5) AS INTEGER) AS font_size,
+    CAST((img_width + img_height) // 300 AS INTEGER) AS thickness,
+    x1 AS text_x,
+    CAST(CASE WHEN y1 - floor(0.03 * img_height + 0.5) >= 0 THEN y1 - floor(0.03 * img_height + 0.5)
+         ELSE y1 + 1 END AS INTEGER) AS text_y
+FROM tags
+"""
+
+CLASS_BOX_COVERAGE = TAG_PIPELINE_CTES + """
+SELECT class, count(*) AS boxes,
+    avg(greatest(0, least(img_width, floor(r + 0.5)) - greatest(0, floor(l + 0.5)))
+        * greatest(0, least(img_height, floor(b + 0.5)) - greatest(0, floor(t + 0.5)))
+        / (CAST(img_width AS DOUBLE) * img_height)) AS mean_share
+FROM post_boxes WHERE class IS NOT NULL GROUP BY class
+"""
+
+TAGS_TABLE_MERGE = TAG_PIPELINE_CTES + """
+SELECT key, post_key, class, score, x1, y1, x2, y2 FROM stored_tags
+WHERE post_key NOT IN (SELECT key FROM posts)
+UNION ALL
+SELECT key, post_key, class, CAST(score AS VARCHAR), CAST(x1 AS VARCHAR), CAST(y1 AS VARCHAR),
+    CAST(x2 AS VARCHAR), CAST(y2 AS VARCHAR)
+FROM tags
+"""
+
+STALE_TAG_REPORT = TAG_PIPELINE_CTES + """
+, fresh AS (
+    SELECT post_key || '-' || CAST(row_number() OVER (PARTITION BY post_key ORDER BY class_id DESC, score ASC,
+        det_index DESC) - 1 AS VARCHAR) AS key FROM post_boxes
+)
+SELECT s.key, s.post_key,
+    CASE WHEN s.post_key IN (SELECT key FROM valid) THEN 'stale' ELSE 'orphan' END AS reason
+FROM stored_tags s WHERE s.key NOT IN (SELECT key FROM fresh)
+"""
+
+FILTER_CANDIDATE_SCORES = """
+SELECT c.media_url, c.scored_at, c.det_index, c.class_id, c.score
+FROM detector_candidates c
+JOIN (SELECT media_url, max(scored_at) AS scored_at FROM detector_candidates GROUP BY media_url) r
+    USING (media_url, scored_at)
+WHERE CAST(c.score AS VARCHAR) <> 'nan' AND c.score >= CAST(0.3 AS FLOAT)
+"""
+
+ATTACH_CLASS_NAMES = """
+SELECT c.media_url, c.scored_at, c.det_index,
+    regexp_replace(l.line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS class, l.line_no IS NULL AS bad_class
+FROM detector_candidates c LEFT JOIN class_lines l ON l.line_no = c.class_id
+"""
+
+CANDIDATE_VALIDATION = """
+SELECT * FROM (
+    SELECT c.media_url, c.scored_at, c.det_index,
+        CASE WHEN CAST(score AS VARCHAR) = 'nan' OR CAST(box_top AS VARCHAR) = 'nan'
+                  OR CAST(box_left AS VARCHAR) = 'nan' OR CAST(box_bottom AS VARCHAR) = 'nan'
+                  OR CAST(box_right AS VARCHAR) = 'nan' THEN 'nan'
+             WHEN l.line_no IS NULL THEN 'bad_class'
+             WHEN box_bottom < box_top OR box_right < box_left THEN 'inverted'
+             WHEN box_right < 0 OR box_left > img_width OR box_bottom < 0 OR box_top > img_height THEN 'outside'
+        END AS problem
+    FROM detector_candidates c LEFT JOIN class_lines l ON l.line_no = c.class_id
+) WHERE problem IS NOT NULL
+"""
+
 # Query name -> its SQL statement, for the queries above.
 BY_QUERY = {
     "post_object_tags": POST_OBJECT_TAGS,
@@ -242,4 +367,20 @@ BY_QUERY = {
     "snap_boxes": SNAP_BOXES,
     "parse_class_list": PARSE_CLASS_LIST,
     "reply_delivery_status": REPLY_DELIVERY_STATUS,
+    "class_cooccurrence": CLASS_COOCCURRENCE,
+    "posts_without_tags": POSTS_WITHOUT_TAGS,
+    "posts_with_all_classes": POSTS_WITH_ALL_CLASSES,
+    "user_photo_activity": USER_PHOTO_ACTIVITY,
+    "hot_image_reuse": HOT_IMAGE_REUSE,
+    "post_records": POST_RECORDS,
+    "first_media_url": FIRST_MEDIA_URL,
+    "compose_replies": COMPOSE_REPLIES,
+    "reply_outbox": REPLY_OUTBOX,
+    "annotation_layout": ANNOTATION_LAYOUT,
+    "class_box_coverage": CLASS_BOX_COVERAGE,
+    "tags_table_merge": TAGS_TABLE_MERGE,
+    "stale_tag_report": STALE_TAG_REPORT,
+    "filter_candidate_scores": FILTER_CANDIDATE_SCORES,
+    "attach_class_names": ATTACH_CLASS_NAMES,
+    "candidate_validation": CANDIDATE_VALIDATION,
 }
