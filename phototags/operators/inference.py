@@ -75,7 +75,7 @@ class ColorBlobDetector:
             hy_cell = hy.reshape(shape).mean(axis=(2, 4))
             norm = np.sqrt(hx_cell**2 + hy_cell**2) + 1e-6
             direction = np.stack([hx_cell / norm, hy_cell / norm], axis=-1)
-            logits = 8.0 * (direction @ self.class_dirs.T) - 4.0
+            logits = 12.0 * (direction @ self.class_dirs.T) - 9.0
             objectness = 12.0 * s_cell - 6.0
             a = self.spec.anchors_per_stride
             out = np.zeros((n, cells, cells, a, 5 + self.spec.num_classes), dtype=np.float32)
@@ -159,3 +159,29 @@ def score_images(images: DataFrame, spec: ModelSpec, batch_size: int = 16) -> Da
                 yield pd.DataFrame(rows, columns=[f.split(" ")[0] for f in HEAD_ROW_SCHEMA.split(", ")])
 
     return pixels.spread(images.select("media_url", "body")).mapInPandas(run, HEAD_ROW_SCHEMA)
+
+
+def detect(bodies: DataFrame, spec: ModelSpec, anchors: DataFrame, class_list: DataFrame) -> DataFrame:
+    """Kept, named boxes per photo from running the detector on ``bodies``.
+
+    ``bodies`` holds media_url, body, width, height (one decodable body per
+    URL).  The model's head rows are decoded with ``anchors`` (anchor_id, w,
+    h), thresholded, suppressed per class and named; the result has one row
+    per photo with a usable box: media_url, scored_at (the run's time), boxes, bad_class.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from phototags.operators import detections as det
+    from phototags.operators import heads
+
+    decoded = heads.decode_boxes(score_images(bodies, spec), anchors, spec.num_classes)
+    order = Window.partitionBy("media_url").orderBy(F.col("stride").desc(), "cy", "cx", "anchor_id", "class_id")
+    candidates = decoded.select(
+        "media_url",
+        F.current_timestamp().alias("scored_at"),
+        (F.row_number().over(order) - 1).cast("int").alias("det_index"),
+        "class_id",
+        *[F.col(c).cast("float").alias(c) for c in ("score", "box_top", "box_left", "box_bottom", "box_right")],
+    ).join(bodies.select("media_url", F.col("width").alias("img_width"), F.col("height").alias("img_height")), "media_url")
+    return det.kept_boxes_per_image(candidates, class_list)

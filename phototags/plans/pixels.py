@@ -6,13 +6,12 @@ and re-encoded inside one Arrow-batched task, never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from phototags.operators import classes as cl
 from phototags.operators import detections as det
-from phototags.operators import heads
 from phototags.operators import inference as inf
 from phototags.operators import media
 from phototags.operators import pixels as px
@@ -97,20 +96,10 @@ def detect_objects_full(spark: SparkSession, base_dir: str) -> DataFrame:
     bodies = media.image_bodies(inputs.fetches)
     posts = inputs.latest.join(bodies.select("media_url"), "media_url", "left_semi")
     photos = bodies.join(posts.select("media_url").distinct(), "media_url", "left_semi")
-    head_rows = inf.score_images(photos, spec)
     anchors = cl.parse_anchor_lines(inputs.table("anchor_lines")).filter(
         (F.col("model") == spec.name) & F.col("error").isNull()
     )
-    decoded = heads.decode_boxes(head_rows, anchors, spec.num_classes)
-    order = Window.partitionBy("media_url").orderBy(F.col("stride").desc(), "cy", "cx", "anchor_id", "class_id")
-    candidates = decoded.select(
-        "media_url",
-        F.lit(None).cast("timestamp").alias("scored_at"),
-        (F.row_number().over(order) - 1).cast("int").alias("det_index"),
-        "class_id",
-        *[F.col(c).cast("float").alias(c) for c in ("score", "box_top", "box_left", "box_bottom", "box_right")],
-    ).join(photos.select("media_url", F.col("width").alias("img_width"), F.col("height").alias("img_height")), "media_url")
-    found = det.kept_boxes_per_image(candidates, inputs.class_list)
+    found = inf.detect(photos, spec, anchors, inputs.class_list)
     empty_boxes = F.array().cast(found.schema["boxes"].dataType)
     per_photo = photos.join(found.select("media_url", "boxes", "bad_class"), "media_url", "left").select(
         "media_url",

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phototags.operators import classes as cl
 from phototags.operators import detections as det
+from phototags.operators import inference as inf
 from phototags.operators import media
 from phototags.operators import pixels
 from phototags.operators import posts as po
@@ -121,6 +122,13 @@ class SideInputs:
         bodies = media.image_bodies(self.fetches.join(per_url.select("media_url"), "media_url", "left_semi"))
         return pixels.render_photos(per_url.join(bodies.select("media_url", "body"), "media_url"), self.colors)
 
+    def url_facts(self, urls: DataFrame) -> DataFrame:
+        """Per URL of the batch: any_ok, any_image, boxes, bad_class (nulls when unknown)."""
+        return urls.join(self.fetch_status, "media_url", "left").join(self.image_boxes, "media_url", "left")
+
+    def end_batch(self) -> None:
+        """Nothing is held per batch when photos come from a stored log."""
+
     def persist(self) -> "SideInputs":
         for df in (self.fetch_status, self.image_boxes):
             df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -136,6 +144,65 @@ class SideInputs:
         return None if self.reply_log is None else rp.answered_posts(self.reply_log)
 
 
+class LiveSideInputs:
+    """Side inputs of the live service: each batch's photos are downloaded and scored.
+
+    Per micro-batch, the distinct photo URLs are fetched once on the executors
+    (behind the URL rules, with the fetcher's timeout and size cap), decoded,
+    run through the caller's detector and reduced to kept, named boxes.  The
+    downloads are persisted for the batch, so scoring and drawing share them,
+    and released when the batch ends.
+    """
+
+    def __init__(
+        self,
+        class_lines: DataFrame,
+        anchor_lines: DataFrame,
+        spec: inf.ModelSpec,
+        fetcher=None,
+        reply_log: DataFrame | None = None,
+        render: bool = True,
+    ):
+        self.class_list = cl.class_names(class_lines)
+        self.anchors = cl.parse_anchor_lines(anchor_lines).filter(
+            (F.col("model") == spec.name) & F.col("error").isNull()
+        )
+        self.spec = spec
+        self.fetcher = fetcher
+        self.reply_log = reply_log
+        self.render = render
+        self.colors = cl.palette_dict(class_lines) if render else {}
+        self._batch: list[DataFrame] = []
+        self._bodies: DataFrame | None = None
+
+    def url_facts(self, urls: DataFrame) -> DataFrame:
+        fetched = media.fetch_media(urls, self.fetcher).persist(StorageLevel.MEMORY_AND_DISK)
+        bodies = media.image_bodies(fetched).persist(StorageLevel.MEMORY_AND_DISK)
+        self._batch += [fetched, bodies]
+        self._bodies = bodies
+        status = fetched.groupBy("media_url").agg(F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("any_ok"))
+        found = inf.detect(bodies, self.spec, self.anchors, self.class_list).select("media_url", "boxes", "bad_class")
+        images = bodies.select("media_url", F.lit(True).alias("any_image"))
+        return (
+            urls.join(status, "media_url", "left")
+            .join(images, "media_url", "left")
+            .join(found, "media_url", "left")
+        )
+
+    def photos(self, accepted: DataFrame) -> DataFrame:
+        per_url = accepted.select("media_url", "boxes").dropDuplicates(["media_url"])
+        return pixels.render_photos(per_url.join(self._bodies.select("media_url", "body"), "media_url"), self.colors)
+
+    def end_batch(self) -> None:
+        for df in self._batch:
+            df.unpersist()
+        self._batch.clear()
+        self._bodies = None
+
+    def answered(self) -> DataFrame | None:
+        return None if self.reply_log is None else rp.answered_posts(self.reply_log)
+
+
 @dataclass
 class BatchOutputs:
     """What one micro-batch produces, before writing."""
@@ -145,6 +212,7 @@ class BatchOutputs:
     replies: DataFrame
     rejects: DataFrame
     enriched: DataFrame
+    facts: DataFrame
 
 
 def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
@@ -154,12 +222,14 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
     """
     valid = po.valid_posts(parsed)
     latest = po.latest_versions(valid, POST_FIELDS)
-    status = latest.join(side.fetch_status, "media_url", "left")
-    looked_up = status.join(side.image_boxes, "media_url", "left").select(
+    urls = valid.select("media_url").filter(F.col("media_url").isNotNull()).distinct()
+    facts = side.url_facts(urls).persist(StorageLevel.MEMORY_AND_DISK)
+    boxes_type = facts.schema["boxes"].dataType
+    looked_up = latest.join(facts, "media_url", "left").select(
         *latest.columns,
         F.coalesce("any_ok", F.lit(False)).alias("any_ok"),
         F.coalesce("any_image", F.lit(False)).alias("has_image"),
-        F.coalesce("boxes", F.array().cast(side.image_boxes.schema["boxes"].dataType)).alias("boxes"),
+        F.coalesce("boxes", F.array().cast(boxes_type)).alias("boxes"),
         F.coalesce("bad_class", F.lit(False)).alias("bad_class"),
     )
     accepted = looked_up.filter(F.col("has_image") & ~F.col("bad_class"))
@@ -214,7 +284,7 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
     if answered is not None:
         replies = replies.join(answered, "in_reply_to", "left_anti")
 
-    record_status = parsed.join(side.fetch_status, "media_url", "left")
+    record_status = parsed.join(facts.select("media_url", "any_ok", "any_image"), "media_url", "left")
     record_reason = F.coalesce(
         F.col("error"),
         F.when(~F.coalesce("any_ok", F.lit(False)), F.lit(po.FETCH_FAILED)).when(
@@ -231,7 +301,7 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         F.lit("bad_class").alias("reason"),
     )
     rejects = record_rejects.filter(F.col("reason").isNotNull()).unionByName(class_rejects)
-    return BatchOutputs(tags=tags, posts=posts, replies=replies, rejects=rejects, enriched=looked_up)
+    return BatchOutputs(tags=tags, posts=posts, replies=replies, rejects=rejects, enriched=looked_up, facts=facts)
 
 
 Sender = Callable[[str, str, bytes | None], tuple[str, int | None]]
@@ -302,6 +372,8 @@ def fan_out(
     finally:
         if result is not None:
             result.enriched.unpersist()
+            result.facts.unpersist()
+        side.end_batch()
         batch.unpersist()
 
 
