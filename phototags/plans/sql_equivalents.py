@@ -42,6 +42,9 @@ valid AS (
         json_extract_string(v, '$.entities.media[0].media_url') AS media_url,
         coalesce(json_array_length(v, '$.entities.media'), 0) AS media_count,
         json_extract_string(v, '$.lang') AS lang,
+        json_extract_string(v, '$.entities.hashtags[*].text') AS hashtags,
+        coalesce(json_type(v, '$.place'), 'NULL') <> 'NULL' AS has_place,
+        json_extract_string(v, '$.place.country_code') AS country_code,
         error
     FROM checked
     WHERE error IS NULL OR error = 'no_media'
@@ -350,6 +353,117 @@ SELECT * FROM (
 ) WHERE problem IS NOT NULL
 """
 
+
+CLASS_MIX_BY_LANGUAGE = TAG_PIPELINE_CTES + """
+, lang_posts AS (SELECT coalesce(lang, 'und') AS lang, count(*) AS n FROM posts GROUP BY 1),
+per_class AS (
+    SELECT coalesce(p.lang, 'und') AS lang, b.class, count(DISTINCT b.post_key) AS posts
+    FROM post_boxes b JOIN posts p ON p.key = b.post_key WHERE b.class IS NOT NULL GROUP BY 1, 2
+)
+SELECT c.lang, c.class, c.posts, c.posts / l.n AS share FROM per_class c JOIN lang_posts l USING (lang)
+"""
+
+PHOTOS_BY_PLACE_CLASS = TAG_PIPELINE_CTES + """
+SELECT p.country_code, b.class, count(DISTINCT b.post_key) AS posts
+FROM post_boxes b JOIN posts p ON p.key = b.post_key
+WHERE b.class IS NOT NULL AND p.has_place
+GROUP BY p.country_code, b.class
+"""
+
+HASHTAG_CLASS_COUNTS = TAG_PIPELINE_CTES + """
+, post_tags AS (
+    SELECT DISTINCT key AS post_key, lower(unnest(hashtags)) AS tag FROM posts
+),
+post_classes AS (SELECT DISTINCT post_key, class FROM post_boxes WHERE class IS NOT NULL)
+SELECT t.tag, c.class, count(*) AS posts
+FROM post_tags t JOIN post_classes c USING (post_key)
+WHERE t.tag IS NOT NULL
+GROUP BY t.tag, c.class
+"""
+
+HOURLY_POST_VOLUME = TAG_PIPELINE_CTES + """
+, records AS (
+    SELECT DISTINCT ON (topic, part, off) topic, part, off, ts, error,
+        CASE WHEN error IS NULL OR error = 'no_media'
+             THEN json_extract_string(v, '$.entities.media[0].media_url') END AS media_url
+    FROM checked
+)
+SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS hour, count(*) AS records,
+    count(*) FILTER (WHERE error IS NULL OR error = 'no_media') AS valid,
+    count(*) FILTER (WHERE (error IS NULL OR error = 'no_media')
+                       AND media_url IN (SELECT media_url FROM image_urls)) AS with_image
+FROM records GROUP BY 1
+"""
+
+LATEST_POST_VERSIONS = TAG_PIPELINE_CTES + """
+SELECT l.key, l.text, l.screen_name,
+    (SELECT count(DISTINCT (v.topic, v.part, v.off)) FROM valid v WHERE v.key = l.key) AS versions, l.ts AS "timestamp"
+FROM latest l
+"""
+
+SCORED_IMAGE_COVERAGE = TAG_PIPELINE_CTES + """
+, run_counts AS (
+    SELECT u.media_url,
+        (SELECT count(DISTINCT scored_at) FROM detector_candidates c WHERE c.media_url = u.media_url) AS full_runs,
+        (SELECT count(DISTINCT scored_at) FROM head_outputs h WHERE h.media_url = u.media_url) AS tiny_runs
+    FROM image_urls u
+)
+SELECT media_url, full_runs, tiny_runs, full_runs > 0 OR tiny_runs > 0 AS scored FROM run_counts
+"""
+
+HEAD_DEPTH_VALIDATION = """
+SELECT media_url, model, scored_at, count(*) AS "rows",
+    count(*) FILTER (WHERE len(class_logits) <> (SELECT count(*) FROM class_lines)
+        OR CAST(tx AS VARCHAR) = 'nan' OR CAST(ty AS VARCHAR) = 'nan' OR CAST(tw AS VARCHAR) = 'nan'
+        OR CAST(th AS VARCHAR) = 'nan' OR CAST(objectness AS VARCHAR) = 'nan'
+        OR list_contains(list_transform(class_logits, lambda x: CAST(x AS VARCHAR)), 'nan')) AS bad_rows,
+    bad_rows = 0 AS ok
+FROM head_outputs GROUP BY media_url, model, scored_at
+"""
+
+# PNG header fields read from the bytes: width and height (big-endian at
+# offsets 16 and 20) and colour type (offset 25).
+_PNG_IMAGES = r"""
+WITH bodies AS (
+    SELECT DISTINCT media_url, body FROM media_fetches WHERE status = 200 AND body IS NOT NULL
+),
+images AS (
+    SELECT media_url, octet_length(body) AS body_length,
+        starts_with(hex(body), '89504E470D0A1A0A') AND ends_with(hex(body), '49454E44AE426082') AS ok,
+        CAST(('0x' || substr(hex(body), 33, 8)) AS INTEGER) AS w,
+        CAST(('0x' || substr(hex(body), 41, 8)) AS INTEGER) AS h,
+        substr(hex(body), 51, 2) AS ct
+    FROM bodies
+)
+"""
+
+DECODE_MEDIA_IMAGES = _PNG_IMAGES + """
+SELECT media_url, CAST(body_length AS INTEGER) AS body_length,
+    CASE WHEN ok THEN w END AS width, CASE WHEN ok THEN h END AS height,
+    CASE WHEN ok THEN CASE ct WHEN '00' THEN 1 WHEN '02' THEN 3 ELSE 4 END END AS channels,
+    CASE WHEN ok THEN NULL ELSE 'bad_image' END AS error
+FROM images
+"""
+
+IMAGE_SIZE_PROFILE = _PNG_IMAGES + """
+SELECT w AS width, h AS height, count(DISTINCT media_url) AS images, w / h AS aspect, w < 32 OR h < 32 AS under_32
+FROM images WHERE ok GROUP BY w, h
+"""
+
+LETTERBOX_GEOMETRY = _PNG_IMAGES + """
+, g AS (
+    SELECT media_url, w, h, least(CAST(416 AS DOUBLE) / w, CAST(416 AS DOUBLE) / h) AS scale
+    FROM images WHERE ok
+),
+s AS (
+    SELECT *, CAST(floor(w * scale) AS INTEGER) AS new_w, CAST(floor(h * scale) AS INTEGER) AS new_h FROM g
+)
+SELECT media_url, w AS width, h AS height, scale, new_w, new_h,
+    (416 - new_w) // 2 AS pad_x, (416 - new_h) // 2 AS pad_y,
+    w - w % 32 AS rounded_w, h - h % 32 AS rounded_h, (w - w % 32) = 0 OR (h - h % 32) = 0 AS too_small
+FROM s
+"""
+
 # Query name -> its SQL statement, for the queries above.
 BY_QUERY = {
     "post_object_tags": POST_OBJECT_TAGS,
@@ -383,4 +497,14 @@ BY_QUERY = {
     "filter_candidate_scores": FILTER_CANDIDATE_SCORES,
     "attach_class_names": ATTACH_CLASS_NAMES,
     "candidate_validation": CANDIDATE_VALIDATION,
+    "class_mix_by_language": CLASS_MIX_BY_LANGUAGE,
+    "photos_by_place_class": PHOTOS_BY_PLACE_CLASS,
+    "hashtag_class_counts": HASHTAG_CLASS_COUNTS,
+    "hourly_post_volume": HOURLY_POST_VOLUME,
+    "latest_post_versions": LATEST_POST_VERSIONS,
+    "scored_image_coverage": SCORED_IMAGE_COVERAGE,
+    "head_depth_validation": HEAD_DEPTH_VALIDATION,
+    "decode_media_images": DECODE_MEDIA_IMAGES,
+    "image_size_profile": IMAGE_SIZE_PROFILE,
+    "letterbox_geometry": LETTERBOX_GEOMETRY,
 }

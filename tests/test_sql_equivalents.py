@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from phototags.plans import detector, messages, reports, sql_equivalents, stored, tagging
+from phototags.plans import detector, messages, photos, reports, sql_equivalents, stored, tagging
 from tests.compare import duckdb_rows, normalized, spark_rows
 from tests.conftest import data_root
 
@@ -40,6 +40,16 @@ QUERIES = {
     "filter_candidate_scores": detector.filter_candidate_scores,
     "attach_class_names": detector.attach_class_names,
     "candidate_validation": detector.candidate_validation,
+    "class_mix_by_language": reports.class_mix_by_language,
+    "photos_by_place_class": reports.photos_by_place_class,
+    "hashtag_class_counts": reports.hashtag_class_counts,
+    "hourly_post_volume": messages.hourly_post_volume,
+    "latest_post_versions": messages.latest_post_versions,
+    "scored_image_coverage": photos.scored_image_coverage,
+    "head_depth_validation": detector.head_depth_validation,
+    "decode_media_images": photos.decode_media_images,
+    "image_size_profile": photos.image_size_profile,
+    "letterbox_geometry": photos.letterbox_geometry,
 }
 
 
