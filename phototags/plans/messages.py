@@ -204,8 +204,11 @@ def approx_heavy_accounts(spark: SparkSession, base_dir: str, min_share: float =
 def approx_distinct_media_per_hour(spark: SparkSession, base_dir: str, lg_k: int = 12) -> DataFrame:
     """Distinct first photo URLs per broker hour, from mergeable HLL sketches."""
     valid = PhotoInputs(spark, base_dir).valid
+    # The sketch skips empty strings, but '' is a URL text to count; a 64-bit
+    # hash of the text keeps it (nulls stay null and are skipped).
+    url = F.when(F.col("media_url").isNotNull(), F.xxhash64("media_url"))
     return valid.groupBy(times.hour_of(F.col("timestamp")).alias("hour")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("media_url", lg_k)).alias("urls")
+        F.hll_sketch_estimate(F.hll_sketch_agg(url, lg_k)).alias("urls")
     )
 
 
