@@ -47,13 +47,20 @@ def decode_boxes(
     centre_y = (sigmoid(F.col("ty")) + F.col("cy")) * s
     half_w = F.col("_aw") * F.exp(F.col("tw").cast("double")) / 2
     half_h = F.col("_ah") * F.exp(F.col("th").cast("double")) / 2
-    staged = rows.select(
+    obj = sigmoid(F.col("objectness"))
+    # score = sigmoid(objectness) * sigmoid(logit) <= sigmoid(objectness), so a
+    # row below the threshold cannot yield a box; classes are filtered inside
+    # the array so only passing (row, class) pairs are ever materialised.
+    scored = F.filter(
+        F.transform("class_logits", lambda x, i: F.struct(i.alias("class_id"), (obj * sigmoid(x)).alias("score"))),
+        lambda c: c["score"] >= F.lit(score_threshold),
+    )
+    staged = rows.filter(obj >= F.lit(score_threshold)).select(
         "media_url",
         "stride",
         "cx",
         "cy",
         "anchor_id",
-        sigmoid(F.col("objectness")).alias("_obj"),
         scale.alias("_scale"),
         pad_x.alias("_pad_x"),
         pad_y.alias("_pad_y"),
@@ -61,27 +68,25 @@ def decode_boxes(
         centre_y.alias("_y"),
         half_w.alias("_hw"),
         half_h.alias("_hh"),
-        F.posexplode("class_logits").alias("class_id", "_logit"),
+        F.explode(scored).alias("_c"),
     )
-    score = F.col("_obj") * sigmoid(F.col("_logit"))
 
     def original(v, pad):
         return (v - F.col(pad)) / F.col("_scale")
 
-    out = staged.select(
+    return staged.select(
         "media_url",
         "stride",
         "cx",
         "cy",
         "anchor_id",
-        F.col("class_id").cast("int").alias("class_id"),
-        score.alias("score"),
+        F.col("_c.class_id").cast("int").alias("class_id"),
+        F.col("_c.score").alias("score"),
         original(F.col("_y") - F.col("_hh"), "_pad_y").alias("box_top"),
         original(F.col("_x") - F.col("_hw"), "_pad_x").alias("box_left"),
         original(F.col("_y") + F.col("_hh"), "_pad_y").alias("box_bottom"),
         original(F.col("_x") + F.col("_hw"), "_pad_x").alias("box_right"),
     )
-    return out.filter(F.col("score") >= F.lit(score_threshold))
 
 
 def depth_validation(head_rows: DataFrame, class_lines: DataFrame) -> DataFrame:

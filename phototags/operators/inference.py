@@ -48,10 +48,16 @@ class ModelSpec:
     anchors_per_stride: int = 3
     path: str | None = None
     name: str = "tiny-64"
+    anchors: tuple[tuple[float, float], ...] = ()
 
 
 class ColorBlobDetector:
-    """Stand-in grid detector: hue picks the class, saturation the objectness."""
+    """Stand-in grid detector: the nearest hue picks the class, saturation the objectness.
+
+    Every anchor's size offsets make its box cover exactly its grid cell, so
+    suppression keeps about one box per coloured cell and class, as a trained
+    detector would keep one box per object.
+    """
 
     def __init__(self, spec: ModelSpec):
         self.spec = spec
@@ -75,10 +81,19 @@ class ColorBlobDetector:
             hy_cell = hy.reshape(shape).mean(axis=(2, 4))
             norm = np.sqrt(hx_cell**2 + hy_cell**2) + 1e-6
             direction = np.stack([hx_cell / norm, hy_cell / norm], axis=-1)
-            logits = 12.0 * (direction @ self.class_dirs.T) - 9.0
+            # One class per cell: the hue's nearest class direction.
+            best = np.argmax(direction @ self.class_dirs.T, axis=-1)
+            logits = np.full(best.shape + (self.spec.num_classes,), -6.0, dtype=np.float32)
+            np.put_along_axis(logits, best[..., None], 3.0, axis=-1)
             objectness = 12.0 * s_cell - 6.0
             a = self.spec.anchors_per_stride
             out = np.zeros((n, cells, cells, a, 5 + self.spec.num_classes), dtype=np.float32)
+            base = (len(self.spec.strides) - 1 - self.spec.strides.index(stride)) * a
+            for k in range(a):
+                if len(self.spec.anchors) > base + k:
+                    aw, ah = self.spec.anchors[base + k]
+                    out[..., k, 2] = np.log(stride / aw)
+                    out[..., k, 3] = np.log(stride / ah)
             out[..., 4] = objectness[..., None] - np.arange(a)[None, None, None, :]
             out[..., 5:] = logits[:, :, :, None, :]
             heads.append(out)

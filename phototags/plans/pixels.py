@@ -72,7 +72,14 @@ def annotate_images(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _model_spec(inputs: PhotoInputs) -> inf.ModelSpec:
-    return inf.ModelSpec(kind="color_blob", num_classes=inputs.table("class_lines").count(), name=TINY_MODEL)
+    """The stand-in tiny detector, sized by the class list and the model's anchor line."""
+    anchors = cl.parse_anchor_lines(inputs.table("anchor_lines")).filter(
+        (F.col("model") == TINY_MODEL) & F.col("error").isNull()
+    )
+    pairs = tuple((r.w, r.h) for r in anchors.orderBy("anchor_id").collect())
+    return inf.ModelSpec(
+        kind="color_blob", num_classes=inputs.table("class_lines").count(), name=TINY_MODEL, anchors=pairs
+    )
 
 
 def score_images(spark: SparkSession, base_dir: str) -> DataFrame:

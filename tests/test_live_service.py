@@ -43,7 +43,9 @@ def test_live_service_fetches_scores_and_writes(spark, scratch):
 
     classes = spark.createDataFrame([(i, f"class{i}") for i in range(6)], "line_no int, line string")
     anchors = spark.createDataFrame([("tiny-64", "1,7, 2,30, 8,14, 36,10, 14,32, 21,23\n")], "model string, anchors string")
-    spec = inf.ModelSpec(kind="color_blob", num_classes=6)
+    spec = inf.ModelSpec(
+        kind="color_blob", num_classes=6, anchors=((1, 7), (2, 30), (8, 14), (36, 10), (14, 32), (21, 23))
+    )
     side = svc.LiveSideInputs(classes, anchors, spec, fetcher=fake_fetch)
     out = svc.ServiceTables(os.path.join(scratch, "live"))
     svc.run_to_end(src.read_message_files(spark, landing), side, out, live=True)
@@ -55,5 +57,7 @@ def test_live_service_fetches_scores_and_writes(spark, scratch):
     tags = svc.read_tags(spark, out)
     assert tags.filter(F.col("post_key").endswith("0")).count() == posts["0"].tag_count
     assert set(tags.select("class").distinct().toPandas()["class"]) == {"class0"}
+    # One box per red cell: the stride-32 cell and the four stride-16 cells it covers.
+    assert posts["0"].tag_count == 5
     reasons = {r.offset: r.reason for r in spark.read.parquet(out.quarantine).collect()}
     assert reasons == {2: "fetch_failed", 3: "fetch_failed"}
