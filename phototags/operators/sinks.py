@@ -21,15 +21,22 @@ from pyspark.sql import functions as F
 VERSION = ["v_timestamp", "v_partition", "v_offset"]
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch; re-running the same batch id replaces it."""
-    (
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Write one micro-batch; re-running the same batch id replaces it.
+
+    Any file format Spark writes with dynamic partition overwrite works
+    (Parquet by default, ORC, JSON, ...); ``options`` go to the writer.
+    """
+    writer = (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
-        .parquet(path)
+        .format(fmt)
     )
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save(path)
 
 
 def write_batch_unless_empty(df: DataFrame, path: str, batch_id: int) -> bool:

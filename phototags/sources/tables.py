@@ -59,3 +59,29 @@ def read_post_files(spark: SparkSession, path: str) -> DataFrame:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
+
+
+def read_image_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Photos stored as files, decoded by Spark's ``image`` source (batch or stream).
+
+    Returns origin, width, height, channels and error: ``bad_image`` for a
+    file the source could not decode (it reports width -1).  The source
+    yields BGR pixel bytes in ``image.data`` for callers that need them.
+    """
+    from pyspark.sql import functions as F
+
+    if stream:
+        from pyspark.sql import types as T
+
+        frame = spark.readStream.format("image").schema(T.StructType([T.StructField("image", schemas.IMAGE)])).load(path)
+    else:
+        frame = spark.read.format("image").option("dropInvalid", "false").load(path)
+    img = F.col("image")
+    ok = img["width"] >= 0
+    return frame.select(
+        img["origin"].alias("origin"),
+        F.when(ok, img["width"]).alias("width"),
+        F.when(ok, img["height"]).alias("height"),
+        F.when(ok, img["nChannels"]).alias("channels"),
+        F.when(~ok, F.lit("bad_image")).alias("error"),
+    )

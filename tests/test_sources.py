@@ -38,3 +38,27 @@ def test_tag_merge_replaces_sets_and_is_idempotent(spark):
     stale = stored.stale_tag_report(spark, folder).filter(F.col("reason") == "stale").join(reprocessed, "post_key")
     leftover = stale.select("key").join(merged.select("key"), "key", "left_semi").count()
     assert leftover == 0
+
+
+def test_image_files_read_by_spark_source(spark, scratch):
+    import numpy as np
+
+    from phototags.functions import imagecodec
+
+    folder = os.path.join(scratch, "photos")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.png"), "wb") as f:
+        f.write(imagecodec.encode_png(np.full((5, 7, 3), 9, np.uint8)))
+    with open(os.path.join(folder, "b.png"), "wb") as f:
+        f.write(imagecodec.encode_png(np.full((5, 7, 3), 9, np.uint8))[:40])
+    rows = {os.path.basename(r.origin): r for r in tables.read_image_files(spark, folder).collect()}
+    assert (rows["a.png"].width, rows["a.png"].height, rows["a.png"].channels) == (7, 5, 3)
+    assert rows["b.png"].error == "bad_image"
+
+
+def test_sink_writes_other_formats(spark, scratch):
+    df = spark.createDataFrame([("k", 1)], "key string, n int")
+    path = os.path.join(scratch, "json_sink")
+    sinks.write_batch(df, path, 3, fmt="json")
+    sinks.write_batch(df, path, 3, fmt="json")
+    assert spark.read.json(path).count() == 1
