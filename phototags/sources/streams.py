@@ -60,9 +60,11 @@ def read_message_files(
     return reader.load(path)
 
 
-def read_stored_log_as_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored message log (``post_messages``) of a folder, read as a stream."""
-    return read_message_files(spark, base_dir, file_glob="post_messages.parquet")
+def read_stored_log_as_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The stored message log (``post_messages``) of a folder, read as a stream, capped per trigger."""
+    return read_message_files(
+        spark, base_dir, file_glob="post_messages.parquet", max_files_per_trigger=max_files_per_trigger
+    )
 
 
 def land_messages(messages: DataFrame, path: str, records_per_file: int) -> None:
