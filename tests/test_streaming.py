@@ -112,3 +112,13 @@ def test_windowed_counts_match_batch(spark, folder):
         .select(F.col("w.start"), F.col("w.end"), "class", "posts")
     )
     assert normalized(spark_rows(got)) == normalized(spark_rows(want))
+
+
+def test_fan_out_counts_follow_their_definitions(spark, folder):
+    got = {r.output: r.rows for r in streams.batch_fan_out(spark, folder).collect()}
+    inputs = PhotoInputs(spark, folder)
+    tagged = inputs.tagged_posts
+    assert got["posts"] == tagged.count()
+    assert got["tags"] == tagged.select(F.sum(F.size("boxes"))).first()[0]
+    sent = inputs.table("reply_log").filter(F.col("outcome") == "sent").select(F.col("in_reply_to").alias("key"))
+    assert got["replies"] == tagged.filter(F.size("boxes") > 0).join(sent, "key", "left_anti").count()
