@@ -97,7 +97,7 @@ class PhotoInputs:
 
     @cached_property
     def image_boxes(self) -> DataFrame:
-        """Per scored image: kept boxes in tag order, with names and bad_class."""
+        """Per image with a usable box in its latest run: kept boxes in tag order, names, bad_class."""
         return det.kept_boxes_per_image(self.candidates, self.class_list)
 
     @cached_property
