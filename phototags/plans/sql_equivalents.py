@@ -1,6 +1,7 @@
 """The same queries stated in SQL (DuckDB dialect), where SQL can state the result exactly.
 
-Each constant is a complete query over views named after the input tables
+Timestamps are returned as UTC TIMESTAMP values whatever the session's time
+zone.  Each constant is a complete query over views named after the input tables
 (post_messages, media_fetches, detector_candidates, class_lines, reply_log,
 stored_tags, anchor_lines).  Tests run them in DuckDB and compare with the
 Spark queries.  A body counts as a decodable image here when it is a PNG
@@ -15,7 +16,7 @@ ending in ",}" is rejected explicitly.
 # named, snapped and numbered boxes of every such post.
 TAG_PIPELINE_CTES = r"""
 WITH msg AS (
-    SELECT topic, "partition" AS part, "offset" AS off, "timestamp" AS ts, try(decode(value)) AS v
+    SELECT topic, "partition" AS part, "offset" AS off, timezone('UTC', "timestamp") AS ts, try(decode(value)) AS v
     FROM post_messages
 ),
 checked AS (
@@ -194,14 +195,14 @@ WITH runs AS (
     SELECT media_url, max(scored_at) AS scored_at, count(DISTINCT scored_at) AS runs
     FROM detector_candidates GROUP BY media_url
 )
-SELECT r.media_url, r.scored_at, r.runs, count(*) AS candidates,
+SELECT r.media_url, timezone('UTC', r.scored_at) AS scored_at, r.runs, count(*) AS candidates,
     count(*) FILTER (WHERE NOT (CAST(c.score AS VARCHAR) = 'nan') AND c.score >= CAST(0.3 AS FLOAT)) AS above_threshold
 FROM runs r JOIN detector_candidates c USING (media_url, scored_at)
 GROUP BY r.media_url, r.scored_at, r.runs
 """
 
 SNAP_BOXES = """
-SELECT media_url, scored_at, det_index,
+SELECT media_url, timezone('UTC', scored_at) AS scored_at, det_index,
     CAST(greatest(0, floor(CAST(box_left AS DOUBLE) + 0.5)) AS INTEGER) AS x1,
     CAST(greatest(0, floor(CAST(box_top AS DOUBLE) + 0.5)) AS INTEGER) AS y1,
     CAST(least(img_width, floor(CAST(box_right AS DOUBLE) + 0.5)) AS INTEGER) AS x2,
@@ -326,7 +327,7 @@ FROM stored_tags s WHERE s.key NOT IN (SELECT key FROM fresh)
 """
 
 FILTER_CANDIDATE_SCORES = """
-SELECT c.media_url, c.scored_at, c.det_index, c.class_id, c.score
+SELECT c.media_url, timezone('UTC', c.scored_at) AS scored_at, c.det_index, c.class_id, c.score
 FROM detector_candidates c
 JOIN (SELECT media_url, max(scored_at) AS scored_at FROM detector_candidates GROUP BY media_url) r
     USING (media_url, scored_at)
@@ -334,14 +335,14 @@ WHERE CAST(c.score AS VARCHAR) <> 'nan' AND c.score >= CAST(0.3 AS FLOAT)
 """
 
 ATTACH_CLASS_NAMES = """
-SELECT c.media_url, c.scored_at, c.det_index,
+SELECT c.media_url, timezone('UTC', c.scored_at) AS scored_at, c.det_index,
     regexp_replace(l.line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS class, l.line_no IS NULL AS bad_class
 FROM detector_candidates c LEFT JOIN class_lines l ON l.line_no = c.class_id
 """
 
 CANDIDATE_VALIDATION = """
 SELECT * FROM (
-    SELECT c.media_url, c.scored_at, c.det_index,
+    SELECT c.media_url, timezone('UTC', c.scored_at) AS scored_at, c.det_index,
         CASE WHEN CAST(score AS VARCHAR) = 'nan' OR CAST(box_top AS VARCHAR) = 'nan'
                   OR CAST(box_left AS VARCHAR) = 'nan' OR CAST(box_bottom AS VARCHAR) = 'nan'
                   OR CAST(box_right AS VARCHAR) = 'nan' THEN 'nan'
@@ -388,7 +389,7 @@ HOURLY_POST_VOLUME = TAG_PIPELINE_CTES + """
              THEN json_extract_string(v, '$.entities.media[0].media_url') END AS media_url
     FROM checked
 )
-SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS hour, count(*) AS records,
+SELECT date_trunc('hour', ts) AS hour, count(*) AS records,
     count(*) FILTER (WHERE error IS NULL OR error = 'no_media') AS valid,
     count(*) FILTER (WHERE (error IS NULL OR error = 'no_media')
                        AND media_url IN (SELECT media_url FROM image_urls)) AS with_image
@@ -412,13 +413,13 @@ SELECT media_url, full_runs, tiny_runs, full_runs > 0 OR tiny_runs > 0 AS scored
 """
 
 HEAD_DEPTH_VALIDATION = """
-SELECT media_url, model, scored_at, count(*) AS "rows",
+SELECT media_url, model, timezone('UTC', scored_at) AS scored_at, count(*) AS "rows",
     count(*) FILTER (WHERE len(class_logits) <> (SELECT count(*) FROM class_lines)
         OR CAST(tx AS VARCHAR) = 'nan' OR CAST(ty AS VARCHAR) = 'nan' OR CAST(tw AS VARCHAR) = 'nan'
         OR CAST(th AS VARCHAR) = 'nan' OR CAST(objectness AS VARCHAR) = 'nan'
         OR list_contains(list_transform(class_logits, lambda x: CAST(x AS VARCHAR)), 'nan')) AS bad_rows,
     bad_rows = 0 AS ok
-FROM head_outputs GROUP BY media_url, model, scored_at
+FROM head_outputs GROUP BY media_url, model, 3
 """
 
 # PNG header fields read from the bytes: width and height (big-endian at

@@ -21,7 +21,8 @@ TABLES = [
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A session zone other than UTC checks that the statements do not depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
