@@ -32,7 +32,7 @@ from phototags.operators import replies as rp
 from phototags.operators import sinks
 from phototags.sources import tables
 
-POST_FIELDS = ["id", "text", "screen_name", "user_id", "media_count", "media_url"]
+POST_FIELDS = ["topic", "id", "text", "screen_name", "user_id", "media_count", "media_url"]
 
 
 def version_cols() -> list:
@@ -242,6 +242,7 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
     # Everything below reads this one enriched frame, so it is computed once
     # per batch and shared by every output; ``fan_out`` releases it.
     looked_up = looked_up.join(photos, "media_url", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = looked_up.filter(F.col("has_image") & ~F.col("bad_class"))
 
     posts = looked_up.select(
         "key",
@@ -275,9 +276,7 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         "v_offset",
     )
     replies = rp.outbox_replies(accepted).join(
-        looked_up.filter(F.col("has_image") & ~F.col("bad_class")).select(
-            F.col("key").alias("in_reply_to"), *version_cols(), F.col("result_image").alias("image")
-        ),
+        accepted.select(F.col("key").alias("in_reply_to"), *version_cols(), F.col("result_image").alias("image")),
         "in_reply_to",
     )
     answered = side.answered()
@@ -293,7 +292,7 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
     )
     record_rejects = record_status.select(*po.RECORD_ID, "timestamp", "value", record_reason.alias("reason"))
     class_rejects = looked_up.filter(F.col("has_image") & F.col("bad_class")).select(
-        F.lit(None).cast("string").alias("topic"),
+        "topic",
         "partition",
         "offset",
         "timestamp",
