@@ -131,15 +131,3 @@ def detect_objects_full(spark: SparkSession, base_dir: str) -> DataFrame:
         "result_image",
         "detections",
     )
-
-
-_DETECTION_OUT = T.StructType(
-    [
-        T.StructField("class", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("x1", T.IntegerType()),
-        T.StructField("y1", T.IntegerType()),
-        T.StructField("x2", T.IntegerType()),
-        T.StructField("y2", T.IntegerType()),
-    ]
-)
