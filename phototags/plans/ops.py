@@ -113,3 +113,40 @@ def fetch_retry_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
             "failed_after_good"
         ),
     )
+
+
+def class_window_counts(spark: SparkSession, base_dir: str, minutes: int = 10) -> DataFrame:
+    """Posts per (event-time window, class): first delivery of each key, named kept classes."""
+    from phototags.operators import posts as po
+
+    inputs = PhotoInputs(spark, base_dir)
+    valid = inputs.valid.filter(F.col("media_count") > 0)
+    first = po.first_delivery(valid.select("key", "timestamp", "partition", "offset", "media_url", "created_at"))
+    boxes = det.explode_boxes(inputs.image_boxes.select("media_url", "boxes"), ["media_url"])
+    classes = boxes.filter(F.col("class").isNotNull()).join(inputs.image_urls.select("media_url"), "media_url", "left_semi")
+    per_post = first.join(classes.select("media_url", "class").distinct(), "media_url")
+    return per_post.groupBy(F.window("created_at", f"{minutes} minutes").alias("w"), "class").agg(
+        F.count("*").alias("posts")
+    ).select(F.col("w.start").alias("window_start"), "class", "posts")
+
+
+def class_alerts_by_window(
+    spark: SparkSession, base_dir: str, factor: float = 3.0, min_posts: int = 3, minutes: int = 10, history_minutes: int = 60
+) -> DataFrame:
+    """Classes whose posts in a window jump above ``factor`` times their trailing mean.
+
+    The trailing mean covers the ``history_minutes`` before the window, with
+    windows in which the class did not appear counted as zero.  A window
+    alerts when it has at least ``min_posts`` posts and more than ``factor``
+    times that mean.  Each class's series has one row per window at most, so
+    the per-class window function stays small whatever the data volume.
+    """
+    counts = class_window_counts(spark, base_dir, minutes)
+    span = history_minutes * 60
+    history = Window.partitionBy("class").orderBy(F.unix_seconds("window_start")).rangeBetween(-span, -1)
+    slots = history_minutes // minutes
+    trailing = F.coalesce(F.sum("posts").over(history), F.lit(0)) / F.lit(float(slots))
+    scored = counts.withColumn("trailing_mean", trailing)
+    return scored.filter(
+        (F.col("posts") >= min_posts) & (F.col("posts") > F.lit(factor) * F.col("trailing_mean"))
+    ).select("window_start", "class", "posts", "trailing_mean")

@@ -60,3 +60,19 @@ def test_detector_run_drift_covers_rescored_images(spark):
     got = ops.detector_run_drift(spark, _folder()).collect()
     assert {r.media_url for r in got} == rescored
     assert all(r.previous_scored_at < r.latest_scored_at for r in got)
+
+
+def test_class_alerts_use_zero_filled_trailing_mean(spark):
+    import datetime as dt
+
+    folder = os.path.join(data_root(), "sf0.01")
+    counts = {(r.window_start, r["class"]): r.posts for r in ops.class_window_counts(spark, folder).collect()}
+    want = []
+    for (start, cls), n in counts.items():
+        history = sum(counts.get((start - dt.timedelta(minutes=10 * k), cls), 0) for k in range(1, 7))
+        mean = history / 6
+        if n >= 2 and n > 1.5 * mean:
+            want.append((start, cls, n, mean))
+    alerts = ops.class_alerts_by_window(spark, folder, factor=1.5, min_posts=2)
+    got = [(r.window_start, r["class"], r.posts, r.trailing_mean) for r in alerts.collect()]
+    assert want and normalized(got) == normalized(want)
