@@ -92,14 +92,15 @@ def _hsv_channel(h, k: int):
     return (value * 255.0).cast("int")
 
 
-def class_color_palette(class_lines: DataFrame, seed: int = PALETTE_SEED) -> DataFrame:
+def class_color_palette(class_lines: DataFrame, seed: int = PALETTE_SEED, n: int | None = None) -> DataFrame:
     """Drawing colour per class: hue i/n at full saturation and value, shuffled.
 
     Class line_no takes the colour at position line_no of the shuffled list.
     Only the permutation (n small integers, from the seeded shuffle) is
-    computed on the driver; colours are column arithmetic.
+    computed on the driver; colours are column arithmetic.  ``n`` is the
+    number of class lines, counted when not given.
     """
-    n = class_lines.count()
+    n = class_lines.count() if n is None else n
     order = shuffled_order(n, seed)
     hue_index = F.element_at(F.array(*[F.lit(i) for i in order]), F.col("line_no") + 1)
     h = hue_index.cast("double") / F.lit(float(n))
@@ -111,6 +112,6 @@ def class_color_palette(class_lines: DataFrame, seed: int = PALETTE_SEED) -> Dat
     )
 
 
-def palette_dict(class_lines: DataFrame) -> dict:
+def palette_dict(class_lines: DataFrame, n: int | None = None) -> dict:
     """class_id -> (r, g, b) for drawing; the class list is a small side file."""
-    return {r.class_id: (r.r, r.g, r.b) for r in class_color_palette(class_lines).collect()}
+    return {r.class_id: (r.r, r.g, r.b) for r in class_color_palette(class_lines, n=n).collect()}

@@ -53,8 +53,8 @@ _DETECTION_STRUCT = T.StructType(
 )
 
 
-def _palette(inputs: PhotoInputs) -> dict:
-    return cl.palette_dict(inputs.table("class_lines"))
+def _palette(inputs: PhotoInputs, n: int | None = None) -> dict:
+    return cl.palette_dict(inputs.table("class_lines"), n=n)
 
 
 def _drawable(images: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def detect_objects_full(spark: SparkSession, base_dir: str) -> DataFrame:
     ).filter(~F.col("bad_class"))
     drawable = _drawable(per_photo)
     rendered = px.annotate_and_encode(
-        drawable.select(F.col("media_url").alias("key"), "body", "detections"), _palette(inputs)
+        drawable.select(F.col("media_url").alias("key"), "body", "detections"), _palette(inputs, spec.num_classes)
     ).withColumnRenamed("key", "media_url")
     photo_out = drawable.select("media_url", det.detections_array(F.col("boxes")).alias("detections")).join(
         rendered, "media_url"
