@@ -24,13 +24,16 @@ WORDS_IN_SHINGLE = 5
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
-#: A sketched similarity may be off by four standard deviations (0.04 each).
-SLACK = 0.16
+#: How far a sketched similarity may be off: four standard deviations for a document's nearest partner in
+#: each band, and three for all others once those are linked.
+SLACK, SLACK_OF_REST = 0.16, 0.12
 #: Text bytes hashed at a time (more if one document is longer).
 CHUNK = 1 << 19
-#: Rows of a band that are compared pair by pair; longer runs go by leaders.
+#: Runs of rows with one band key up to this length are compared together with all others.
 SHORT_RUN = 32
 SALTS = 64
+#: How many of all sets share a row or column of the grid on which pairs are compared.
+SETS_PER_CELL = 1000
 
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -142,48 +145,74 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _run_pairs(ids: np.ndarray, sketches: np.ndarray, starts: np.ndarray, stops: np.ndarray, most: int, sure: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs within runs of rows whose sketches differ in ``most`` bits at most."""
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def _short_run_pairs(sketches: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All pairs of rows within the short runs, with the number of bits in which they differ: one step apart, two steps apart, and so on."""
     lengths = stops - starts
-    short = np.repeat(np.where(lengths <= SHORT_RUN, stops, 0), lengths)
-    rows = np.arange(len(ids))
-    for step in range(1, min(SHORT_RUN, int(lengths.max(initial=0)))):
-        first = rows[rows + step < short]
+    stop = np.repeat(np.where(lengths <= SHORT_RUN, stops, 0), lengths)
+    rows = np.arange(len(stop))
+    for step in range(1, SHORT_RUN):
+        first = rows[rows + step < stop]
         if not len(first):
             break
-        near = np.bitwise_count(sketches[first] ^ sketches[first + step]).sum(axis=1) <= most
-        yield ids[first[near]], ids[first[near] + step]
-    for start, stop in zip(starts[lengths > SHORT_RUN], stops[lengths > SHORT_RUN], strict=True):
-        yield from _long_run(ids[start:stop], sketches[start:stop], most, sure)
+        yield first, first + step, np.bitwise_count(sketches[first] ^ sketches[first + step]).sum(axis=1)
 
 
-def _long_run(ids: np.ndarray, sketches: np.ndarray, most: int, sure: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The same for one long run, without all pairs among rows that are surely alike.
+def _one_partner_each(sketches: np.ndarray, groups: np.ndarray, starts: np.ndarray, stops: np.ndarray, most: int) -> Pairs:
+    """Link each row to the nearest one of its run, if they differ in ``most`` bits at most.
 
-    The first row left leads: those surely like it join it. Two rows that joined one leader are in one
-    group anyway and need no link of their own, but each is still compared with all rows outside.
+    In a long run, rows that are surely near a row before them go with that one, and only the rest look
+    for their nearest.
     """
-    left = np.arange(len(ids))
-    while len(left) > 1:
-        apart = np.bitwise_count(sketches[left] ^ sketches[left[0]]).sum(axis=1)
-        joined = apart <= sure
-        team, left = left[joined], left[~joined]
-        yield np.full(len(team) - 1, ids[team[0]]), ids[team[1:]]
-        for member in team:
-            near = np.bitwise_count(sketches[left] ^ sketches[member]).sum(axis=1) <= most
-            yield np.full(near.sum(), ids[member]), ids[left[near]]
-
-
-def _likely_pairs(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns rows sorted by band key into pairs ``a, b`` of rows with equal keys and near sketches."""
-    most, sure = (most_differing_bits(min(1, max(0, threshold + slack))) for slack in (-SLACK, SLACK * 0.75))
+    least, partner = np.full(len(sketches), most + 1), np.full(len(sketches), -1)
+    for first, second, apart in _short_run_pairs(sketches, starts, stops):
+        for row, other in ((first, second), (second, first)):
+            nearer = apart < least[row]
+            least[row[nearer]], partner[row[nearer]] = apart[nearer], other[nearer]
+    for start, stop in zip(starts, stops, strict=True):
+        left = np.arange(start, stop) if stop - start > SHORT_RUN else np.zeros(0, int)
+        while len(left):  # the first row left leads
+            apart = np.bitwise_count(sketches[start:stop] ^ sketches[left[0]]).sum(axis=1)
+            near = apart[left - start] <= most // 2
+            near[0] = False
+            partner[left[near]] = left[0]
+            apart[left[0] - start] = SKETCH_BITS
+            if apart.min() <= most:
+                partner[left[0]] = start + apart.argmin()
+            left = left[1:][~near[1:]]
+    linked = np.flatnonzero(partner >= 0)
+    yield partner[linked], linked
+
+
+def _between_groups(sketches: np.ndarray, groups: np.ndarray, starts: np.ndarray, stops: np.ndarray, most: int) -> Pairs:
+    """All pairs within a run that differ in ``most`` bits at most and aren't yet in one group."""
+    for first, second, apart in _short_run_pairs(sketches, starts, stops):
+        wanted = (apart <= most) & (groups[first] != groups[second])
+        yield first[wanted], second[wanted]
+    for start, stop in zip(starts, stops, strict=True):
+        if stop - start > SHORT_RUN:
+            # Rows of the largest group come last, so that only the others look for partners.
+            of_run, size = np.unique(groups[start:stop], return_counts=True)
+            largest = of_run[size.argmax()]
+            left = start + np.argsort(groups[start:stop] == largest, kind="stable")
+            for k in range(stop - start - size.max()):
+                rest = left[k + 1 :]
+                near = rest[(np.bitwise_count(sketches[rest] ^ sketches[left[k]]).sum(axis=1) <= most) & (groups[rest] != groups[left[k]])]
+                yield np.full(len(near), left[k]), near
+
+
+def _pairs_of_runs(choose: Callable[..., Pairs], similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns rows ``key, doc_id, sketch, component``, sorted by key, into pairs ``a, b`` that ``choose`` takes from each key's run."""
+    most = most_differing_bits(min(1, max(0, similarity)))
 
     def pairs_of(table: pa.Table) -> pa.RecordBatch:
-        keys, ids = table.column("key").to_numpy(), table.column("doc_id").to_numpy()
+        keys, ids, groups = (table.column(name).to_numpy() for name in ("key", "doc_id", "component"))
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        found = list(_run_pairs(ids, sketches, starts, np.append(starts[1:], len(ids)), most, sure))
-        a, b = (np.concatenate([pair[side] for pair in found] or [np.zeros(0, np.int64)]) for side in (0, 1))
+        found = list(choose(sketches, groups, starts, np.append(starts[1:], len(ids)), most))
+        a, b = (ids[np.concatenate([pair[side] for pair in found] or [np.zeros(0, int)])] for side in (0, 1))
         return pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,43 +233,71 @@ def _likely_pairs(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns rows ``pivot, part, doc_id, text``, each pivot's own row before its partners', into confirmed links ``a, b``."""
+    """Turns rows ``row, column, a, b, text``, each cell's texts (without ``b``) before its pairs, into confirmed links ``a, b``."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot, own = None, np.zeros(0, np.uint64)
+        cell, sets = None, {}
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 linked: list[tuple[int, int]] = []
-                for a, b, shingles in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), shingle_sets(part.column(3).to_pylist()), strict=True):
-                    if a == b:
-                        pivot, own = a, shingles
-                    elif a == pivot:
-                        union = len(np.union1d(own, shingles))
-                        if 100 * (len(own) + len(shingles) - union) >= percent * union:
-                            linked.append((a, b))
+                *columns, texts = (column.to_pylist() for column in part.columns)
+                for row, column, a, b, shingles in zip(*columns, shingle_sets(texts), strict=True):
+                    if cell != (row, column):
+                        cell, sets = (row, column), {}
+                    if b is None:
+                        sets[a] = shingles
+                        continue
+                    union = len(np.union1d(sets[a], sets[b]))
+                    if 100 * (len(sets[a]) + len(sets[b]) - union) >= percent * union:
+                        linked.append((a, b))
                 yield pa.RecordBatch.from_pydict({"a": pa.array([x[0] for x in linked], pa.int64()), "b": pa.array([x[1] for x in linked], pa.int64())})
 
     return confirm
 
 
-def similar_pairs(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between sets, named by one document each, that are ``percent`` % alike or more."""
-    bands = sets.select(F.explode("keys").alias("key"), "doc_id", "sketch")
-    pairs = durable(
+def likely_pairs(sets: DataFrame, choose: Callable[..., Pairs], similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of ``sets (keys, doc_id, sketch, component)`` that share a band's key and look ``similarity`` alike."""
+    bands = sets.select(F.explode("keys").alias("key"), "doc_id", "sketch", "component")
+    return durable(
         bands.repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_likely_pairs(percent / 100), "a long, b long").where("a != b").distinct())
-    # A pivot with many partners is compared in parts, in a task each.
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / 64).alias("parts"))
-    dealt = pairs.join(parts, "a").select(F.col("a").alias("pivot"), F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"), "b")
-    wanted = dealt.select("pivot", "part", F.col("b").alias("doc_id")).unionByName(
-        dealt.select("pivot", "part", F.col("pivot").alias("doc_id")).distinct())
-    return (
-        wanted.join(texts, "doc_id").select("pivot", "part", "doc_id", "text")
-        .repartition("pivot", "part").sortWithinPartitions("pivot", "part", F.col("doc_id") != F.col("pivot"))
+        .mapInArrow(_pairs_of_runs(choose, similarity), "a long, b long").where("a != b").distinct())
+
+
+def confirmed_links(texts: DataFrame, pairs: DataFrame, percent: int, cells: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose whole shingle sets are ``percent`` % alike or more.
+
+    The pairs are dealt over a grid of ``cells`` x ``cells``. A text goes once to each cell where it has
+    partners, however many those are.
+    """
+    dealt = pairs.select(*[F.pmod(F.xxhash64(side), F.lit(cells)).alias(place) for side, place in (("a", "row"), ("b", "column"))], "a", "b")
+    wanted = dealt.select("row", "column", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sent = wanted.join(texts, "doc_id").select("row", "column", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
+    return durable(
+        sent.unionByName(dealt.withColumn("text", F.lit(None).cast("string")))
+        .repartition("row", "column").sortWithinPartitions("row", "column", F.col("b").isNotNull())
         .mapInArrow(_confirm(percent), "a long, b long"))
 
 
+def with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``sets`` with the component that the links give each one's ``doc_id``, its own if none."""
+    groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
+    return sets.join(groups, "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id")).drop("found")
+
+
+def link_sets(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Give each set its component.
+
+    At first each set is compared with its nearest partner in every band, which joins most copies
+    without pairing them all. Then come all likely pairs between the groups found so far.
+    """
+    cells = math.ceil(sets.count() / SETS_PER_CELL) + 1
+    nearest = likely_pairs(sets.withColumn("component", F.col("doc_id")), _one_partner_each, percent / 100 - SLACK)
+    sure = confirmed_links(texts, nearest, percent, cells)
+    between = likely_pairs(with_components(sets, sure), _between_groups, percent / 100 - SLACK_OF_REST)
+    return with_components(sets, sure.unionByName(confirmed_links(texts, between, percent, cells)))
+
+
 def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -259,9 +316,7 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         signed.where("set_id is not null and doc_id is not null")
         .groupBy("set_id", "salt").agg(F.min("doc_id").alias("doc_id"), *one)
         .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.collect_set("salt").alias("salts"), *one))
-    groups = components(similar_pairs(texts, sets, percent))
-    named = sets.join(groups, sets["doc_id"] == groups["node"], "left").select(
-        "set_id", F.explode("salts").alias("salt"), F.coalesce("component", "doc_id").alias("component_id"))
+    named = link_sets(texts, sets, percent).select("set_id", F.explode("salts").alias("salt"), F.col("component").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return signed.join(named, ["set_id", "salt"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
