@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 SCORE_THRESHOLD = 0.3
 IOU_THRESHOLD = 0.5
+#: The largest pixel number stored; corners may be any finite number, and are clamped before the cast.
+MAX_PIXEL = 2**31 - 1
 
 
 def passes_threshold(score: Column, threshold: float = SCORE_THRESHOLD) -> Column:
@@ -27,12 +29,13 @@ def has_nan_corner(top: Column, left: Column, bottom: Column, right: Column) ->
 
 def snap_low(v: Column) -> Column:
     """Round half up to a whole pixel and raise below-zero values to 0."""
-    return F.greatest(F.lit(0), F.floor(v.cast("double") + F.lit(0.5)).cast("int"))
+    return F.least(F.lit(float(MAX_PIXEL)), F.greatest(F.lit(0.0), F.floor(v.cast("double") + F.lit(0.5)).cast("double"))).cast("int")
 
 
 def snap_high(v: Column, limit: Column) -> Column:
     """Round half up to a whole pixel and lower values past ``limit`` to it."""
-    return F.least(limit.cast("int"), F.floor(v.cast("double") + F.lit(0.5)).cast("int"))
+    whole = F.floor(v.cast("double") + F.lit(0.5)).cast("double")
+    return F.greatest(F.lit(float(-MAX_PIXEL)), F.least(limit.cast("double"), whole)).cast("int")
 
 
 def snapped_corners(

@@ -53,7 +53,7 @@ def decode_boxes(
     # the array so only passing (row, class) pairs are ever materialised.
     scored = F.filter(
         F.transform("class_logits", lambda x, i: F.struct(i.alias("class_id"), (obj * sigmoid(x)).alias("score"))),
-        lambda c: c["score"] >= F.lit(score_threshold),
+        lambda c: ~F.isnan(c["score"]) & (c["score"] >= F.lit(score_threshold)),
     )
     staged = rows.filter(obj >= F.lit(score_threshold)).select(
         "media_url",

@@ -7,6 +7,8 @@ only the small (url, width, height, channels) facts do.
 
 from __future__ import annotations
 
+import time
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,23 +207,27 @@ FETCH_SCHEMA = (
 
 
 def http_fetcher(timeout_seconds: float = 10.0, max_bytes: int = 20 * 1024 * 1024):
-    """A fetcher for ``fetch_media``: one GET with a timeout and a body size cap.
+    """A fetcher for ``fetch_media``: one GET with a limit on its whole time and on the body's size.
 
-    Returns (status, content_type, content_length, body, error); a body past
+    Redirects aren't followed: they could lead from a public URL to a private host. They come back with
+    their own status. Returns (status, content_type, content_length, body, error); a body past
     ``max_bytes`` is dropped with error ``too_large``.
     """
 
     def fetch(url: str):
         import requests
 
+        deadline = time.monotonic() + timeout_seconds
         try:
-            with requests.get(url, timeout=timeout_seconds, stream=True) as resp:
+            with requests.get(url, timeout=timeout_seconds, stream=True, allow_redirects=False) as resp:
                 declared = resp.headers.get("Content-Length")
                 chunks, size = [], 0
                 for chunk in resp.iter_content(64 * 1024):
                     size += len(chunk)
                     if size > max_bytes:
                         return resp.status_code, resp.headers.get("Content-Type"), declared, None, "too_large"
+                    if time.monotonic() > deadline:
+                        return None, None, None, None, "timeout"
                     chunks.append(chunk)
                 return resp.status_code, resp.headers.get("Content-Type"), declared, b"".join(chunks), None
         except requests.Timeout:
@@ -245,18 +251,16 @@ def fetch_media(posts: DataFrame, fetcher=None) -> DataFrame:
 
     fetch = fetcher or http_fetcher()
     urls = posts.select("media_url").filter(F.col("media_url").isNotNull()).distinct()
+    # A few bytes per URL would be merged into one task; the downloads need many.
+    urls = urls.repartition(4 * posts.sparkSession.sparkContext.defaultParallelism, "media_url")
     checked = urls.select("media_url", unsafe_reason(F.col("media_url")).alias("_unsafe"))
 
     def run(batches):
-        for pdf in batches:
-            rows = []
-            for url, unsafe in zip(pdf["media_url"], pdf["_unsafe"]):
-                now = pd.Timestamp.now(tz="UTC")
-                if unsafe is not None:
-                    rows.append((url, now, None, None, None, None, unsafe))
-                    continue
-                status, ctype, length, body, error = fetch(url)
-                rows.append((url, now, status, ctype, None if length is None else int(length), body, error))
-            yield pd.DataFrame(rows, columns=[c.split(" ")[0] for c in FETCH_SCHEMA.split(", ")])
+        for url, unsafe in (pair for pdf in batches for pair in zip(pdf["media_url"], pdf["_unsafe"])):
+            now = pd.Timestamp.now(tz="UTC")
+            # One body at a time, so that a task never holds more.
+            status, ctype, length, body, error = (None, None, None, None, unsafe) if unsafe is not None else fetch(url)
+            row = (url, now, status, ctype, None if length is None else int(length), body, error)
+            yield pd.DataFrame([row], columns=[c.split(" ")[0] for c in FETCH_SCHEMA.split(", ")])
 
     return checked.mapInPandas(run, FETCH_SCHEMA)

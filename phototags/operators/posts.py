@@ -29,6 +29,20 @@ BAD_IMAGE = "bad_image"
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+def is_one_json_value(value: Column) -> Column:
+    """True for strict JSON that ends with its object; white space may follow.
+
+    ``from_json`` also takes single quotes and ignores whatever comes after the object. As the only
+    element of an array, such text doesn't parse, or gives more than one element.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return (
+        F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+        & alone.isNotNull()
+        & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    )
+
+
 def parse_posts(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """Parse stream records into post fields plus an ``error`` column.
 
@@ -51,7 +65,7 @@ def parse_posts(records: DataFrame, keep_value: bool = False) -> DataFrame:
         F.from_json(value, schemas.POST_ID_AND_FIELDS).alias("_p"),
         F.json_object_keys(value).alias("_keys"),
         F.coalesce(tx.is_utf8(F.col("value")), F.lit(False)).alias("_utf8"),
-        F.rtrim(value).endswith("}").alias("_closed"),
+        is_one_json_value(value).alias("_closed"),
     )
     p, keys = F.col("_p"), F.col("_keys")
     id_present = F.array_contains(keys, "id")

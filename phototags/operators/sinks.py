@@ -40,13 +40,25 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", o
 
 
 def write_batch_unless_empty(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Write the batch unless it has no rows; True when something was written."""
+    """Write the batch unless it has no rows; True when something was written.
+
+    If an earlier attempt at this batch did write rows, one row of nulls takes their place. Readers
+    leave it out.
+    """
     if df.isEmpty():
+        if _exists(df.sparkSession, f"{path}/batch_id={int(batch_id)}"):
+            blank = df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema])
+            write_batch(blank, path, batch_id)
         return False
     write_batch(df, path, batch_id)
     return True
 
 
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add rows to a batch, whatever earlier attempts at it have written."""
+    df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -55,23 +67,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_dataset(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The dataset at ``path``, or an empty frame with ``schema`` when none was written."""
+    """The dataset at ``path``, or an empty frame with ``schema`` when none was written.
+
+    The schema's first column is never null in a stored row.
+    """
     if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+        return spark.read.parquet(path).filter(F.col(schema.split()[0]).isNotNull())
+    empty = spark.createDataFrame([], schema)
+    return empty if "batch_id" in empty.columns else empty.withColumn("batch_id", F.lit(None).cast("long"))
+
+
+def current_versions(rows: DataFrame, key: str) -> DataFrame:
+    """The greatest version of each key and the last batch that wrote it; reads those columns only."""
+    latest = rows.groupBy(key).agg(F.max(F.struct(*VERSION, "batch_id")).alias("_r"))
+    return latest.select(key, "_r.*")
 
 
 def current_posts(posts: DataFrame) -> DataFrame:
-    """One row per key: the stored row with the greatest version."""
-    payload = [c for c in posts.columns if c not in ("key", *VERSION)]
-    latest = posts.groupBy("key").agg(F.max(F.struct(*VERSION, *payload)).alias("_r"))
-    return latest.select("key", *[F.col("_r")[c].alias(c) for c in VERSION + payload])
+    """One row per key: the stored row with the greatest version, from the last batch that wrote it."""
+    return posts.join(current_versions(posts, "key"), ["key", *VERSION, "batch_id"], "left_semi")
 
 
 def current_outbox(outbox: DataFrame) -> DataFrame:
     """One reply per post key (the one of the greatest version), with its image."""
-    latest = outbox.groupBy("in_reply_to").agg(F.max(F.struct(*VERSION, "status", "image")).alias("_r"))
-    return latest.select("in_reply_to", F.col("_r.status").alias("status"), F.col("_r.image").alias("image"))
+    now = outbox.join(current_versions(outbox, "in_reply_to"), ["in_reply_to", *VERSION, "batch_id"], "left_semi")
+    return now.select("in_reply_to", "status", "image")
 
 
 def merge_text_tags(stored: DataFrame, new_tags: DataFrame, reprocessed_posts: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ class PhotoInputs:
 
     @cached_property
     def fetches(self) -> DataFrame:
-        """The fetch log; a small one is spread over all cores for decoding."""
-        return tables.spread_small_scan(self.table("media_fetches"))
+        """The fetch log."""
+        return self.table("media_fetches")
 
     @cached_property
     def image_urls(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phototags import schemas
+from phototags.sources.tables import table_path
 
 
 def intake_cap(partitions: int, interval_seconds: int, per_second: int = 1) -> int:
@@ -60,11 +61,14 @@ def read_message_files(
     return reader.load(path)
 
 
-def read_stored_log_as_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The stored message log (``post_messages``) of a folder, read as a stream, capped per trigger."""
-    return read_message_files(
-        spark, base_dir, file_glob="post_messages.parquet", max_files_per_trigger=max_files_per_trigger
-    )
+def read_stored_log_as_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """The stored message log (``post_messages``) of a folder, read as a stream.
+
+    The log may be one file or a folder of part files; a trigger takes ``max_files_per_trigger`` of them.
+    """
+    # The file source takes a plain path for a folder; a pattern may match either.
+    pattern = table_path(base_dir, "post_message[s]")
+    return read_message_files(spark, pattern, max_files_per_trigger=max_files_per_trigger)
 
 
 def land_messages(messages: DataFrame, path: str, records_per_file: int) -> None:

@@ -105,7 +105,7 @@ class SideInputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, base_dir: str, render: bool = True) -> "SideInputs":
         return cls(
-            tables.spread_small_scan(tables.read_table(spark, base_dir, "media_fetches")),
+            tables.read_table(spark, base_dir, "media_fetches"),
             tables.read_table(spark, base_dir, "detector_candidates"),
             tables.read_table(spark, base_dir, "class_lines"),
             tables.read_table(spark, base_dir, "reply_log"),
@@ -310,8 +310,8 @@ def deliver(replies: DataFrame, sender: Sender, log_path: str, batch_id: int) ->
     """Send each reply from the executors and log every outcome.
 
     ``sender(in_reply_to, status, image)`` returns (outcome, reply_id).  The
-    log is written per batch like the other outputs, so a retried batch
-    re-sends at most what it had not logged; replies carry the post key so a
+    log only ever grows: a retried batch keeps what its first attempt logged
+    and sends the rest; replies carry the post key so a
     receiver can drop duplicates.
     """
     import pandas as pd
@@ -330,7 +330,7 @@ def deliver(replies: DataFrame, sender: Sender, log_path: str, batch_id: int) ->
     logged = replies.select("in_reply_to", "status", "image").mapInPandas(
         send, "in_reply_to string, sent_at timestamp, attempt int, outcome string, reply_id bigint"
     )
-    sinks.write_batch(logged, log_path, batch_id)
+    sinks.append_batch(logged, log_path, batch_id)
 
 
 def fan_out(
@@ -425,16 +425,19 @@ def run_to_end(records: DataFrame, side: SideInputs, out: ServiceTables, live: b
 
 def read_posts(spark: SparkSession, out: ServiceTables) -> DataFrame:
     """The posts table's current rows (latest version per key), flags included."""
-    return sinks.current_posts(sinks.read_dataset(spark, out.posts, POSTS_SCHEMA).drop("batch_id"))
+    return sinks.current_posts(sinks.read_dataset(spark, out.posts, POSTS_SCHEMA)).drop("batch_id")
 
 
 def read_tags(spark: SparkSession, out: ServiceTables) -> DataFrame:
-    """The tags table's current rows: the tag set of each post's current, accepted version."""
-    posts = read_posts(spark, out).filter(F.col("accepted"))
-    tags = sinks.read_dataset(spark, out.tags, TAGS_SCHEMA).drop("batch_id")
-    now = posts.select(F.col("key").alias("post_key"), *sinks.VERSION)
-    return tags.join(now, ["post_key", *sinks.VERSION], "left_semi")
+    """The tags table's current rows: the tag set of each post's current version, as its last batch wrote it.
+
+    Rejected posts have no tags. Of the posts table only keys, versions and batches are read.
+    """
+    posts = sinks.read_dataset(spark, out.posts, POSTS_SCHEMA)
+    tags = sinks.read_dataset(spark, out.tags, TAGS_SCHEMA)
+    now = sinks.current_versions(posts, "key").withColumnRenamed("key", "post_key")
+    return tags.join(now, ["post_key", *sinks.VERSION, "batch_id"], "left_semi").drop("batch_id")
 
 
 def read_outbox(spark: SparkSession, out: ServiceTables) -> DataFrame:
-    return sinks.current_outbox(sinks.read_dataset(spark, out.outbox, OUTBOX_SCHEMA).drop("batch_id"))
+    return sinks.current_outbox(sinks.read_dataset(spark, out.outbox, OUTBOX_SCHEMA))

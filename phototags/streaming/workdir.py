@@ -3,12 +3,13 @@
 Streaming checkpoints and the service's tables must live on storage that
 every executor and a restarted driver can reach.  The location is the
 session's ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder);
-deployments set it to a shared path.  Without either, the session's
-warehouse folder is used.
+deployments set it to a shared path.  A local session without either gets
+a new temporary folder; a cluster without one is refused.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,10 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="phototags-work-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
