@@ -43,14 +43,15 @@ def is_one_json_value(value: Column) -> Column:
     )
 
 
-def parse_posts(records: DataFrame, keep_value: bool = False) -> DataFrame:
+def parse_posts(records: DataFrame, keep_value: bool = False, all_media: bool = False) -> DataFrame:
     """Parse stream records into post fields plus an ``error`` column.
 
     Keeps the record columns (topic, partition, offset, timestamp) and adds
     id, key, id_str, text, screen_name, user_id, media_count, media_url,
     created_at, lang, hashtags, country_code and error.  Fields are null for
     rejected records except ``no_media`` ones, which are valid posts.
-    With ``keep_value`` the raw ``value`` bytes are kept too (for quarantine).
+    With ``keep_value`` the raw ``value`` bytes are kept too (for quarantine),
+    with ``all_media`` the URLs of all of a post's media, as ``media_urls``.
     """
     value = F.col("value").cast("string")
     raw = ["value"] if keep_value else []
@@ -99,6 +100,7 @@ def parse_posts(records: DataFrame, keep_value: bool = False) -> DataFrame:
         F.transform(p["entities"]["hashtags"], lambda h: h["text"]).alias("hashtags"),
         p["place"].isNotNull().alias("has_place"),
         p["place"]["country_code"].alias("country_code"),
+        *([F.transform(media, lambda m: m["media_url"]).alias("media_urls")] if all_media else []),
     )
     staged = staged.select(
         *RECORD_ID, "timestamp", "record_key", *raw, F.inline(F.array(parsed))
@@ -109,7 +111,7 @@ def parse_posts(records: DataFrame, keep_value: bool = False) -> DataFrame:
         return F.when(valid, F.col(name)).alias(name)
 
     fields = ["id", "id_str", "text", "screen_name", "user_id", "media_count", "media_url", "created_at_text",
-              "created_at", "lang", "hashtags", "has_place", "country_code"]
+              "created_at", "lang", "hashtags", "has_place", "country_code", *(["media_urls"] if all_media else [])]
     return staged.select(
         *RECORD_ID,
         "timestamp",
