@@ -26,11 +26,13 @@ from phototags.operators import classes as cl
 from phototags.operators import detections as det
 from phototags.operators import inference as inf
 from phototags.operators import media
+from phototags.operators import photofiles
 from phototags.operators import pixels
 from phototags.operators import posts as po
 from phototags.operators import replies as rp
 from phototags.operators import sinks
 from phototags.sources import tables
+from phototags.streaming import workdir
 
 POST_FIELDS = ["topic", "id", "text", "screen_name", "user_id", "media_count", "media_url"]
 
@@ -174,18 +176,21 @@ class LiveSideInputs:
         self.colors = cl.palette_dict(class_lines) if render else {}
         self._batch: list[DataFrame] = []
         self._bodies: DataFrame | None = None
+        self._folder: str | None = None  # this batch's own, for photos on their way to PNG
 
     def url_facts(self, urls: DataFrame) -> DataFrame:
         fetched = media.fetch_media(urls, self.fetcher).persist(StorageLevel.MEMORY_AND_DISK)
-        bodies = media.image_bodies(fetched).persist(StorageLevel.MEMORY_AND_DISK)
-        self._batch += [fetched, bodies]
+        images = media.image_bodies(fetched).persist(StorageLevel.MEMORY_AND_DISK)
+        self._folder = workdir.new_run_dir(urls.sparkSession, "photos")
+        bodies = photofiles.as_png(images, self._folder).persist(StorageLevel.MEMORY_AND_DISK)
+        self._batch += [fetched, images, bodies]
         self._bodies = bodies
         status = fetched.groupBy("media_url").agg(F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("any_ok"))
         found = inf.detect(bodies, self.spec, self.anchors, self.class_list).select("media_url", "boxes", "bad_class")
-        images = bodies.select("media_url", F.lit(True).alias("any_image"))
+        known = bodies.select("media_url", F.lit(True).alias("any_image"))
         return (
             urls.join(status, "media_url", "left")
-            .join(images, "media_url", "left")
+            .join(known, "media_url", "left")
             .join(found, "media_url", "left")
         )
 
@@ -197,7 +202,11 @@ class LiveSideInputs:
         for df in self._batch:
             df.unpersist()
         self._batch.clear()
-        self._bodies = None
+        if self._bodies is not None:
+            spark = self._bodies.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._bodies = self._folder = None
 
     def answered(self) -> DataFrame | None:
         return None if self.reply_log is None else rp.answered_posts(self.reply_log)
