@@ -9,7 +9,7 @@ one tensor, runs it, and emits one row per grid cell and anchor — the same
 shape as the stored ``head_outputs`` table, so ``heads.decode_boxes`` reads
 either.
 
-Two model kinds are built in:
+A caller's own model comes as a function in ``ModelSpec.kind``. Two kinds are built in:
 
 - ``OnnxDetector(path)``: an ONNX file run with ONNX Runtime, for real
   weights; ship the file with ``SparkContext.addFile`` and pass its name.
@@ -21,7 +21,7 @@ Two model kinds are built in:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +41,7 @@ HEAD_ROW_SCHEMA = (
 class ModelSpec:
     """How to build a detector inside a worker; hashable, so it keys the cache."""
 
-    kind: str  # "onnx" or "color_blob"
+    kind: str | Callable  # "onnx", "color_blob", or a function that builds the caller's detector from this spec
     num_classes: int
     input_size: int = 64
     strides: tuple[int, ...] = (32, 16)
@@ -127,11 +127,27 @@ def load_model(spec: ModelSpec):
     """The detector for ``spec``, built once per worker process."""
     model = _MODELS.get(spec)
     if model is None:
-        model = OnnxDetector(spec) if spec.kind == "onnx" else ColorBlobDetector(spec)
-        _MODELS[spec] = model
+        _MODELS.clear()  # a worker holds one model at a time
+        model = _MODELS[spec] = builder(spec)(spec)
     return model
 
 
+def builder(spec: ModelSpec) -> Callable:
+    """What builds the detector; an unknown kind is refused."""
+    known = {"onnx": OnnxDetector, "color_blob": ColorBlobDetector}
+    if not callable(spec.kind) and spec.kind not in known:
+        raise ValueError(f"unknown detector kind {spec.kind!r}; give a function or one of {', '.join(known)}")
+    return known.get(spec.kind, spec.kind)
+
+
+def check_depth(heads: list[np.ndarray], spec: ModelSpec) -> None:
+    """Refuse a model whose output doesn't fit the anchors and the class list."""
+    expected = (spec.anchors_per_stride, 5 + spec.num_classes)
+    for head in heads:
+        if head.shape[3:] != expected:
+            raise ValueError(f"detector {spec.name} gives {head.shape[3:]} anchors and channels per cell; the class list needs {expected}")
+
+
 def _head_rows(url, width, height, spec: ModelSpec, heads: list[np.ndarray], i: int) -> Iterator[tuple]:
     for stride, head in zip(spec.strides, heads):
         h = head[i]
@@ -154,6 +170,8 @@ def score_images(images: DataFrame, spec: ModelSpec, batch_size: int = 16) -> Da
     decode produce no rows.
     """
 
+    builder(spec)  # fails here rather than in a task
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = load_model(spec)
         for pdf in frames:
@@ -170,6 +188,7 @@ def score_images(images: DataFrame, spec: ModelSpec, batch_size: int = 16) -> Da
                 if not tensors:
                     continue
                 heads = model(np.stack(tensors))
+                check_depth(heads, spec)
                 rows = [r for i, (u, w, h) in enumerate(meta) for r in _head_rows(u, w, h, spec, heads, i)]
                 yield pd.DataFrame(rows, columns=[f.split(" ")[0] for f in HEAD_ROW_SCHEMA.split(", ")])
 
