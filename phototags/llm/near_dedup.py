@@ -2,7 +2,8 @@
 
 Documents with equal sets are merged first. A band's key brings likely pairs together; there, the XOR of
 two odd sketches estimates their similarity, and only pairs that may reach the threshold go on. Their
-whole texts are then compared.
+whole texts are then compared. Where many documents are almost alike enough, small sketches can't tell
+which pairs to compare, so those documents get large ones.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SKETCH_BITS = 512
 #: How far a sketched similarity may be off: four standard deviations for a document's nearest partner in
 #: each band, and three for all others once those are linked.
 SLACK, SLACK_OF_REST = 0.16, 0.12
+#: Samples and bits of the large sketches, and four standard deviations of what they tell.
+FINE_SAMPLES, FINE_BITS, FINE_SLACK = 2048, 4096, 0.05
 #: Text bytes hashed at a time (more if one document is longer).
 CHUNK = 1 << 19
 #: Runs of rows with one band key up to this length are compared together with all others.
@@ -34,6 +37,8 @@ SHORT_RUN = 32
 SALTS = 64
 #: How many of all sets share a row or column of the grid on which pairs are compared.
 SETS_PER_CELL = 1000
+#: Values of the hash by which texts are sieved before a join: the most rows that are broadcast for it.
+SLOTS = 1 << 20
 
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -41,9 +46,9 @@ _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[ord(c) for c in SPACES]] = False
 _PLACE = _random.integers(1, 1 << 63, WORDS_IN_SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FACTOR = _random.integers(1, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFT = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
-_BAND = _random.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTOR = _random.integers(1, 1 << 31, FINE_SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFT = _random.integers(0, 1 << 32, FINE_SAMPLES, dtype=np.uint32)
+_BAND = _random.integers(1, 1 << 63, FINE_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -107,25 +112,27 @@ def _sets_of_chunk(texts: list[bytes]) -> list[np.ndarray]:
     return sets
 
 
-def minhashes(shingles: np.ndarray) -> np.ndarray:
+def minhashes(shingles: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     """The set's least value under each of the hash functions."""
-    values, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(values), 2048):
-        np.minimum(least, (values[start : start + 2048, None] * _FACTOR + _SHIFT).min(axis=0), out=least)
+    values, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(samples, 0xFFFFFFFF, np.uint32)
+    step = (1 << 18) // samples
+    for start in range(0, len(values), step):
+        np.minimum(least, (values[start : start + step, None] * _FACTOR[:samples] + _SHIFT[:samples]).min(axis=0), out=least)
     return least
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
+def odd_sketches(samples: np.ndarray, n_bits: int = SKETCH_BITS) -> np.ndarray:
     """For each row of MinHash values, a bitmap that tells which bits an odd number of them hashed to."""
-    bits = _mix(samples.astype(np.uint64) * _BAND + _BAND[::-1]) % np.uint64(SKETCH_BITS)
-    rows = np.arange(len(samples))[:, None] * SKETCH_BITS
-    odd = np.bincount((rows + bits.astype(np.int64)).ravel(), minlength=len(samples) * SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+    factor = _BAND[: samples.shape[1]]
+    bits = _mix(samples.astype(np.uint64) * factor + factor[::-1]) % np.uint64(n_bits)
+    rows = np.arange(len(samples))[:, None] * n_bits
+    odd = np.bincount((rows + bits.astype(np.int64)).ravel(), minlength=len(samples) * n_bits) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, n_bits), axis=1)
 
 
-def most_differing_bits(similarity: float) -> int:
+def most_differing_bits(similarity: float, samples: int = SAMPLES, n_bits: int = SKETCH_BITS) -> int:
     """The number of bits in which two sketches of sets this similar differ."""
-    return math.floor(SKETCH_BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS)))
+    return math.floor(n_bits / 2 * (1 - math.exp(-4 * samples * (1 - min(1, max(0, similarity))) / n_bits)))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +141,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, 512)
             sets = shingle_sets(part.column(1).to_pylist())
             samples = np.array([minhashes(x) for x in sets]).reshape(len(sets), SAMPLES)
-            keys = _mix((samples.astype(np.uint64) * _BAND).reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            keys = _mix((samples.astype(np.uint64) * _BAND[:SAMPLES]).reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             of_set = [np.array([x.sum(dtype=np.uint64), _mix(x).sum(dtype=np.uint64)]).tobytes() + len(x).to_bytes(4) if len(x) else None for x in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column(0),
@@ -145,6 +152,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def _large_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns rows ``doc_id, component, keys, text`` into the same with a large sketch in place of the text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 512):
+            *columns, texts = batch.slice(start, 512).columns
+            samples = np.array([minhashes(x, FINE_SAMPLES) for x in shingle_sets(texts.to_pylist())])
+            sketches = pa.array([row.tobytes() for row in odd_sketches(samples, FINE_BITS)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, sketches], ["doc_id", "component", "keys", "sketch"])
+
+
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
@@ -203,18 +220,63 @@ def _between_groups(sketches: np.ndarray, groups: np.ndarray, starts: np.ndarray
                 yield np.full(len(near), left[k]), near
 
 
-def _pairs_of_runs(choose: Callable[..., Pairs], similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns rows ``key, doc_id, sketch, component``, sorted by key, into pairs ``a, b`` that ``choose`` takes from each key's run."""
-    most = most_differing_bits(min(1, max(0, similarity)))
+class Runs:
+    """Rows ``key, doc_id, sketch, component`` and perhaps ``keys``, sorted by key, and where each key's run starts and stops."""
 
-    def pairs_of(table: pa.Table) -> pa.RecordBatch:
-        keys, ids, groups = (table.column(name).to_numpy() for name in ("key", "doc_id", "component"))
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        found = list(choose(sketches, groups, starts, np.append(starts[1:], len(ids)), most))
-        a, b = (ids[np.concatenate([pair[side] for pair in found] or [np.zeros(0, int)])] for side in (0, 1))
+    def __init__(self, batches: list[pa.RecordBatch]) -> None:
+        self.table = pa.Table.from_batches(batches)
+        self.keys, self.ids, self.groups = (self.table.column(name).to_numpy() for name in ("key", "doc_id", "component"))
+        self.sketches = np.frombuffer(b"".join(self.table.column("sketch").to_pylist()), np.uint64).reshape(len(self.ids), -1)
+        self.starts = np.flatnonzero(np.concatenate([[True], self.keys[1:] != self.keys[:-1]]))
+        self.stops = np.append(self.starts[1:], len(self.ids))
+
+    def pairs(self, choose: Callable[..., Pairs], most: int) -> Pairs:
+        return choose(self.sketches, self.groups, self.starts, self.stops, most)
+
+    def named(self, pairs: Pairs) -> pa.RecordBatch:
+        """The ids ``a, b`` of pairs of rows, the smaller one first."""
+        found = list(pairs)
+        a, b = (self.ids[np.concatenate([pair[side] for pair in found] or [np.zeros(0, int)])] for side in (0, 1))
         return pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
+
+def _nearest_partners(similarity: float) -> Callable[[Runs], pa.RecordBatch]:
+    """Pairs ``a, b`` of each row and the one most like it in its run."""
+    return lambda runs: runs.named(runs.pairs(_one_partner_each, most_differing_bits(similarity)))
+
+
+def _undecided(similarity: float) -> Callable[[Runs], pa.RecordBatch]:
+    """The rows ``key, doc_id, component`` that have a likely partner outside their group."""
+
+    def find(runs: Runs) -> pa.RecordBatch:
+        marked = np.zeros(len(runs.ids), bool)
+        for first, second in runs.pairs(_between_groups, most_differing_bits(similarity)):
+            marked[first] = marked[second] = True
+        return pa.RecordBatch.from_pydict({"key": runs.keys[marked], "doc_id": runs.ids[marked], "component": runs.groups[marked]})
+
+    return find
+
+
+def _likely_by_large_sketch(similarity: float) -> Callable[[Runs], pa.RecordBatch]:
+    """Pairs ``a, b`` between groups that large sketches find alike, each in the first run only that has both."""
+
+    def find(runs: Runs) -> pa.RecordBatch:
+        keys = [set(x) for x in runs.table.column("keys").to_pylist()]
+
+        def once(pairs: Pairs) -> Pairs:
+            for first, second in pairs:
+                here = [min(keys[i] & keys[j]) == key for i, j, key in zip(first.tolist(), second.tolist(), runs.keys[first].tolist(), strict=True)]
+                here = np.array(here, bool)
+                yield first[here], second[here]
+
+        return runs.named(once(runs.pairs(_between_groups, most_differing_bits(similarity, FINE_SAMPLES, FINE_BITS))))
+
+    return find
+
+
+def _in_runs(work: Callable[[Runs], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hands ``work`` rows sorted by key so that it gets each key's run whole."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # the last key's rows: they may go on in the next batch
         for batch in batches:
@@ -223,11 +285,11 @@ def _pairs_of_runs(choose: Callable[..., Pairs], similarity: float) -> Callable[
                 continue
             start = int(np.searchsorted(keys, keys[-1]))  # of the batch's last key
             if start or held and held[-1].column(0)[0].as_py() != keys[0]:
-                yield pairs_of(pa.Table.from_batches([*held, batch.slice(0, start)]))
+                yield work(Runs([*held, batch.slice(0, start)]))
                 held = []
             held.append(batch.slice(start))
         if held:
-            yield pairs_of(pa.Table.from_batches(held))
+            yield work(Runs(held))
 
     return find
 
@@ -256,12 +318,26 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return confirm
 
 
-def likely_pairs(sets: DataFrame, choose: Callable[..., Pairs], similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of ``sets (keys, doc_id, sketch, component)`` that share a band's key and look ``similarity`` alike."""
-    bands = sets.select(F.explode("keys").alias("key"), "doc_id", "sketch", "component")
-    return durable(
-        bands.repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_pairs_of_runs(choose, similarity), "a long, b long").where("a != b").distinct())
+def by_band(sets: DataFrame, work: Callable[[Runs], pa.RecordBatch], schema: str, *more: str) -> DataFrame:
+    """What ``work`` finds among the rows of ``sets (keys, doc_id, sketch, component)`` that share a band's key."""
+    bands = sets.select(F.explode("keys").alias("key"), "doc_id", "sketch", "component", *more)
+    return bands.repartition("key").sortWithinPartitions("key").mapInArrow(_in_runs(work), schema)
+
+
+def ends(pairs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that is in a pair ``a, b``."""
+    return pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+
+
+def sieved(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` isn't in ``ids``, so that a join needn't shuffle them all.
+
+    Only hashes with ``SLOTS`` values are broadcast, however many ids there are. With many more ids than
+    that, most rows pass.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
+    wanted = ids.select(slot.alias("slot")).distinct()
+    return rows.withColumn("slot", slot).join(F.broadcast(wanted), "slot", "left_semi").drop("slot")
 
 
 def confirmed_links(texts: DataFrame, pairs: DataFrame, percent: int, cells: int) -> DataFrame:
@@ -272,7 +348,7 @@ def confirmed_links(texts: DataFrame, pairs: DataFrame, percent: int, cells: int
     """
     dealt = pairs.select(*[F.pmod(F.xxhash64(side), F.lit(cells)).alias(place) for side, place in (("a", "row"), ("b", "column"))], "a", "b")
     wanted = dealt.select("row", "column", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sent = wanted.join(texts, "doc_id").select("row", "column", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
+    sent = wanted.join(sieved(texts, ends(pairs)), "doc_id").select("row", "column", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
     return durable(
         sent.unionByName(dealt.withColumn("text", F.lit(None).cast("string")))
         .repartition("row", "column").sortWithinPartitions("row", "column", F.col("b").isNotNull())
@@ -289,12 +365,23 @@ def link_sets(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Give each set its component.
 
     At first each set is compared with its nearest partner in every band, which joins most copies
-    without pairing them all. Then come all likely pairs between the groups found so far.
+    without pairing them all. A set that finds no such partner has no others either. Those of the rest
+    that have likely partners outside their group get large sketches, and the pairs that these find
+    likely are compared as well.
     """
     cells = math.ceil(sets.count() / SETS_PER_CELL) + 1
-    nearest = likely_pairs(sets.withColumn("component", F.col("doc_id")), _one_partner_each, percent / 100 - SLACK)
+    pair, least = "a long, b long", percent / 100
+    alone = sets.withColumn("component", F.col("doc_id"))
+    nearest = durable(by_band(alone, _nearest_partners(least - SLACK), pair).where("a != b").distinct())
     sure = confirmed_links(texts, nearest, percent, cells)
-    between = likely_pairs(with_components(sets, sure), _between_groups, percent / 100 - SLACK_OF_REST)
+    paired = sieved(sets, ends(nearest)).join(ends(nearest), "doc_id", "left_semi")
+    undecided = durable(
+        by_band(with_components(paired, sure), _undecided(least - SLACK_OF_REST), "key long, doc_id long, component long")
+        .groupBy("doc_id", "component").agg(F.collect_set("key").alias("keys")))
+    sketched = durable(
+        sieved(texts, undecided).join(undecided, "doc_id").select("doc_id", "component", "keys", "text")
+        .mapInArrow(_large_sketches, "doc_id long, component long, keys array<long>, sketch binary"))
+    between = durable(by_band(sketched, _likely_by_large_sketch(least - FINE_SLACK), pair, "keys").where("a != b").distinct())
     return with_components(sets, sure.unionByName(confirmed_links(texts, between, percent, cells)))
 
 
