@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phototags.llm.components import components
@@ -324,6 +324,15 @@ def by_band(sets: DataFrame, work: Callable[[Runs], pa.RecordBatch], schema: str
     return bands.repartition("key").sortWithinPartitions("key").mapInArrow(_in_runs(work), schema)
 
 
+def with_shared_keys(sets: DataFrame) -> DataFrame:
+    """``doc_id, sketch, keys`` of the sets that share a band's key with another, with those keys only.
+
+    Most keys belong to one set, so this spares most sketches the way to each of their bands.
+    """
+    keys = sets.select("doc_id", F.explode("keys").alias("key")).withColumn("n", F.count("*").over(Window.partitionBy("key")))
+    return sets.select("doc_id", "sketch").join(keys.where("n > 1").groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "doc_id")
+
+
 def ends(pairs: DataFrame) -> DataFrame:
     """Each ``doc_id`` that is in a pair ``a, b``."""
     return pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -371,10 +380,10 @@ def link_sets(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     cells = math.ceil(sets.count() / SETS_PER_CELL) + 1
     pair, least = "a long, b long", percent / 100
-    alone = sets.withColumn("component", F.col("doc_id"))
-    nearest = durable(by_band(alone, _nearest_partners(least - SLACK), pair).where("a != b").distinct())
+    meeting = durable(with_shared_keys(sets))
+    nearest = durable(by_band(meeting.withColumn("component", F.col("doc_id")), _nearest_partners(least - SLACK), pair).where("a != b").distinct())
     sure = confirmed_links(texts, nearest, percent, cells)
-    paired = sieved(sets, ends(nearest)).join(ends(nearest), "doc_id", "left_semi")
+    paired = meeting.join(ends(nearest), "doc_id", "left_semi")
     undecided = durable(
         by_band(with_components(paired, sure), _undecided(least - SLACK_OF_REST), "key long, doc_id long, component long")
         .groupBy("doc_id", "component").agg(F.collect_set("key").alias("keys")))
