@@ -83,6 +83,17 @@ def test_near_copies_match_all_pairs(spark, words):
     assert near_dedup.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_large_sketches_tell_near_copies_from_almost_near_ones():
+    draw = np.random.default_rng(8)
+    for shared, similar in ((870, True), (800, False)):  # of 1,000 shingles each: similarities of 0.77 and 0.67
+        most = near_dedup.most_differing_bits(0.75 - near_dedup.FINE_SLACK, near_dedup.FINE_SAMPLES, near_dedup.FINE_BITS)
+        for _ in range(20):
+            shingles = draw.integers(0, 1 << 63, 2000 - shared, dtype=np.uint64)
+            samples = np.array([near_dedup.minhashes(part, near_dedup.FINE_SAMPLES) for part in (shingles[:1000], shingles[-1000:])])
+            a, b = near_dedup.odd_sketches(samples, near_dedup.FINE_BITS)
+            assert (np.bitwise_count(a ^ b).sum() <= most) == similar
+
+
 def test_encoding_equals_the_public_tokeniser(spark):
     with open(queries.rank_file(), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
