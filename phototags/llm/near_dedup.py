@@ -25,9 +25,8 @@ WORDS_IN_SHINGLE = 5
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
-#: How far a sketched similarity may be off: four standard deviations for a document's nearest partner in
-#: each band, and three for all others once those are linked.
-SLACK, SLACK_OF_REST = 0.16, 0.12
+#: How far a sketched similarity may be off: at the threshold, about one pair in 5,000 is off by more.
+SLACK = 0.16
 #: Samples and bits of the large sketches, and four standard deviations of what they tell.
 FINE_SAMPLES, FINE_BITS, FINE_SLACK = 2048, 4096, 0.05
 #: Text bytes hashed at a time (more if one document is longer).
@@ -385,7 +384,7 @@ def link_sets(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sure = confirmed_links(texts, nearest, percent, cells)
     paired = meeting.join(ends(nearest), "doc_id", "left_semi")
     undecided = durable(
-        by_band(with_components(paired, sure), _undecided(least - SLACK_OF_REST), "key long, doc_id long, component long")
+        by_band(with_components(paired, sure), _undecided(least - SLACK), "key long, doc_id long, component long")
         .groupBy("doc_id", "component").agg(F.collect_set("key").alias("keys")))
     sketched = durable(
         sieved(texts, undecided).join(undecided, "doc_id").select("doc_id", "component", "keys", "text")

@@ -83,6 +83,17 @@ def test_near_copies_match_all_pairs(spark, words):
     assert near_dedup.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_groups_joined_by_one_badly_sketched_pair(spark):
+    # Made up for the test: small sketches put the first texts of both groups, 76 % alike, at less than 63 %,
+    # and each has nearer partners in its own group. No other pair joins the groups.
+    shared, texts = [f"c1605x{i}" for i in range(300)], []
+    for side in "ab":
+        own = [f"{side}1605x{i}" for i in range(46)]
+        texts += [" ".join(shared + own), *(" ".join(shared[:cut] + shared[cut + 70 :] + own) for cut in range(0, 231, 32))]
+    found = near_dedup.group_near_copies(documents(spark, texts))
+    assert rows(found.where("kept"), "doc_id") == [(0,)]
+
+
 def test_large_sketches_tell_near_copies_from_almost_near_ones():
     draw = np.random.default_rng(8)
     for shared, similar in ((870, True), (800, False)):  # of 1,000 shingles each: similarities of 0.77 and 0.67
