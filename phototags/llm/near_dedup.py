@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phototags.llm.components import components
@@ -33,6 +33,8 @@ FINE_SAMPLES, FINE_BITS, FINE_SLACK = 2048, 4096, 0.05
 CHUNK = 1 << 19
 #: Runs of rows with one band key up to this length are compared together with all others.
 SHORT_RUN = 32
+#: About the most rows compared at a time. A key with more is cut into blocks, every two of which make a run.
+LONGEST_RUN = 4096
 SALTS = 64
 #: How many of all sets share a row or column of the grid on which pairs are compared.
 SETS_PER_CELL = 1000
@@ -220,13 +222,14 @@ def _between_groups(sketches: np.ndarray, groups: np.ndarray, starts: np.ndarray
 
 
 class Runs:
-    """Rows ``key, doc_id, sketch, component`` and perhaps ``keys``, sorted by key, and where each key's run starts and stops."""
+    """Rows ``run, key, doc_id, sketch, component`` and perhaps ``keys``, sorted by run, and where each run starts and stops."""
 
     def __init__(self, batches: list[pa.RecordBatch]) -> None:
         self.table = pa.Table.from_batches(batches)
         self.keys, self.ids, self.groups = (self.table.column(name).to_numpy() for name in ("key", "doc_id", "component"))
         self.sketches = np.frombuffer(b"".join(self.table.column("sketch").to_pylist()), np.uint64).reshape(len(self.ids), -1)
-        self.starts = np.flatnonzero(np.concatenate([[True], self.keys[1:] != self.keys[:-1]]))
+        run = self.table.column("run").to_numpy()
+        self.starts = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]]))
         self.stops = np.append(self.starts[1:], len(self.ids))
 
     def pairs(self, choose: Callable[..., Pairs], most: int) -> Pairs:
@@ -240,8 +243,16 @@ class Runs:
 
 
 def _nearest_partners(similarity: float) -> Callable[[Runs], pa.RecordBatch]:
-    """Pairs ``a, b`` of each row and the one most like it in its run."""
-    return lambda runs: runs.named(runs.pairs(_one_partner_each, most_differing_bits(similarity)))
+    """``key, doc_id, apart, partner``: each row and one like it in its run. ``apart`` is 0 for all that are surely near."""
+
+    def find(runs: Runs) -> pa.RecordBatch:
+        most = most_differing_bits(similarity)
+        [(partner, row)] = runs.pairs(_one_partner_each, most)
+        apart = np.bitwise_count(runs.sketches[partner] ^ runs.sketches[row]).sum(axis=1, dtype=np.int64)
+        apart[apart <= most // 2] = 0
+        return pa.RecordBatch.from_pydict({"key": runs.keys[row], "doc_id": runs.ids[row], "apart": apart, "partner": runs.ids[partner]})
+
+    return find
 
 
 def _undecided(similarity: float) -> Callable[[Runs], pa.RecordBatch]:
@@ -257,14 +268,14 @@ def _undecided(similarity: float) -> Callable[[Runs], pa.RecordBatch]:
 
 
 def _likely_by_large_sketch(similarity: float) -> Callable[[Runs], pa.RecordBatch]:
-    """Pairs ``a, b`` between groups that large sketches find alike, each in the first run only that has both."""
+    """Pairs ``a, b`` between groups that large sketches find alike, each under the first key only that has both."""
 
     def find(runs: Runs) -> pa.RecordBatch:
         keys = [set(x) for x in runs.table.column("keys").to_pylist()]
 
         def once(pairs: Pairs) -> Pairs:
             for first, second in pairs:
-                here = [min(keys[i] & keys[j]) == key for i, j, key in zip(first.tolist(), second.tolist(), runs.keys[first].tolist(), strict=True)]
+                here = [min(keys[i] & keys[j], default=None) == key for i, j, key in zip(first.tolist(), second.tolist(), runs.keys[first].tolist(), strict=True)]
                 here = np.array(here, bool)
                 yield first[here], second[here]
 
@@ -274,16 +285,16 @@ def _likely_by_large_sketch(similarity: float) -> Callable[[Runs], pa.RecordBatc
 
 
 def _in_runs(work: Callable[[Runs], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Hands ``work`` rows sorted by key so that it gets each key's run whole."""
+    """Hands ``work`` rows sorted by run, their first column, so that it gets each run whole."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # the last key's rows: they may go on in the next batch
+        held: list[pa.RecordBatch] = []  # the last run's rows: they may go on in the next batch
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            if not len(keys):
+            run = batch.column(0).to_numpy()
+            if not len(run):
                 continue
-            start = int(np.searchsorted(keys, keys[-1]))  # of the batch's last key
-            if start or held and held[-1].column(0)[0].as_py() != keys[0]:
+            start = int(np.searchsorted(run, run[-1]))  # of the batch's last run
+            if start or held and held[-1].column(0)[0].as_py() != run[0]:
                 yield work(Runs([*held, batch.slice(0, start)]))
                 held = []
             held.append(batch.slice(start))
@@ -317,19 +328,31 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return confirm
 
 
-def by_band(sets: DataFrame, work: Callable[[Runs], pa.RecordBatch], schema: str, *more: str) -> DataFrame:
-    """What ``work`` finds among the rows of ``sets (keys, doc_id, sketch, component)`` that share a band's key."""
-    bands = sets.select(F.explode("keys").alias("key"), "doc_id", "sketch", "component", *more)
-    return bands.repartition("key").sortWithinPartitions("key").mapInArrow(_in_runs(work), schema)
+def by_band(sets: DataFrame, work: Callable[[Runs], pa.RecordBatch], schema: str, *more: Column) -> DataFrame:
+    """What ``work`` finds among the rows of ``sets (keys, doc_id, sketch, component)`` that share a band's key.
+
+    Any two rows with a common key meet in a run. If the key has several blocks, a row goes to one run
+    with each block but its own.
+    """
+    bands = sets.select(F.explode("keys").alias("band"), "doc_id", "sketch", "component", *more)
+    key, blocks = F.col("band.key"), F.col("band.blocks")
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != own)
+    runs = F.when(blocks == 1, F.array(key)).otherwise(F.transform(others, lambda other: F.xxhash64(key, F.least(own, other), F.greatest(own, other))))
+    # In the order of ids, so that all runs of a key choose the same leaders.
+    return (bands.select(F.explode(runs).alias("run"), key.alias("key"), *bands.columns[1:])
+            .repartition("run").sortWithinPartitions("run", "doc_id").mapInArrow(_in_runs(work), schema))
 
 
 def with_shared_keys(sets: DataFrame) -> DataFrame:
-    """``doc_id, sketch, keys`` of the sets that share a band's key with another, with those keys only.
+    """``sets`` that share a band's key with another, with those ``keys`` only, and the number of blocks for each.
 
     Most keys belong to one set, so this spares most sketches the way to each of their bands.
     """
-    keys = sets.select("doc_id", F.explode("keys").alias("key")).withColumn("n", F.count("*").over(Window.partitionBy("key")))
-    return sets.select("doc_id", "sketch").join(keys.where("n > 1").groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "doc_id")
+    keys = sets.select("doc_id", F.explode("keys").alias("key"))
+    blocks = F.when(F.col("n") > LONGEST_RUN, F.ceil(2 * F.col("n") / LONGEST_RUN)).otherwise(1).cast("long")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", blocks.alias("blocks"))
+    return sets.drop("keys").join(keys.join(shared, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "blocks")).alias("keys")), "doc_id")
 
 
 def ends(pairs: DataFrame) -> DataFrame:
@@ -379,17 +402,21 @@ def link_sets(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     cells = math.ceil(sets.count() / SETS_PER_CELL) + 1
     pair, least = "a long, b long", percent / 100
-    meeting = durable(with_shared_keys(sets))
-    nearest = durable(by_band(meeting.withColumn("component", F.col("doc_id")), _nearest_partners(least - SLACK), pair).where("a != b").distinct())
+    meeting = durable(with_shared_keys(sets.select("doc_id", "sketch", "keys")))
+    nearest = durable(
+        by_band(meeting.withColumn("component", F.col("doc_id")), _nearest_partners(least - SLACK), "key long, doc_id long, apart long, partner long")
+        .groupBy("key", "doc_id").agg(F.min(F.struct("apart", "partner")).alias("best"))
+        .select(F.least("doc_id", "best.partner").alias("a"), F.greatest("doc_id", "best.partner").alias("b")).where("a != b").distinct())
     sure = confirmed_links(texts, nearest, percent, cells)
     paired = meeting.join(ends(nearest), "doc_id", "left_semi")
     undecided = durable(
         by_band(with_components(paired, sure), _undecided(least - SLACK), "key long, doc_id long, component long")
         .groupBy("doc_id", "component").agg(F.collect_set("key").alias("keys")))
+    undecided = durable(with_shared_keys(undecided))
     sketched = durable(
         sieved(texts, undecided).join(undecided, "doc_id").select("doc_id", "component", "keys", "text")
-        .mapInArrow(_large_sketches, "doc_id long, component long, keys array<long>, sketch binary"))
-    between = durable(by_band(sketched, _likely_by_large_sketch(least - FINE_SLACK), pair, "keys").where("a != b").distinct())
+        .mapInArrow(_large_sketches, "doc_id long, component long, keys array<struct<key: long, blocks: long>>, sketch binary"))
+    between = durable(by_band(sketched, _likely_by_large_sketch(least - FINE_SLACK), pair, F.col("keys.key").alias("keys")).where("a != b").distinct())
     return with_components(sets, sure.unionByName(confirmed_links(texts, between, percent, cells)))
 
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -52,7 +53,9 @@ def test_exact_copies(spark):
     assert exact_dedup.label_copies(docs.limit(0)).count() == 0
 
 
-def test_near_copies_match_all_pairs(spark, words):
+@pytest.mark.parametrize("longest_run", [near_dedup.LONGEST_RUN, 6])
+def test_near_copies_match_all_pairs(spark, words, monkeypatch, longest_run):
+    monkeypatch.setattr(near_dedup, "LONGEST_RUN", longest_run)
     draw = random.Random(3)
     texts = [*ODD_TEXTS]
     for _ in range(12):
@@ -83,6 +86,20 @@ def test_near_copies_match_all_pairs(spark, words):
     assert near_dedup.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_a_key_of_many_sets_is_cut_into_runs(spark):
+    sets = spark.range(10_000).selectExpr("id doc_id", "id component", "array(7L, id + 8) keys", "cast(repeat('x', 64) as binary) sketch")
+
+    def seen(runs):
+        return pa.RecordBatch.from_pydict({"size": runs.stops - runs.starts, "ids": [runs.ids[a:b] for a, b in zip(runs.starts, runs.stops, strict=True)]})
+
+    runs = near_dedup.by_band(near_dedup.with_shared_keys(sets), seen, "size long, ids array<long>").toPandas()
+    assert 0 < runs["size"].max() < 4600
+    together = np.zeros((10_000, 10_000), bool)
+    for ids in runs.ids:
+        together[np.ix_(ids, ids)] = True
+    assert together.all()
+
+
 def test_groups_joined_by_one_badly_sketched_pair(spark):
     # Made up for the test: small sketches put the first texts of both groups, 76 % alike, at less than 63 %,
     # and each has nearer partners in its own group. No other pair joins the groups.
