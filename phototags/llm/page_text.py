@@ -23,6 +23,8 @@ APART = frozenset("nav header footer aside form menu dialog button select templa
 RAW = frozenset("script style textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that are parts of a text, not places that hold one.
+PARTS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th section details summary".split())
 #: Words in an element's class, id or role that mark it as no part of the main text.
 APART_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|"
@@ -32,22 +34,31 @@ NAME_VALUE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 
 
-def page_lines(page: str) -> tuple[list[str], list[bool]]:
-    """The page's lines, empty where they hold no candidate text, and whether each is inside an ``article`` or ``main``."""
-    lines, inside = [""], [False]
-    open_tags: list[tuple[str, bool]] = []  # name, and whether it and what it holds is apart
+def page_lines(page: str) -> tuple[list[str], list[bool], list[tuple[int, int]]]:
+    """The page's lines, empty where they hold no candidate text, and whether each is inside an ``article`` or ``main``.
+
+    Last, the place that holds each line, as the position of its tag. If the line stands there bare, the
+    place may be a mere paragraph, so the one around it comes second; else that's the same.
+    """
+    lines, inside, places = [""], [False], [(0, 0)]
+    open_tags: list[tuple[str, bool, int]] = []  # name, whether it and what it holds is apart, and position
     apart = articles = at = 0
 
     def end_line(gap: int = 0) -> None:
         for _ in range(gap + 1):
             lines.append("")
             inside.append(articles > 0)
+            places.append((0, 0))
 
     while at < len(page):
         tag = TAG.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         if text and not apart:
             lines[-1] += html.unescape(text)
+            if places[-1] == (0, 0) and not text.isspace():
+                around = [place for name, _, place in open_tags if name not in PARTS][-2:] or [0]
+                bare = next((name for name, *_ in reversed(open_tags) if name not in INLINE), "") == "div"
+                places[-1] = around[-1], around[0 if bare else -1]
         if not tag:
             break
         at = tag.end()
@@ -68,7 +79,7 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
             if depth is not None:
                 was_apart = apart
-                for closed, is_apart in open_tags[depth:]:
+                for closed, is_apart, _ in open_tags[depth:]:
                     apart -= is_apart
                     articles -= closed in ("article", "main")
                 del open_tags[depth:]
@@ -81,32 +92,50 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         articles += name in ("article", "main")
         if name not in INLINE:
             end_line(WINDOW if is_apart or name in ("article", "main") else 0)
-        open_tags.append((name, is_apart))
+        open_tags.append((name, is_apart, at))
         apart += is_apart
-    return lines, inside
+    return lines, inside, places
+
+
+def joined(texts: list[tuple[int, int]], places: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The texts (first line, line after the last) with those of one place made one, along with all between them.
+
+    Adverts, figures and the like leave gaps in a text, but what follows is still in the same place.
+    """
+    whole: list[tuple[int, int, set[int], set[int]]] = []
+    for start, stop in texts:
+        held = [place for place in places[start:stop] if place != (0, 0)]
+        inner, outer = {place for place, _ in held}, {place for both in held for place in both}
+        first = next((i for i, text in enumerate(whole) if text[2] & inner), len(whole))
+        if first == len(whole) and whole and whole[-1][3] & outer:
+            first -= 1
+        for text in whole[first:]:
+            start, inner, outer = min(start, text[0]), inner | text[2], outer | text[3]
+        whole[first:] = [(start, stop, inner, outer)]
+    return [text[:2] for text in whole]
 
 
 def main_text(page: str | None) -> str:
-    """The lines from each surge to the next dive: of all articles if the page marks any, else of the largest block."""
+    """The lines from each surge to the next dive: of all articles if the page marks any, else of the place with the most."""
     if not page:
         return ""
-    lines, inside = page_lines(page)
+    lines, inside, places = page_lines(page)
     lines = [" ".join(line.split()) for line in lines]
     lengths = [len(line) for line in lines] + [0] * WINDOW
-    texts: list[tuple[int, bool, list[str]]] = []
+    texts: list[tuple[int, int]] = []
     surge, window = None, sum(lengths[:WINDOW])
     for i in range(len(lines) + 1):  # window: the text lengths of lines i to i + WINDOW - 1
         if surge is None and window and i < len(lines) and lengths[i]:
             surge = i
         elif surge is not None and not window:
-            texts.append((sum(lengths[surge:i]), inside[surge], lines[surge:i]))
+            texts.append((surge, i))
             surge = None
         window += (lengths[i + WINDOW] if i + WINDOW < len(lengths) else 0) - (lengths[i] if i < len(lengths) else 0)
     if surge is not None:
-        texts.append((sum(lengths[surge:]), inside[surge], lines[surge:]))
-    marked = [text for text in texts if text[1]]
-    chosen = marked or [max(texts, key=lambda text: text[0])] if texts else []
-    return " ".join(line for _, _, block in chosen for line in block if line)
+        texts.append((surge, len(lines)))
+    marked = [text for text in texts if inside[text[0]]]
+    chosen = marked or [max(joined(texts, places), key=lambda text: sum(lengths[slice(*text)]))] if texts else []
+    return " ".join(line for text in chosen for line in lines[slice(*text)] if line)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

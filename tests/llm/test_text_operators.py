@@ -210,6 +210,16 @@ def test_main_text_of_pages(spark):
     assert page_text.extract_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<div><p>One</p><div class='ad'>Buy</div><p>Two, longer</p><figure>x</figure><p>Three</p></div>",
+    "<div><div>One</div><div class='ad'>Buy</div><div>Two, longer</div><aside>x</aside>Three</div>",
+    "<div><section><p>One</p></section><form>Mail</form><div><p>Two, longer</p></div><aside>x</aside><section><p>Three</p></section></div>",
+])
+def test_adverts_do_not_end_a_text(page):
+    around = "<body><div><nav>Home</nav>{}<aside>See also</aside><div><p>Imprint</p></div></div>"
+    assert page_text.main_text(around.format(page)) == "One Two, longer Three"
+
+
 def test_urls_by_rule_and_by_template(spark):
     rules = [("block", "bad.com/"), ("allow", "ok.bad.com/x")]
     urls = ["HTTP://Ok.BAD.com/x1?q", "http://bad.com/", "http://notbad.com/x", "http://bad.com", "no url", None]
