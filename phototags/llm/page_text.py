@@ -20,15 +20,20 @@ from phototags.llm.shared import string_lists
 WINDOW = 3
 #: Elements that never hold main text, and those whose content isn't markup.
 APART = frozenset("nav header footer aside form menu dialog button select template noscript iframe object svg figure title head".split())
+NEVER = APART - {"form", "header"}  # also if they hold an article
 RAW = frozenset("script style textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are parts of a text, not places that hold one.
 PARTS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th section details summary".split())
-#: Words in an element's class, id or role that mark it as no part of the main text.
+#: Whole names in an element's class, id or role that mark it as no part of the main text: a word, perhaps with
+#: what the thing belongs to before it or its form after it. Others, like has-sidebar or entry-header, say nothing.
 APART_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|"
-    r"pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?<!\S)(?:(?:site|global|top|mobile)[_-]|(?:page|bottom|main|primary|secondary|cookies?|privacy|user|reader|post|article|text|banner|google|social)[_-](?!header))?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|(?P<head>header)|menu|modal|nav|navbar|navigation|newsletter|notice|"
+    r"pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|articles|banner|bar|block|box|buttons?|consent|container|content|form|icons|inner|items?|left|links?|list|media|menu|notice|popup|posts|right|"
+    r"section|signup|slot|stories|thread|top|unit|widget|wrap|wrapper|\d+))*(?!\S)", re.IGNORECASE)
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.DOTALL)
 NAME_VALUE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
@@ -43,6 +48,7 @@ def page_lines(page: str) -> tuple[list[str], list[bool], list[tuple[int, int]]]
     lines, inside, places = [""], [False], [(0, 0)]
     open_tags: list[tuple[str, bool, int]] = []  # name, whether it and what it holds is apart, and position
     apart = articles = at = 0
+    any_article = False
 
     def end_line(gap: int = 0) -> None:
         for _ in range(gap + 1):
@@ -86,10 +92,17 @@ def page_lines(page: str) -> tuple[list[str], list[bool], list[tuple[int, int]]]
                 end_line(WINDOW if was_apart and not apart or name in ("article", "main") else 0) if name not in INLINE or was_apart else None
             continue
         names = " ".join(a or b or c for a, b, c in NAME_VALUE.findall(attributes)) if attributes else ""
-        is_apart = name in APART and not (name == "header" and articles) or bool(names and APART_NAME.search(names)) and name not in ("html", "body", "article", "main") or bool(attributes and HIDDEN.search(attributes))
+        # Headers inside an article hold its headline.
+        by_name = any(not (articles and found["head"]) for found in APART_NAME.finditer(names)) and name not in ("html", "body", "article", "main")
+        is_apart = name in APART and not (name == "header" and articles) or by_name or bool(attributes and HIDDEN.search(attributes))
         if name in ("p", "li", "td", "tr", "option") and open_tags and open_tags[-1][0] == name:  # closed by its successor
             apart -= open_tags.pop()[1]
-        articles += name in ("article", "main")
+        if name in ("article", "main"):
+            if apart and not any_article:  # what holds the page's first article isn't apart, whatever its name
+                open_tags = [(held, is_held_apart and held in NEVER, place) for held, is_held_apart, place in open_tags]
+                apart = sum(is_held_apart for _, is_held_apart, _ in open_tags)
+            any_article = any_article or not apart
+            articles += 1
         if name not in INLINE:
             end_line(WINDOW if is_apart or name in ("article", "main") else 0)
         open_tags.append((name, is_apart, at))

@@ -220,6 +220,18 @@ def test_adverts_do_not_end_a_text(page):
     assert page_text.main_text(around.format(page)) == "One Two, longer Three"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article><h1>Head</h1><p>Text</p></article><div class='sidebar-left'>x</div></div>",
+    "<div class='site-header'>x</div><div><div class='post-header'><h1>Head</h1></div><p>Text</p></div>",
+    "<div class='no-sidebar'><h1>Head</h1><p>Text</p></div>",
+    "<div id='sidebar'><main><h1>Head</h1><p>Text</p></main></div><div class='comments-area'><article>Great!</article></div>",
+    "<article><div class='entry-header'><h1>Head</h1></div><p>Text</p><div class='wide related-posts'>x</div></article>",
+    "<article><div class='header'><h1>Head</h1></div><p>Text</p><div class='ad-slot-3'>x</div></article>",
+])
+def test_only_whole_names_set_elements_apart(page):
+    assert page_text.main_text(f"<body>{page}</body>") == "Head Text"
+
+
 def test_urls_by_rule_and_by_template(spark):
     rules = [("block", "bad.com/"), ("allow", "ok.bad.com/x")]
     urls = ["HTTP://Ok.BAD.com/x1?q", "http://bad.com/", "http://notbad.com/x", "http://bad.com", "no url", None]
