@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototags.llm import byte_bpe, exact_dedup, mixing, near_dedup, nearest, page_text, personal_data, toxicity, url_filter, word_pieces
+from phototags.llm import byte_bpe, exact_dedup, fill_middle, importance, mixing, near_dedup, nearest, page_text, personal_data, toxicity, url_filter, word_pieces
 
 #: Which hosts and paths are decided beforehand.
 URL_RULES = [
@@ -89,3 +89,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Emails, IP addresses, card and phone numbers in every document."""
     docs = table(spark, folder, "documents")
     return personal_data.find_personal_data(spark, docs, personal_data.train_on_sample(docs))
+
+
+def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    return fill_middle.digests(fill_middle.fill_in_middle(fill_middle.pack_texts(table(spark, folder, "documents"))))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the 5 % that a draw by likeness takes."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -31,6 +32,26 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder among the checkpoints; later steps read the columns they need.
+
+    The folder stays, like a checkpoint's, until whoever owns the checkpoint folder clears it.
+    """
+    path = f"{checkpoint_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def word_lists(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text whose only white space is blanks, in lists from stretches of about ``size`` bytes."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
 def salt_of(column: str, salts: int) -> Column:
     """A number from 0 to ``salts`` - 1 by which the rows of one hot key are dealt to several tasks."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(salts)).cast("int")
