@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototags.llm import byte_bpe, exact_dedup, fill_middle, importance, mixing, near_dedup, nearest, page_text, personal_data, toxicity, url_filter, word_pieces
+from phototags.llm import byte_bpe, exact_dedup, fill_middle, importance, language_model, mixing, near_dedup, nearest, page_text, personal_data, toxicity, url_filter, word_pieces
 
 #: Which hosts and paths are decided beforehand.
 URL_RULES = [
@@ -99,3 +99,10 @@ def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
 def target_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and the 5 % that a draw by likeness takes."""
     return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model trained on six of seven documents."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return language_model.score_texts(table(spark, folder, "documents"), ~held).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
