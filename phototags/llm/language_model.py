@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from phototags.llm.shared import SPACES, stored, word_lists
 
 #: Tokens in a block of documents and, on average, in a shard of the model; fewest shards.
-BLOCK, SHARD, LEAST_SHARDS = 1_500_000, 4_000_000, 32
+BLOCK, SHARD, LEAST_SHARDS = 600_000, 2_000_000, 64
 #: A context seen n times is taken to have n ** VARIETY different successors; so much weight goes to shorter contexts.
 VARIETY = 0.75
 #: What stands before a text and after it. White space can't be a word.
 START, END = b" ", b"\n"
 TOKEN_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if chr(b) in SPACES else b for b in range(256))
-#: Bits of a run's key that name its context and its last word.
-CONTEXT_BITS, LAST_BITS = 24, 16
+#: Bits of a run's key that name its context and its last word. Among 4 million runs, 1 unseen one in 16,000 passes for a seen one.
+CONTEXT_BITS, LAST_BITS = 22, 14
 #: The counts that a quantised probability can stand for: each is a tenth more than the one before it, or one more.
 LEVELS = np.unique(np.round(1.1 ** np.arange(290)))[:255]
 BLOCKS = "block long, rows array<long>, doc_ids array<long>, trained array<boolean>, sizes array<int>, words binary, tokens binary"
@@ -235,7 +235,7 @@ def _requests(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             word_bounds = np.searchsorted(words % np.uint64(shards), np.arange(shards + 1))
             word_counts = word_counts[block.word_order]
             rows = [
-                (s, row["block"], words[v:w].tobytes(), pack_numbers(word_counts[v:w], 4), pack_numbers(block.keys[a:b], 5), pack_numbers(counts[a:b], 3))
+                (s, row["block"], words[v:w].tobytes(), pack_numbers(word_counts[v:w], 4), pack_numbers(np.diff(block.keys[a:b], prepend=np.uint64(0)), 5), pack_numbers(counts[a:b], 3))
                 for s, (v, w, a, b) in enumerate(zip(word_bounds, word_bounds[1:], bounds, bounds[1:], strict=False))
             ]
             yield _batch(rows, [pa.int32(), pa.int64(), *[pa.binary()] * 4], ["shard", "block", "words", "word_counts", "runs", "run_counts"])
@@ -262,7 +262,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     known, place = np.unique(words, return_inverse=True)
     totals = np.bincount(place, counts, len(known)).astype(np.int64)
     vocabulary = int((totals > 0).sum() - (totals[known == np.uint64(xxhash.xxh64_intdigest(START))] > 0).sum())
-    runs = [unpack_numbers(data, 5).astype(np.int64) for data in parts["runs"]]
+    runs = [np.cumsum(unpack_numbers(data, 5).astype(np.int64)) for data in parts["runs"]]
     counts = np.concatenate([unpack_numbers(data, 3).astype(np.int64) for data in parts["run_counts"]])
     trie = RunTrie(np.concatenate(runs)[counts > 0], counts[counts > 0])
     ends = np.cumsum([len(data) // 8 for data in parts["words"]])
