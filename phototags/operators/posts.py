@@ -30,17 +30,14 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def is_one_json_value(value: Column) -> Column:
-    """True for strict JSON that ends with its object; white space may follow.
+    """True for strict JSON that ends with its object; white space may follow, and keys may repeat.
 
-    ``from_json`` also takes single quotes and ignores whatever comes after the object. As the only
-    element of an array, such text doesn't parse, or gives more than one element.
+    By itself, ``from_json`` ignores whatever comes after the object. As the first of two elements of an array,
+    text with anything before or after its object doesn't parse, or gives another number of elements.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    return (
-        F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
-        & alone.isNotNull()
-        & F.try_variant_get(alone, "$[1]", "variant").isNull()
-    )
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit(",0]")), "array<string>", strict)
+    return F.rtrim(value, F.lit(" \t\r\n")).endswith("}") & F.coalesce(F.size(elements) == 2, F.lit(False))
 
 
 def parse_posts(records: DataFrame, keep_value: bool = False, all_media: bool = False) -> DataFrame:

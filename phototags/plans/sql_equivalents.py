@@ -279,13 +279,11 @@ COMPOSE_REPLIES = TAG_PIPELINE_CTES + """
 SELECT post_key AS in_reply_to,
     '@' || any_value(screen_name) || ' thanks for you tweet! Here is what I (a machine) can see: '
         || string_agg(class, ', ' ORDER BY class_id DESC, score ASC, det_index DESC) AS status
-FROM post_boxes WHERE class IS NOT NULL GROUP BY post_key
+FROM post_boxes WHERE post_key NOT IN (SELECT post_key FROM bad_posts) GROUP BY post_key
 """
 
 REPLY_OUTBOX = COMPOSE_REPLIES.replace(
-    "FROM post_boxes WHERE class IS NOT NULL GROUP BY post_key",
-    "FROM post_boxes WHERE class IS NOT NULL AND post_key NOT IN "
-    "(SELECT in_reply_to FROM reply_log WHERE outcome = 'sent') GROUP BY post_key",
+    "GROUP BY post_key", "AND post_key NOT IN (SELECT in_reply_to FROM reply_log WHERE outcome = 'sent') GROUP BY post_key"
 )
 
 ANNOTATION_LAYOUT = TAG_PIPELINE_CTES + """
@@ -319,11 +317,13 @@ FROM tags
 STALE_TAG_REPORT = TAG_PIPELINE_CTES + """
 , fresh AS (
     SELECT post_key || '-' || CAST(row_number() OVER (PARTITION BY post_key ORDER BY class_id DESC, score ASC,
-        det_index DESC) - 1 AS VARCHAR) AS key FROM post_boxes
+        det_index DESC) - 1 AS VARCHAR) AS key
+    FROM post_boxes WHERE post_key NOT IN (SELECT post_key FROM bad_posts)
 )
 SELECT s.key, s.post_key,
     CASE WHEN s.post_key IN (SELECT key FROM valid) THEN 'stale' ELSE 'orphan' END AS reason
-FROM stored_tags s WHERE s.key NOT IN (SELECT key FROM fresh)
+FROM stored_tags s WHERE s.post_key NOT IN (SELECT key FROM valid)
+    OR s.post_key IN (SELECT key FROM posts) AND s.key NOT IN (SELECT key FROM fresh)
 """
 
 FILTER_CANDIDATE_SCORES = """
@@ -356,10 +356,11 @@ SELECT * FROM (
 
 
 CLASS_MIX_BY_LANGUAGE = TAG_PIPELINE_CTES + """
-, lang_posts AS (SELECT coalesce(lang, 'und') AS lang, count(*) AS n FROM posts GROUP BY 1),
+, lang_posts AS (SELECT coalesce(lang, 'und') AS lang, count(*) AS n
+    FROM posts WHERE key NOT IN (SELECT post_key FROM bad_posts) GROUP BY 1),
 per_class AS (
     SELECT coalesce(p.lang, 'und') AS lang, b.class, count(DISTINCT b.post_key) AS posts
-    FROM post_boxes b JOIN posts p ON p.key = b.post_key WHERE b.class IS NOT NULL GROUP BY 1, 2
+    FROM tags b JOIN posts p ON p.key = b.post_key GROUP BY 1, 2
 )
 SELECT c.lang, c.class, c.posts, c.posts / l.n AS share FROM per_class c JOIN lang_posts l USING (lang)
 """
