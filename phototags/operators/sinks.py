@@ -3,14 +3,8 @@
 Parquet has no upsert, so each output is an append-only dataset partitioned
 by ``batch_id``.  A batch is written with dynamic partition overwrite, so a
 retried batch replaces exactly its own partition and leaves the rest alone.
-Readers resolve the current state:
-
-- posts: the row with the greatest version (broker timestamp, partition,
-  offset) per post key, so the latest version wins whatever the batching;
-- tags: the rows whose (post_key, version) is the post's current version, so
-  a re-processed post's tag set replaces the old one as a whole, even when
-  the new set is empty;
-- outbox: one reply per post key, minus posts already answered.
+Readers resolve the current state: of each key, the rows of its greatest version (broker timestamp, partition,
+offset), whatever the batching.
 """
 
 from __future__ import annotations
@@ -83,15 +77,19 @@ def current_versions(rows: DataFrame, key: str) -> DataFrame:
     return latest.select(key, "_r.*")
 
 
-def current_posts(posts: DataFrame) -> DataFrame:
-    """One row per key: the stored row with the greatest version, from the last batch that wrote it."""
-    return posts.join(current_versions(posts, "key"), ["key", *VERSION, "batch_id"], "left_semi")
+def remove_rows(spark: SparkSession, path: str, key: str, gone: DataFrame) -> None:
+    """Delete the rows whose ``key`` is in the only column of ``gone``; only batches that hold one are rewritten.
 
-
-def current_outbox(outbox: DataFrame) -> DataFrame:
-    """One reply per post key (the one of the greatest version), with its image."""
-    now = outbox.join(current_versions(outbox, "in_reply_to"), ["in_reply_to", *VERSION, "batch_id"], "left_semi")
-    return now.select("in_reply_to", "status", "image")
+    A row of nulls is left in each of them, so that a batch that loses all its rows is replaced too.
+    """
+    if not _exists(spark, path):
+        return
+    rows = spark.read.parquet(path).filter(F.col(key).isNotNull())
+    named = rows[key] == gone[gone.columns[0]]
+    batches = rows.join(gone, named, "left_semi").select("batch_id").distinct()
+    rest = rows.join(gone, named, "left_anti").join(batches, "batch_id", "left_semi")
+    blanks = batches.select(*[(F.col("batch_id") if f.name == "batch_id" else F.lit(None).cast(f.dataType)).alias(f.name) for f in rows.schema])
+    rest.unionByName(blanks).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def merge_text_tags(stored: DataFrame, new_tags: DataFrame, reprocessed_posts: DataFrame) -> DataFrame:

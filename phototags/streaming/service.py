@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +32,8 @@ from phototags.operators import posts as po
 from phototags.operators import replies as rp
 from phototags.operators import sinks
 from phototags.sources import tables
-from phototags.streaming import workdir
+from phototags.streaming import outputs, workdir
+from phototags.streaming.outputs import ServiceTables, read_outbox, read_posts, read_tags
 
 POST_FIELDS = ["topic", "id", "text", "screen_name", "user_id", "media_count", "media_url"]
 
@@ -46,37 +47,6 @@ def version_cols() -> list:
     ]
 
 
-@dataclass
-class ServiceTables:
-    """Output locations of one deployment of the service."""
-
-    root: str
-
-    @property
-    def posts(self) -> str:
-        return f"{self.root}/posts"
-
-    @property
-    def tags(self) -> str:
-        return f"{self.root}/tags"
-
-    @property
-    def outbox(self) -> str:
-        return f"{self.root}/outbox"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def delivery_log(self) -> str:
-        return f"{self.root}/delivery_log"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-
 class SideInputs:
     """Per-URL lookups the enrichment joins against.
 
@@ -216,12 +186,13 @@ class LiveSideInputs:
 class BatchOutputs:
     """What one micro-batch produces, before writing."""
 
+    photos: DataFrame
     tags: DataFrame
     posts: DataFrame
+    versions: DataFrame
     replies: DataFrame
     rejects: DataFrame
-    enriched: DataFrame
-    facts: DataFrame
+    held: list[DataFrame]  # persisted for the batch; to be released after the writes
 
 
 def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
@@ -248,23 +219,23 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         photos = accepted.select(
             "media_url", F.lit(None).cast("binary").alias("original_image"), F.lit(None).cast("binary").alias("result_image")
         ).limit(0)
+    photos = photos.withColumn("photo_id", F.sha2(F.concat("original_image", "result_image"), 256)).persist(StorageLevel.MEMORY_AND_DISK)
     # Everything below reads this one enriched frame, so it is computed once
     # per batch and shared by every output; ``fan_out`` releases it.
-    looked_up = looked_up.join(photos, "media_url", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    looked_up = looked_up.join(photos.select("media_url", "photo_id"), "media_url", "left").persist(StorageLevel.MEMORY_AND_DISK)
     accepted = looked_up.filter(F.col("has_image") & ~F.col("bad_class"))
 
-    posts = looked_up.select(
+    versions = looked_up.select("key", F.col("user_id").cast("string").alias("user_id"), *version_cols(), "has_image")
+    posts = looked_up.filter("has_image").select(
         "key",
         *version_cols(),
         F.lit("twitter").alias("source"),
         F.col("screen_name").alias("user"),
         F.col("text").alias("message"),
         "media_url",
-        "has_image",
-        (F.col("has_image") & ~F.col("bad_class")).alias("accepted"),
+        (~F.col("bad_class")).alias("accepted"),
         F.size("boxes").alias("tag_count"),
-        "original_image",
-        "result_image",
+        "photo_id",
     )
     exploded = det.explode_boxes(
         accepted.select(F.col("key").alias("post_key"), *version_cols(), "boxes"),
@@ -285,31 +256,26 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         "v_offset",
     )
     replies = rp.outbox_replies(accepted).join(
-        accepted.select(F.col("key").alias("in_reply_to"), *version_cols(), F.col("result_image").alias("image")),
+        accepted.select(F.col("key").alias("in_reply_to"), *version_cols(), "photo_id"),
         "in_reply_to",
     )
     answered = side.answered()
     if answered is not None:
         replies = replies.join(answered, "in_reply_to", "left_anti")
 
-    record_status = parsed.join(facts.select("media_url", "any_ok", "any_image"), "media_url", "left")
-    record_reason = F.coalesce(
-        F.col("error"),
-        F.when(~F.coalesce("any_ok", F.lit(False)), F.lit(po.FETCH_FAILED)).when(
-            ~F.coalesce("any_image", F.lit(False)), F.lit(po.BAD_IMAGE)
-        ),
-    )
-    record_rejects = record_status.select(*po.RECORD_ID, "timestamp", "value", record_reason.alias("reason"))
-    class_rejects = looked_up.filter(F.col("has_image") & F.col("bad_class")).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        F.lit(None).cast("binary").alias("value"),
-        F.lit("bad_class").alias("reason"),
-    )
-    rejects = record_rejects.filter(F.col("reason").isNotNull()).unionByName(class_rejects)
-    return BatchOutputs(tags=tags, posts=posts, replies=replies, rejects=rejects, enriched=looked_up, facts=facts)
+    failed = parsed.filter(~(po.is_valid_post() & F.col("media_url").isNotNull())).withColumn("reason", F.col("error"))
+    photo_error = F.when(~F.coalesce("any_ok", F.lit(False)), F.lit(po.FETCH_FAILED)).when(
+        ~F.coalesce("any_image", F.lit(False)), F.lit(po.BAD_IMAGE))
+    unnamed = looked_up.filter(F.col("has_image") & F.col("bad_class")).select(*po.RECORD_ID, F.lit("bad_class").alias("_unnamed"))
+    # Only records that name a photo meet the lookups; the others have no URL, and would all meet in one task.
+    tried = parsed.filter(po.is_valid_post() & F.col("media_url").isNotNull()).join(
+        facts.select("media_url", "any_ok", "any_image"), "media_url", "left"
+    ).join(unnamed, po.RECORD_ID, "left").withColumn("reason", F.coalesce(photo_error, "_unnamed"))
+    rejects = failed.select(*parsed.columns, "reason").unionByName(tried.select(*parsed.columns, "reason")).filter(
+        F.col("reason").isNotNull()
+    ).select(*po.RECORD_ID, "timestamp", "key", F.col("user_id").cast("string").alias("user_id"), "media_url", "value", "reason",
+             F.current_timestamp().alias("tried_at"))
+    return BatchOutputs(photos, tags, posts, versions, replies, rejects, [looked_up, facts, photos])
 
 
 Sender = Callable[[str, str, bytes | None], tuple[str, int | None]]
@@ -353,13 +319,16 @@ def fan_out(
     observer: Callable[[str, int], None] | None = None,
 ) -> None:
     """Enrich one micro-batch once and write tags, posts, rejects, then replies."""
-    batch = parsed_batch.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = parsed_batch.sparkSession
+    batch = outputs.without_taken_down(parsed_batch, outputs.takedowns(spark, out)).persist(StorageLevel.MEMORY_AND_DISK)
     result = None
     try:
         result = enrich(batch, side)
+        sinks.write_batch_unless_empty(outputs.new_photos(result.photos, out, batch_id), out.photos, batch_id)
         order = [
             ("tags", result.tags, out.tags),
             ("posts", result.posts, out.posts),
+            ("versions", result.versions, out.versions),  # from here on, readers see the batch
             ("rejects", result.rejects, out.quarantine),
         ]
         if live:
@@ -373,33 +342,17 @@ def fan_out(
             if observer is not None and wrote:
                 observer(name, batch_id)
         if live and sender is not None:
-            pending = sinks.current_outbox(sinks.read_dataset(batch.sparkSession, out.outbox, OUTBOX_SCHEMA))
-            sent = sinks.read_dataset(batch.sparkSession, out.delivery_log, DELIVERY_SCHEMA)
-            pending = pending.join(rp.answered_posts(sent), "in_reply_to", "left_anti")
-            deliver(pending, sender, out.delivery_log, batch_id)
+            sent = sinks.read_dataset(spark, out.delivery_log, outputs.DELIVERY_SCHEMA)
+            pending = read_outbox(spark, out).join(rp.answered_posts(sent), "in_reply_to", "left_anti")
+            with_images = outputs.with_photos(pending, out).withColumnRenamed("result_image", "image")
+            deliver(with_images, sender, out.delivery_log, batch_id)
     finally:
-        if result is not None:
-            result.enriched.unpersist()
-            result.facts.unpersist()
+        for held in result.held if result is not None else []:
+            held.unpersist()
         side.end_batch()
         batch.unpersist()
 
 
-OUTBOX_SCHEMA = (
-    "in_reply_to string, status string, v_timestamp timestamp, v_partition int, v_offset bigint, image binary"
-)
-DELIVERY_SCHEMA = "in_reply_to string, sent_at timestamp, attempt int, outcome string, reply_id bigint"
-POSTS_SCHEMA = (
-    "key string, v_timestamp timestamp, v_partition int, v_offset bigint, source string, user string, "
-    "message string, media_url string, has_image boolean, accepted boolean, tag_count int, "
-    "original_image binary, result_image binary"
-)
-TAGS_SCHEMA = (
-    "key string, post_key string, n int, class string, score double, x1 int, y1 int, x2 int, y2 int, "
-    "v_timestamp timestamp, v_partition int, v_offset bigint"
-)
-
-
 def start(
     records: DataFrame,
     side: SideInputs,
@@ -432,21 +385,32 @@ def run_to_end(records: DataFrame, side: SideInputs, out: ServiceTables, live: b
     query.awaitTermination()
 
 
-def read_posts(spark: SparkSession, out: ServiceTables) -> DataFrame:
-    """The posts table's current rows (latest version per key), flags included."""
-    return sinks.current_posts(sinks.read_dataset(spark, out.posts, POSTS_SCHEMA)).drop("batch_id")
+#: Batches of retried records are numbered from here on, apart from the stream's own. Folder names are read as 32-bit numbers.
+FIRST_RETRY = 1 << 30
 
 
-def read_tags(spark: SparkSession, out: ServiceTables) -> DataFrame:
-    """The tags table's current rows: the tag set of each post's current version, as its last batch wrote it.
+def retry_quarantined(
+    spark: SparkSession,
+    side: SideInputs | LiveSideInputs,
+    out: ServiceTables,
+    now: Column | None = None,
+    first_wait_seconds: int = 60,
+    per_host: int = 1000,
+    live: bool = False,
+    sender: Sender | None = None,
+) -> int:
+    """Run quarantined posts whose photo is due for another try through the service; returns how many records those are.
 
-    Rejected posts have no tags. Of the posts table only keys, versions and batches are read.
+    Posts whose photo is there now are stored with their tags, and so leave quarantine. The others stay, and wait twice
+    as long. Only one writer may work on the tables at a time, so call this between batches or with the stream stopped.
     """
-    posts = sinks.read_dataset(spark, out.posts, POSTS_SCHEMA)
-    tags = sinks.read_dataset(spark, out.tags, TAGS_SCHEMA)
-    now = sinks.current_versions(posts, "key").withColumnRenamed("key", "post_key")
-    return tags.join(now, ["post_key", *sinks.VERSION, "batch_id"], "left_semi").drop("batch_id")
-
-
-def read_outbox(spark: SparkSession, out: ServiceTables) -> DataFrame:
-    return sinks.current_outbox(sinks.read_dataset(spark, out.outbox, OUTBOX_SCHEMA))
+    due = outputs.due_for_retry(spark, out, media.host_of(F.col("media_url")), now if now is not None else F.current_timestamp(), first_wait_seconds, per_host)
+    records = due.select(*po.RECORD_ID, "timestamp", F.lit(None).cast("binary").alias("key"), "value").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = records.count()
+        if n:
+            last = sinks.read_dataset(spark, out.versions, outputs.VERSIONS_SCHEMA).agg(F.max("batch_id")).first()[0]
+            fan_out(po.parse_posts(records, keep_value=True), max(FIRST_RETRY, (last or 0) + 1), side, out, live, sender)
+    finally:
+        records.unpersist()
+    return n

@@ -33,10 +33,11 @@ def test_far_corners_are_clamped(spark):
 
 def test_record_in_two_batches_has_its_tags_once(spark, scratch):
     out = svc.ServiceTables(os.path.join(scratch, "twice"))
-    posts = spark.sql("select 'p' key, timestamp'2026-03-02' v_timestamp, 0 v_partition, 1L v_offset, true accepted")
+    posts = spark.sql("select 'p' key, timestamp'2026-03-02' v_timestamp, 0 v_partition, 1L v_offset, 'u' user_id, true has_image, true accepted")
     tags = spark.sql("select 'p-0' key, 'p' post_key, timestamp'2026-03-02' v_timestamp, 0 v_partition, 1L v_offset")
     for batch in (0, 1):
         sinks.write_batch(posts, out.posts, batch)
+        sinks.write_batch(posts, out.versions, batch)
         sinks.write_batch(tags, out.tags, batch)
     assert svc.read_tags(spark, out).count() == 1
     assert svc.read_posts(spark, out).count() == 1

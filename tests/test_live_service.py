@@ -11,6 +11,7 @@ from phototags import schemas
 from phototags.functions import imagecodec
 from phototags.operators import inference as inf
 from phototags.sources import streams as src
+from phototags.streaming import outputs
 from phototags.streaming import service as svc
 from tests.pictures import encoded
 
@@ -55,13 +56,13 @@ def test_live_service_fetches_scores_and_writes(spark, scratch):
     out = svc.ServiceTables(os.path.join(scratch, "live"))
     svc.run_to_end(src.read_message_files(spark, landing), side, out, live=True)
 
-    posts = {r.key[-1]: r for r in svc.read_posts(spark, out).collect()}
+    posts = {r.key[-1]: r for r in outputs.with_photos(svc.read_posts(spark, out), out).collect()}
     assert posts["0"].accepted and posts["0"].tag_count > 0 and posts["0"].result_image is not None
     assert posts["1"].accepted and posts["1"].tag_count == 0
-    assert not posts["3"].has_image
+    assert "3" not in posts
     assert posts["4"].accepted and posts["4"].tag_count == posts["0"].tag_count
     assert all(image.startswith(imagecodec.PNG_SIGNATURE) for image in (posts["4"].original_image, posts["4"].result_image))
-    assert not posts["5"].has_image
+    assert "5" not in posts
     tags = svc.read_tags(spark, out)
     assert tags.filter(F.col("post_key").endswith("0")).count() == posts["0"].tag_count
     assert set(tags.select("class").distinct().toPandas()["class"]) == {"class0"}

@@ -10,6 +10,7 @@ from phototags.plans import reports, streams, tagging
 from phototags.plans.inputs import PhotoInputs
 from phototags.sources import streams as src
 from phototags.sources import tables
+from phototags.streaming import outputs
 from phototags.streaming import service as svc
 from tests.compare import normalized, spark_rows
 from tests.conftest import data_root
@@ -41,12 +42,12 @@ def test_replay_sends_no_replies_but_fills_tables(spark, folder, scratch):
         side = svc.SideInputs.from_folder(spark, folder)
         svc.run_to_end(src.read_stored_log_as_stream(spark, folder), side, out, live=is_live)
     assert normalized(spark_rows(svc.read_tags(spark, live))) == normalized(spark_rows(svc.read_tags(spark, replay)))
-    outbox = svc.read_outbox(spark, live)
+    outbox = outputs.with_photos(svc.read_outbox(spark, live), live)
     assert normalized(spark_rows(outbox.select("in_reply_to", "status"))) == normalized(
         spark_rows(reports.reply_outbox(spark, folder))
     )
-    assert outbox.filter(F.col("image").isNull()).count() == 0
-    accepted = svc.read_posts(spark, live).filter(F.col("accepted"))
+    assert outbox.filter(F.col("result_image").isNull()).count() == 0
+    accepted = outputs.with_photos(svc.read_posts(spark, live).filter(F.col("accepted")), live)
     assert accepted.filter(F.col("original_image").isNull() | F.col("result_image").isNull()).count() == 0
 
 
@@ -68,7 +69,7 @@ def test_outputs_written_in_order_and_empty_parts_skipped(spark, folder, scratch
     svc.run_to_end(
         src.read_stored_log_as_stream(spark, folder), side, out, live=True, observer=lambda n, b: seen.append(n)
     )
-    assert seen == ["tags", "posts", "rejects", "replies"]
+    assert seen == ["tags", "posts", "versions", "rejects", "replies"]
     empty = spark.createDataFrame([], "a int")
     from phototags.operators import sinks
 
@@ -117,7 +118,8 @@ def test_windowed_counts_match_batch(spark, folder):
 def test_fan_out_counts_follow_their_definitions(spark, folder):
     got = {r.output: r.rows for r in streams.batch_fan_out(spark, folder).collect()}
     inputs = PhotoInputs(spark, folder)
-    tagged = inputs.tagged_posts
+    tagged = inputs.accepted_posts
+    assert tagged.count() < inputs.posts_with_image.count()
     assert got["posts"] == tagged.count()
     assert got["tags"] == tagged.select(F.sum(F.size("boxes"))).first()[0]
     sent = inputs.table("reply_log").filter(F.col("outcome") == "sent").select(F.col("in_reply_to").alias("key"))
