@@ -179,6 +179,11 @@ def _host_without_port(url: Column) -> Column:
     return F.lower(F.regexp_replace(hostport, r":\d*$", ""))
 
 
+def is_private_host(host: Column) -> Column:
+    """True for localhost and private, loopback or link-local IPv4 addresses."""
+    return (host == F.lit("localhost")) | host.rlike(_PRIVATE_V4)
+
+
 def unsafe_reason(url: Column) -> Column:
     """Why a photo URL must not be fetched, or null when it is safe.
 
@@ -191,7 +196,7 @@ def unsafe_reason(url: Column) -> Column:
         F.when(url == F.lit(""), F.lit("empty"))
         .when(url.rlike(r"^\s|\s$"), F.lit("whitespace"))
         .when(~(url.startswith("http://") | url.startswith("https://")), F.lit("scheme"))
-        .when((host == F.lit("localhost")) | host.rlike(_PRIVATE_V4), F.lit("private_host"))
+        .when(is_private_host(host), F.lit("private_host"))
     )
 
 

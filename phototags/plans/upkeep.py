@@ -10,21 +10,34 @@ from pyspark.sql import functions as F
 from phototags.operators import erasure, evaluation, gridmodels, media, stores
 from phototags.operators import posts as po
 from phototags.plans.inputs import PhotoInputs
-from phototags.streaming import workdir
+from phototags.streaming import service, workdir
 
 #: A photo that arrives within one batch of its post is in time.
 BATCH_SECONDS = 30
 
 
 def late_photo_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts whose photo was not there in time but arrived later, so that they can leave quarantine."""
+    """Posts whose photo was not there in time but arrived later, taken out of quarantine by the service.
+
+    First the service meets the posts without their photos and quarantines them; then it retries them with the whole
+    fetch log. Returned are the posts that it has stored, with the time of their first good download.
+    """
     inputs = PhotoInputs(spark, base_dir)
     good = media.decode_bodies(inputs.fetches).where("error is null").groupBy("media_url").agg(F.min("fetched_at").alias("recovered_at"))
     tries = inputs.fetches.select("media_url", "fetched_at").distinct()
     photos = tries.join(good, "media_url").groupBy("media_url", "recovered_at").agg(F.count_if(F.col("fetched_at") < F.col("recovered_at")).alias("failed_attempts"))
-    late = F.col("recovered_at") > F.col("timestamp") + F.make_dt_interval(secs=F.lit(BATCH_SECONDS))
-    return inputs.latest.join(photos, "media_url").where(late).select(
-        "key", F.col("screen_name").alias("user"), F.col("text").alias("message"), "recovered_at", "failed_attempts")
+    in_time = F.col("recovered_at") <= F.col("timestamp") + F.make_dt_interval(secs=F.lit(BATCH_SECONDS))
+    parsed = po.parse_posts(inputs.messages, keep_value=True)
+    waiting = inputs.latest.filter("media_url is not null").join(good, "media_url", "left").where(~F.coalesce(in_time, F.lit(False)))
+    missed = parsed.join(waiting.select("key", "timestamp", "partition", "offset"), ["key", "timestamp", "partition", "offset"], "left_semi").select(parsed.columns)
+
+    out = service.ServiceTables(workdir.new_run_dir(spark, "late_photos"))
+    tables = [inputs.candidates, inputs.table("class_lines")]
+    service.fan_out(missed, 0, service.SideInputs(inputs.fetches.limit(0), *tables, render=False), out, live=False)
+    side = service.SideInputs(inputs.fetches, *tables, render=False)
+    tomorrow = F.current_timestamp() + F.make_dt_interval(days=F.lit(1))
+    service.retry_quarantined(spark, side, out, tomorrow, per_host=2**31 - 1)
+    return service.read_posts(spark, out).join(photos, "media_url").select("key", "user", "message", "recovered_at", "failed_attempts")
 
 
 def takedown_erasure(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,10 +61,10 @@ def read_message_files(
     return reader.load(path)
 
 
-def read_stored_log_as_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+def read_stored_log_as_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 64) -> DataFrame:
     """The stored message log (``post_messages``) of a folder, read as a stream.
 
-    The log may be one file or a folder of part files; a trigger takes ``max_files_per_trigger`` of them.
+    The log may be one file or a folder of part files; a trigger takes ``max_files_per_trigger`` of them, or all.
     """
     # The file source takes a plain path for a folder; a pattern may match either.
     pattern = table_path(base_dir, "post_message[s]")

@@ -32,7 +32,7 @@ from phototags.operators import posts as po
 from phototags.operators import replies as rp
 from phototags.operators import sinks
 from phototags.sources import tables
-from phototags.streaming import outputs, workdir
+from phototags.streaming import outputs, windows, workdir
 from phototags.streaming.outputs import ServiceTables, read_outbox, read_posts, read_tags
 
 POST_FIELDS = ["topic", "id", "text", "screen_name", "user_id", "media_count", "media_url"]
@@ -361,14 +361,19 @@ def start(
     trigger_interval: str | None = "30 seconds",
     sender: Sender | None = None,
     observer: Callable[[str, int], None] | None = None,
+    redelivery_hours: int | None = None,
 ) -> StreamingQuery:
     """Start the service on a stream of message records.
 
     ``trigger_interval=None`` processes everything available and stops
     (backfills and replays); otherwise batches run on a processing-time
     trigger.  A replay (``live=False``) fills the tables but never replies.
+    With ``redelivery_hours``, a post that comes again so soon is dropped before its photo is fetched and scored; edits
+    within that time are dropped too.
     """
     parsed = po.parse_posts(records, keep_value=True)
+    if redelivery_hours is not None:
+        parsed = windows.drop_redelivered(parsed, redelivery_hours)
     writer = (
         parsed.writeStream.option("checkpointLocation", out.checkpoint)
         .foreachBatch(lambda df, bid: fan_out(df, bid, side, out, live, sender, True, observer))

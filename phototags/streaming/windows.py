@@ -8,8 +8,12 @@ append) means a bounded replay still reports its last, still-open windows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from phototags.operators import sinks
 
@@ -19,6 +23,42 @@ def first_delivery_stream(valid_posts: DataFrame, event_time: str, watermark: st
     return valid_posts.withWatermark(event_time, watermark).dropDuplicatesWithinWatermark(["key"])
 
 
+def drop_redelivered(posts: DataFrame, hours: int = 6, late: str = "2 days") -> DataFrame:
+    """A stream of parsed records without those that come up to ``hours`` after the last kept one of their post.
+
+    The state of a post is the time of its last kept record. Records of one batch are taken in order of broker time,
+    partition and offset; the batch may hold them in any order. Records that aren't valid posts pass. A post's
+    state goes once no record can come that it would drop; ``late`` says how far behind the newest records may be.
+    """
+    order = ["timestamp", "partition", "offset"]
+    # Rows pass through pandas, where a null among account ids would turn the others into inexact floats.
+    staged = posts.withColumns({
+        "user_id": F.col("user_id").cast("string"),
+        "_post": F.coalesce("key", F.concat_ws("/", "topic", "partition", "offset")),
+        "_micros": F.unix_micros("timestamp"),
+    })
+    gap = hours * 3_600_000_000
+
+    def keep(post: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(frames)).sort_values(order)
+        if rows["key"].iloc[0] is None:
+            yield rows
+            return
+        last, kept = state.get[0] if state.exists else None, []
+        for micros in rows["_micros"].tolist():
+            kept.append(last is None or micros - last > gap)
+            last = micros if kept[-1] else last
+        state.update((last,))
+        state.setTimeoutTimestamp((last + gap) // 1000 + 1000)
+        yield rows[kept]
+
+    once = staged.withWatermark("timestamp", late).groupBy("_post").applyInPandasWithState(keep, staged.schema, "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    return once.withColumn("user_id", F.col("user_id").cast("long")).select(posts.columns)
+
+
 def write_updates(updates: DataFrame, path: str, batch_id: int) -> None:
     sinks.write_batch_unless_empty(updates, path, batch_id)
 

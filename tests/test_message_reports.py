@@ -126,10 +126,11 @@ def test_dedupe_redelivered_posts(spark, folder):
         by_key[r["key"]].append(r)
     want = []
     for key, rs in by_key.items():
-        first = min(rs, key=pyref.order)
-        for r in rs:
-            if r is first or r["timestamp"] - first["timestamp"] > dt.timedelta(hours=6):
-                want.append((key, r["partition"], r["offset"], r["timestamp"]))
+        last = None
+        for r in sorted(rs, key=pyref.order):
+            if last is None or r["timestamp"] - last > dt.timedelta(hours=6):
+                last = r["timestamp"]
+                want.append((key, r["partition"], r["offset"], last))
     assert normalized(spark_rows(streams.dedupe_redelivered_posts(spark, folder))) == normalized(want)
 
 
