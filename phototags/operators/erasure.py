@@ -36,3 +36,16 @@ def items_to_erase(marked: DataFrame, notices: DataFrame, fetches: DataFrame, st
     }
     parts = [items.toDF("item").distinct().select(F.lit(store).alias("store"), "item") for store, items in found.items()]
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def write_remaining(stores: dict[str, tuple[DataFrame, str]], items: DataFrame, notices: DataFrame, folder: str) -> None:
+    """Write each store's next generation to ``folder``, without the rows that ``items (store, item)`` names.
+
+    ``stores`` maps a store's name to its table and key column. Every notice that asks for an erasure is logged once in
+    ``log``, written last: where it exists, all stores are complete.
+    """
+    for name, (table, key) in stores.items():
+        gone = items.where(F.col("store") == name).select("item")
+        table.join(gone, table[key] == gone["item"], "left_anti").write.parquet(f"{folder}/{name}")
+    asked = notices.where("kind in ('post', 'account') and subject is not null").dropDuplicates(["notice_id"])
+    asked.select("notice_id", "kind", "subject", "received_at", F.current_timestamp().alias("erased_at")).write.parquet(f"{folder}/log")

@@ -40,14 +40,24 @@ def late_photo_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     return service.read_posts(spark, out).join(photos, "media_url").select("key", "user", "message", "recovered_at", "failed_attempts")
 
 
-def takedown_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Everything to erase for the takedown notices: posts, tags, replies and photos that no other post shows."""
+def takedown_erasure(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Carry out the takedown notices: what was erased from posts, tags, replies and photos.
+
+    The stores without these rows, and a log of the notices, go to ``folder`` or a new one among the session's work
+    folders. Photos that another post shows stay.
+    """
     inputs = PhotoInputs(spark, base_dir)
-    notices = inputs.table("takedown_notices")
-    folder = workdir.new_run_dir(spark, "takedown")
-    # Four outputs start from the marked posts, so the messages are parsed once and the marks stored.
-    erasure.mark_posts(po.valid_posts(po.parse_posts(inputs.messages, all_media=True)), notices).write.parquet(folder)
-    return erasure.items_to_erase(spark.read.parquet(folder), notices, inputs.fetches, inputs.table("stored_tags"), inputs.table("reply_log"))
+    notices, tags, replies = (inputs.table(name) for name in ("takedown_notices", "stored_tags", "reply_log"))
+    work, folder = workdir.new_run_dir(spark, "takedown"), folder or workdir.new_run_dir(spark, "stores")
+    # Four stores start from the marked posts, so the messages are parsed once and the marks stored.
+    erasure.mark_posts(po.valid_posts(po.parse_posts(inputs.messages, all_media=True)), notices).write.parquet(f"{work}/marks")
+    marked = spark.read.parquet(f"{work}/marks")
+    erasure.items_to_erase(marked, notices, inputs.fetches, tags, replies).write.parquet(f"{work}/items")
+    items = spark.read.parquet(f"{work}/items")
+    posts = po.to_post_records(inputs.latest)
+    stores = {"posts": (posts, "key"), "tags": (tags, "key"), "replies": (replies, "in_reply_to"), "photos": (inputs.fetches, "media_url")}
+    erasure.write_remaining(stores, items, notices, folder)
+    return items
 
 
 def tables_in_chosen_format(spark: SparkSession, base_dir: str, formats: tuple[str, ...] = stores.FORMATS) -> DataFrame:

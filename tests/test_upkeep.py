@@ -52,6 +52,19 @@ def test_late_photos_are_those_that_came_more_than_a_batch_after_the_post(spark,
     assert normalized(spark_rows(upkeep.late_photo_recovery(spark, folder))) == normalized(want)
 
 
+def test_stores_no_longer_hold_what_was_taken_down(spark, folder, scratch):
+    items = upkeep.takedown_erasure(spark, folder, f"{scratch}/stores").collect()
+    before = {"posts": ("post_messages", None), "tags": ("stored_tags", "key"), "replies": ("reply_log", "in_reply_to"), "photos": ("media_fetches", "media_url")}
+    for store, (table, key) in before.items():
+        gone = {row["item"] for row in items if row["store"] == store}
+        rows = [row[key] for row in pyref.load(folder, table)] if key else list(_latest(folder))
+        left = [row[0] for row in spark.read.parquet(f"{scratch}/stores/{store}").select(key or "key").collect()]
+        assert gone and collections.Counter(left) == collections.Counter(k for k in rows if k not in gone)
+    logged = [row["notice_id"] for row in spark.read.parquet(f"{scratch}/stores/log").collect()]
+    asked = [n["notice_id"] for n in pyref.load(folder, "takedown_notices") if n["kind"] in ("post", "account") and n["subject"] is not None]
+    assert sorted(logged) == sorted(asked)
+
+
 def test_takedown_erases_each_store_and_spares_photos_still_shown(spark, folder):
     notices = pyref.load(folder, "takedown_notices")
     posts, accounts = ({n["subject"] for n in notices if n["kind"] == kind} - {None} for kind in ("post", "account"))
