@@ -37,8 +37,12 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 
 def _scores(queries: pa.Table, vectors: pa.Table) -> np.ndarray:
-    """All inner products, exact while they stay under 2**53; a query's own row gets no score (the least number)."""
-    scores = (_matrix(queries) @ _matrix(vectors).T).astype(np.int64)
+    """All inner products, exactly; a query's own row gets no score (the least number)."""
+    one, other = _matrix(queries), _matrix(vectors)
+    reach = math.sqrt((one * one).sum(axis=1).max()) * math.sqrt((other * other).sum(axis=1).max())
+    if reach >= 1 << 52:  # doubles might round: whole numbers are slower, but don't
+        one, other = one.astype(np.int64), other.astype(np.int64)
+    scores = (one @ other.T).astype(np.int64)
     same = queries.column("vec_id").to_numpy()[:, None] == vectors.column("vec_id").to_numpy()[None, :]
     scores[same] = np.iinfo(np.int64).min
     return scores
@@ -55,7 +59,7 @@ def _count_ranges(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             return pa.table({"query_id": pa.array([], pa.int64()), "bin": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
         scores = _scores(queries, vectors)
         low, width = (queries.column(c).to_numpy()[:, None] for c in ("low", "width"))
-        inside = (scores >= low) & (scores < low + width * BINS)
+        inside = (scores >= low) & (scores < np.where(width < 1 << 54, low + width * BINS, np.iinfo(np.int64).max))
         row = np.broadcast_to(np.arange(len(scores))[:, None], scores.shape)[inside]
         bins = ((scores - low) // width)[inside]
         counts = np.bincount(row * BINS + bins, minlength=len(scores) * BINS).reshape(-1, BINS)
@@ -91,16 +95,16 @@ def top_k(table: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id_c
     ``is_query`` picks the queries among the rows; a query isn't its own match. Equal scores go to the
     smaller id. Rows without an id, and vectors that are null or empty or hold a null or non-finite
     component, take no part. Of rows that repeat an id the smallest vector counts. Vectors meet only
-    those of their own length. Fewer than k candidates: all of them. Inner products are exact up to
-    2**53; longer vectors are refused.
+    those of their own length. Fewer than k candidates: all of them. Inner products are exact; vectors
+    whose products a long can't hold are refused.
     """
     vectors = durable(scaled_vectors(table, id_col, vector_col, scale))
     queries = vectors.join(table.where(is_query).select(F.col(id_col).cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     longest, n_vectors = vectors.agg(F.max(norm), F.count("*")).first()
     reach = math.ceil(longest or 0) + 1  # no inner product is larger than the longest vector's with itself
-    if reach >= 1 << 53:
-        raise ValueError(f"inner products up to {reach} are too large to be exact")
+    if reach >= 1 << 62:
+        raise ValueError(f"inner products up to {reach} are too large for a long")
     rows, columns = (math.ceil(max(n, 1) / block) for n, block in ((queries.count(), QUERY_BLOCK), (n_vectors, VECTOR_BLOCK)))
     cell = ["length", "row", "column"]
 

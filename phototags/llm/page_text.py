@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,10 +32,13 @@ PARTS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre
 #: what the thing belongs to before it or its form after it. Others, like has-sidebar or entry-header, say nothing.
 APART_NAME = re.compile(
     r"(?<!\S)(?:(?:site|global|top|mobile)[_-]|(?:page|bottom|main|primary|secondary|cookies?|privacy|user|reader|post|article|text|banner|google|social)[_-](?!header))?"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|(?P<head>header)|menu|modal|nav|navbar|navigation|newsletter|notice|"
+    r"(?:ads?|alert|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|(?P<head>header)|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:[_-](?:area|articles|banner|bar|block|box|buttons?|consent|container|content|form|icons|inner|items?|left|links?|list|media|menu|notice|popup|posts|right|"
     r"section|signup|slot|stories|thread|top|unit|widget|wrap|wrapper|\d+))*(?!\S)", re.IGNORECASE)
+#: Elements that are text themselves, and names that may just say what such a text is about.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+ORDINARY = re.compile("media|menu|related|replies|search|share|sharing|social|notice|banner|header|footer|comments?", re.IGNORECASE)
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.DOTALL)
 NAME_VALUE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
@@ -45,25 +50,35 @@ def page_lines(page: str) -> tuple[list[str], list[bool], list[tuple[int, int]]]
     Last, the place that holds each line, as the position of its tag. If the line stands there bare, the
     place may be a mere paragraph, so the one around it comes second; else that's the same.
     """
-    lines, inside, places = [""], [False], [(0, 0)]
+    lines, inside, places = [[""]], [False], [(0, 0)]
     open_tags: list[tuple[str, bool, int]] = []  # name, whether it and what it holds is apart, and position
+    still_open: Counter[str] = Counter()
+    holders: list[int] = []  # positions of the open tags that aren't parts of a text
+    blocks: list[str] = []  # names of the open tags that aren't inline
     apart = articles = at = 0
     any_article = False
 
     def end_line(gap: int = 0) -> None:
         for _ in range(gap + 1):
-            lines.append("")
+            lines.append([""])
             inside.append(articles > 0)
             places.append((0, 0))
 
+    def close(name: str) -> None:
+        still_open[name] -= 1
+        if name not in PARTS:
+            holders.pop()
+        if name not in INLINE:
+            blocks.pop()
+
     while at < len(page):
         tag = TAG.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         if text and not apart:
-            lines[-1] += html.unescape(text)
+            lines[-1].append(html.unescape(text))
             if places[-1] == (0, 0) and not text.isspace():
-                around = [place for name, _, place in open_tags if name not in PARTS][-2:] or [0]
-                bare = next((name for name, *_ in reversed(open_tags) if name not in INLINE), "") == "div"
+                around = holders[-2:] or [0]
+                bare = bool(blocks) and blocks[-1] == "div"
                 places[-1] = around[-1], around[0 if bare else -1]
         if not tag:
             break
@@ -77,25 +92,32 @@ def page_lines(page: str) -> tuple[list[str], list[bool], list[tuple[int, int]]]
                 at = end.end() if end else len(page)
             continue
         if name == "br":
-            lines[-1] += " " if not apart else ""
+            lines[-1].append(" " if not apart else "")
+            continue
+        if name == "hr":
+            end_line()
             continue
         if name in VOID:
             continue
         if closing:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
+            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None) if still_open[name] else None
             if depth is not None:
                 was_apart = apart
                 for closed, is_apart, _ in open_tags[depth:]:
                     apart -= is_apart
                     articles -= closed in ("article", "main")
+                for closed, *_ in reversed(open_tags[depth:]):
+                    close(closed)
                 del open_tags[depth:]
                 end_line(WINDOW if was_apart and not apart or name in ("article", "main") else 0) if name not in INLINE or was_apart else None
             continue
         names = " ".join(a or b or c for a, b, c in NAME_VALUE.findall(attributes)) if attributes else ""
         # Headers inside an article hold its headline.
-        by_name = any(not (articles and found["head"]) for found in APART_NAME.finditer(names)) and name not in ("html", "body", "article", "main")
+        by_name = name not in ("html", "body", "article", "main") and any(
+            not (articles and found["head"]) and not (name in TEXTS and ORDINARY.fullmatch(found[0])) for found in APART_NAME.finditer(names))
         is_apart = name in APART and not (name == "header" and articles) or by_name or bool(attributes and HIDDEN.search(attributes))
         if name in ("p", "li", "td", "tr", "option") and open_tags and open_tags[-1][0] == name:  # closed by its successor
+            close(name)
             apart -= open_tags.pop()[1]
         if name in ("article", "main"):
             if apart and not any_article:  # what holds the page's first article isn't apart, whatever its name
@@ -106,8 +128,13 @@ def page_lines(page: str) -> tuple[list[str], list[bool], list[tuple[int, int]]]
         if name not in INLINE:
             end_line(WINDOW if is_apart or name in ("article", "main") else 0)
         open_tags.append((name, is_apart, at))
+        still_open[name] += 1
+        if name not in PARTS:
+            holders.append(at)
+        if name not in INLINE:
+            blocks.append(name)
         apart += is_apart
-    return lines, inside, places
+    return ["".join(line) for line in lines], inside, places
 
 
 def joined(texts: list[tuple[int, int]], places: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -115,17 +142,27 @@ def joined(texts: list[tuple[int, int]], places: list[tuple[int, int]]) -> list[
 
     Adverts, figures and the like leave gaps in a text, but what follows is still in the same place.
     """
-    whole: list[tuple[int, int, set[int], set[int]]] = []
+    whole: list[list[int]] = []
+    outers: list[set[int]] = []  # all places of each text
+    first_in: dict[int, int] = {}  # the first line of the text that a place was last seen in
+    starts: list[int] = []
     for start, stop in texts:
         held = [place for place in places[start:stop] if place != (0, 0)]
         inner, outer = {place for place, _ in held}, {place for both in held for place in both}
-        first = next((i for i, text in enumerate(whole) if text[2] & inner), len(whole))
-        if first == len(whole) and whole and whole[-1][3] & outer:
+        # A text that has since been joined to one before it is found by its line.
+        first = min((bisect_right(starts, first_in[place]) - 1 for place in inner if place in first_in), default=len(whole))
+        if first == len(whole) and whole and not outers[-1].isdisjoint(outer):
             first -= 1
-        for text in whole[first:]:
-            start, inner, outer = min(start, text[0]), inner | text[2], outer | text[3]
-        whole[first:] = [(start, stop, inner, outer)]
-    return [text[:2] for text in whole]
+        if first == len(whole):
+            whole.append([start, stop])
+            outers.append(outer)
+            starts.append(start)
+        else:
+            whole[first][1] = stop
+            outers[first].update(outer, *outers[first + 1 :])
+            del whole[first + 1 :], outers[first + 1 :], starts[first + 1 :]
+        first_in.update(dict.fromkeys(inner, start))
+    return [(start, stop) for start, stop in whole]
 
 
 def main_text(page: str | None) -> str:

@@ -128,8 +128,8 @@ class SpanField:
     def __init__(self, weights: np.ndarray) -> None:
         self.weights = weights.tolist()  # by kind, then by feature
 
-    def best_spans(self, text: str) -> list[Span]:
-        """The division of a run with the highest total score."""
+    def best_spans(self, text: str, before: str = "", after: str = "") -> list[Span]:
+        """The division of a run with the highest total score, given the characters around it."""
         cuts = _pieces(text)
         best: list[tuple[float, int, str | None]] = [(0.0, 0, None)]
         for j in range(1, len(cuts)):
@@ -138,7 +138,7 @@ class SpanField:
                 span = text[cuts[i] : cuts[j]]
                 if span[0] == " " or span[-1] == " " or not SIGN.search(span):
                     continue
-                features = span_features(span, text[cuts[i] - 1] if i else "", text[cuts[j]] if j < len(cuts) - 1 else "")
+                features = span_features(span, text[cuts[i] - 1] if i else before, text[cuts[j]] if j < len(cuts) - 1 else after)
                 for kind, weights in zip(KINDS, self.weights, strict=True):
                     score = best[i][0] + sum(weights[f] for f in features)
                     if score > choice[0]:
@@ -160,13 +160,15 @@ class SpanField:
         for start, end in runs(text):
             while k < len(taken) and taken[k][1] <= start:
                 k += 1
-            near = [span for span in taken[k : k + 8 + end - start] if span[0] < end]
-            if len(near) == 1 and near[0][0] <= start and near[0][1] >= end:
-                continue  # the run is one certain find
-            for kind, a, b in self.best_spans(text[start:end]):
-                a, b = a + start, b + start
-                if all(b <= x or a >= y for x, y in near):
-                    added.append((kind, a, b))
+            gap, i = start, k
+            while gap < end:  # only what lies between certain finds is in doubt
+                stop = min(end, taken[i][0]) if i < len(taken) else end
+                if gap < stop and SIGN.search(text, gap, stop):
+                    around = text[gap - 1] if gap > start else "", text[stop] if stop < end else ""
+                    added += [(kind, a + gap, b + gap) for kind, a, b in self.best_spans(text[gap:stop], *around)]
+                if stop == end:
+                    break
+                gap, i = max(gap, taken[i][1]), i + 1
         return certain, sorted(certain + added, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 

@@ -205,7 +205,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> SpanTagger:
     for toxic, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE)):
         part = labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         chosen = part if chosen is None else chosen.unionByName(part)
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("toxic", "text").toArrow().to_pylist()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").toArrow().to_pylist()
     split = [[row["text"] or "" for row in texts if row["toxic"] == toxic] for toxic in (1, 0)]
     return train(*split)
 
