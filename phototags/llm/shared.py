@@ -18,11 +18,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, as ``spark.checkpoint.dir`` names it.
 
-    A session without that setting (a test, a laptop) gets a new temporary folder.
+    A local session without that setting (a test, a laptop) gets a new temporary folder; a cluster is refused.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()
 
 
