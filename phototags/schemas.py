@@ -15,6 +15,18 @@ MESSAGE_RECORD = T.StructType(
     ]
 )
 
+# One try to download a photo.
+MEDIA_FETCH = T.StructType(
+    [
+        T.StructField("media_url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("content_length", T.LongType()),
+        T.StructField("body", T.BinaryType()),
+    ]
+)
+
 # The fields of a post that the service reads.
 _MEDIA = T.StructType(
     [

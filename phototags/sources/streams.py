@@ -71,6 +71,12 @@ def read_stored_log_as_stream(spark: SparkSession, base_dir: str, max_files_per_
     return read_message_files(spark, pattern, max_files_per_trigger=max_files_per_trigger)
 
 
+def read_stored_fetches_as_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored download log (``media_fetches``) of a folder, read as a stream."""
+    pattern = table_path(base_dir, "media_fetche[s]")
+    return spark.readStream.schema(schemas.MEDIA_FETCH).parquet(pattern)
+
+
 def land_messages(messages: DataFrame, path: str, records_per_file: int) -> None:
     """Export a stored message log as a replayable file stream.
 
