@@ -89,3 +89,46 @@ def average_precision(detections: DataFrame, labelled_boxes: DataFrame) -> DataF
     return pairs.join(sums, ["model", "class"], "left").select(
         "model", "class", "labels", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("detections", "hits")],
         (F.coalesce("precisions", F.lit(0.0)) / F.col("labels")).alias("average_precision"))
+
+
+def best_thresholds(detections: DataFrame, labelled_boxes: DataFrame) -> DataFrame:
+    """Per model and class with a hit, the score from which on its detections agree best with the labels.
+
+    ``threshold`` has the greatest F1 (ties: the highest score), shown with the precision and recall there. Detections
+    are counted per score, and the running counts taken per range of scores first, so a busy class spreads over tasks.
+    """
+    labels = distinct_labels(labelled_boxes)
+    key = ["model", "class"]
+    limit = F.lit(float(SCORE_RANGES))
+    scores = match_detections(detections, labels).groupBy(*key, "score").agg(F.count("*").alias("n"), F.count_if("hit").alias("h"))
+    scores = scores.withColumn("range", F.floor(F.greatest(-limit, F.least(limit, F.col("score").cast("double") * limit))))
+    inside = Window.partitionBy(*key, "range").orderBy(F.desc("score"))
+    before = Window.partitionBy(*key).orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    above = scores.groupBy(*key, "range").agg(F.sum("n").alias("n"), F.sum("h").alias("h")).select(
+        *key, "range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_above") for c in ("n", "h")])
+    counted = scores.select(*key, "range", "score", *[F.sum(c).over(inside).alias(c) for c in ("n", "h")]).join(above, [*key, "range"])
+    per_class = labels.groupBy("class").agg(F.count("*").alias("labels"))
+    found, hits = F.col("n") + F.col("n_above"), F.col("h") + F.col("h_above")
+    rated = counted.join(per_class, "class").filter(hits > 0).select(*key, F.struct(
+        (2 * hits / (found + F.col("labels"))).alias("f1"), F.col("score").cast("double").alias("threshold"),
+        (hits / found).alias("precision"), (hits / F.col("labels")).alias("recall")).alias("at"))
+    return rated.groupBy(*key).agg(F.max("at").alias("at")).select(*key, *[f"at.{c}" for c in ("threshold", "precision", "recall", "f1")])
+
+
+def disagreement(detections: DataFrame, labelled_boxes: DataFrame, least_score: float = 0.3, least_iou: float = 0.5) -> DataFrame:
+    """Per photo, the share of boxes that no other model confirms with an overlapping box of the same class.
+
+    Boxes meet per photo and class, in one array, whose length a photo's content bounds. ``labels`` tells which photos
+    people have marked already.
+    """
+    sure = detections.filter(~F.isnan("score") & (F.col("score").cast("float") >= F.lit(least_score).cast("float")))
+    groups = sure.withColumn("class", class_name("class")).groupBy("media_url", "class").agg(F.collect_list(F.struct("model", *CORNERS)).alias("found"))
+
+    def alone(box: Column) -> Column:
+        return ~F.exists("found", lambda other: (other["model"] != box["model"]) & (iou(box, other) >= least_iou))
+
+    photos = groups.select("media_url", F.size("found").alias("n"), F.size(F.filter("found", alone)).alias("alone")).groupBy("media_url").agg(
+        F.sum("n").alias("boxes"), F.sum("alone").alias("unconfirmed"))
+    labels = labelled_boxes.groupBy("media_url").agg(F.count("*").alias("labels"))
+    return photos.join(labels, "media_url", "left").select(
+        "media_url", "boxes", "unconfirmed", (F.col("unconfirmed") / F.col("boxes")).alias("disagreement"), F.coalesce("labels", F.lit(0)).cast("long").alias("labels"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phototags import schemas
 from phototags.functions import times
+from phototags.operators import jsonfields
 from phototags.operators import media
 from phototags.operators import posts as po
 from phototags.operators.sequences import value_changes
@@ -234,3 +236,14 @@ def hot_image_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_seen"),
     )
     return per_url.filter(F.col("posts") >= 2)
+
+
+def message_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field that messages hold, by JSON type: in how many records, and since and until when."""
+    records = PhotoInputs(spark, base_dir).messages.select(*po.RECORD_ID, "timestamp", "value")
+    return jsonfields.profile_fields(po.distinct_records(records))
+
+
+def message_schema_departures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields that come in another type than the service expects, so that a change of the format is noticed."""
+    return jsonfields.schema_departures(message_field_profile(spark, base_dir), schemas.POST_ID_AND_FIELDS)

@@ -86,3 +86,15 @@ def detector_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average precision per detector and class against the boxes that people marked."""
     inputs = PhotoInputs(spark, base_dir)
     return evaluation.average_precision(inputs.table("eval_detections"), inputs.table("labelled_boxes"))
+
+
+def score_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The score threshold per detector and class that agrees best with the boxes that people marked."""
+    inputs = PhotoInputs(spark, base_dir)
+    return evaluation.best_thresholds(inputs.table("eval_detections"), inputs.table("labelled_boxes"))
+
+
+def detector_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the detectors disagree on each photo, to choose what people label next."""
+    inputs = PhotoInputs(spark, base_dir)
+    return evaluation.disagreement(inputs.table("eval_detections"), inputs.table("labelled_boxes"))

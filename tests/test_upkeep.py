@@ -154,7 +154,17 @@ def test_average_precision_by_hand(spark):
         [("m", "cat", 2, 3, 2, (1 + 2 / 3) / 2), ("m", "dog", 1, 1, 0, 0.0)])
 
 
-def test_detector_accuracy_equals_a_plain_loop(spark, folder):
+def _iou(a, b):
+    def area(x1, y1, x2, y2):
+        return max(0, x2 - x1) * max(0, y2 - y1)
+
+    shared = area(max(a[0], b[0]), max(a[1], b[1]), min(a[2], b[2]), min(a[3], b[3]))
+    union = area(*a) + area(*b) - shared
+    return shared / union if union else 0
+
+
+def _matched(folder):
+    """Labels per class and, per model and class, (score, hit) of its detections from the best score down."""
     labels, ids = {}, collections.defaultdict(list)
     for r in pyref.load(folder, "labelled_boxes"):
         box = (r["media_url"], r["class"].strip(" \t\r\n").lower(), r["x1"], r["y1"], r["x2"], r["y2"])
@@ -163,26 +173,51 @@ def test_detector_accuracy_equals_a_plain_loop(spark, folder):
         ids[url, name].append((label_id, corners))
     photos, counts = {box[0] for box in labels}, collections.Counter(box[1] for box in labels)
 
-    def area(x1, y1, x2, y2):
-        return max(0, x2 - x1) * max(0, y2 - y1)
-
-    def iou(a, b):
-        shared = area(max(a[0], b[0]), max(a[1], b[1]), min(a[2], b[2]), min(a[3], b[3]))
-        union = area(*a) + area(*b) - shared
-        return shared / union if union else 0
-
     found = pyref.load(folder, "eval_detections")
     seen, taken = collections.defaultdict(list), set()
     for d in sorted((d for d in found if d["media_url"] in photos and not math.isnan(d["score"])), key=lambda d: (-d["score"], d["det_id"])):
         model, name = d["model"], d["class"].strip(" \t\r\n").lower()
-        free = [(iou(c, (d["x1"], d["y1"], d["x2"], d["y2"])), -i) for i, c in ids[d["media_url"], name] if (model, i) not in taken]
+        free = [(_iou(c, (d["x1"], d["y1"], d["x2"], d["y2"])), -i) for i, c in ids[d["media_url"], name] if (model, i) not in taken]
         best = max(free, default=(0, 0))
         if best[0] >= 0.5:
             taken.add((model, -best[1]))
-        seen[model, name].append(best[0] >= 0.5)
+        seen[model, name].append((d["score"], best[0] >= 0.5))
+    return counts, seen
+
+
+def test_detector_accuracy_equals_a_plain_loop(spark, folder):
+    counts, seen = _matched(folder)
     want = []
-    for model in {d["model"] for d in found}:
+    for model in {d["model"] for d in pyref.load(folder, "eval_detections")}:
         for name, n in counts.items():
-            hits = seen[model, name]
+            hits = [hit for _, hit in seen[model, name]]
             want.append((model, name, n, len(hits), sum(hits), sum(sum(hits[: i + 1]) / (i + 1) for i, hit in enumerate(hits) if hit) / n))
     assert normalized(spark_rows(upkeep.detector_accuracy(spark, folder))) == normalized(want)
+
+
+def test_score_thresholds_equal_a_plain_loop(spark, folder):
+    counts, seen = _matched(folder)
+    want = []
+    for (model, name), ranked in seen.items():
+        rated = []
+        for t in {score for score, _ in ranked}:
+            found = [hit for score, hit in ranked if score >= t]
+            if any(found):
+                rated.append((2 * sum(found) / (len(found) + counts[name]), t, sum(found) / len(found), sum(found) / counts[name]))
+        if rated:
+            f1, *rest = max(rated)
+            want.append((model, name, *rest, f1))
+    assert want
+    assert normalized(spark_rows(upkeep.score_thresholds(spark, folder))) == normalized(want)
+
+
+def test_detector_disagreement_equals_a_plain_loop(spark, folder):
+    photos, want = collections.defaultdict(list), []
+    for d in pyref.load(folder, "eval_detections"):
+        if d["score"] >= float(np.float32(0.3)):
+            photos[d["media_url"]].append((d["model"], d["class"].strip(" \t\r\n").lower(), (d["x1"], d["y1"], d["x2"], d["y2"])))
+    marked = collections.Counter(r["media_url"] for r in pyref.load(folder, "labelled_boxes"))
+    for url, boxes in photos.items():
+        alone = sum(not any(m != model and n == name and _iou(b, box) >= 0.5 for m, n, b in boxes) for model, name, box in boxes)
+        want.append((url, len(boxes), alone, alone / len(boxes), marked[url]))
+    assert normalized(spark_rows(upkeep.detector_disagreement(spark, folder))) == normalized(want)
