@@ -132,16 +132,21 @@ def erase(spark: SparkSession, out: ServiceTables, notices: DataFrame) -> DataFr
     seen = sinks.read_dataset(spark, out.versions, VERSIONS_SCHEMA).select("key", "user_id").unionByName(
         sinks.read_dataset(spark, out.quarantine, QUARANTINE_SCHEMA).select("key", "user_id"))
     by_account = seen.join(named["account"], seen["user_id"] == F.col("_gone"), "left_semi").select(F.col("key").alias("_gone"))
-    folder = f"{out.root}/_erasing/run-{run}"
-    named["post"].union(by_account).distinct().write.mode("overwrite").parquet(folder)  # the stores it comes from change below
-    gone = spark.read.schema("_gone string").parquet(folder)
+
+    def noted(keys: DataFrame, name: str) -> DataFrame:
+        """The keys, written apart, since the stores that they come from change below."""
+        folder = f"{out.root}/_erasing/run-{run}-{name}"
+        keys.write.mode("overwrite").parquet(folder)
+        return spark.read.schema("_gone string").parquet(folder)
+
+    gone = noted(named["post"].union(by_account).distinct(), "posts")
     for path, key in ((out.tags, "post_key"), (out.posts, "key"), (out.outbox, "in_reply_to"), (out.delivery_log, "in_reply_to"),
                       (out.quarantine, "key"), (out.versions, "key")):
         sinks.remove_rows(spark, path, key, gone)
     used = sinks.read_dataset(spark, out.posts, POSTS_SCHEMA).select("photo_id").unionByName(
         sinks.read_dataset(spark, out.outbox, OUTBOX_SCHEMA).select("photo_id"))
     photos = sinks.read_dataset(spark, out.photos, PHOTOS_SCHEMA).select(F.col("photo_id").alias("_gone"))
-    sinks.remove_rows(spark, out.photos, "photo_id", photos.join(used, photos["_gone"] == used["photo_id"], "left_anti"))
+    sinks.remove_rows(spark, out.photos, "photo_id", noted(photos.join(used, photos["_gone"] == used["photo_id"], "left_anti").distinct(), "photos"))
     return log.drop("batch_id")
 
 

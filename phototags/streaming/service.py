@@ -419,3 +419,17 @@ def retry_quarantined(
     finally:
         records.unpersist()
     return n
+
+
+def merge_small_batches(spark: SparkSession, out: ServiceTables) -> list[str]:
+    """Merge the stores' batches into few files, all but the newest; returns the stores in which there were any.
+
+    The newest batch of the stream, and that of the retries, may be written again after a failure. Only one writer may
+    work on the tables at a time, so call this between batches or with the stream stopped.
+    """
+    number = F.col("batch_id")
+    log = sinks.read_dataset(spark, out.versions, outputs.VERSIONS_SCHEMA)
+    stream, retries = log.agg(F.max(F.when(number < FIRST_RETRY, number)), F.max(F.when(number >= FIRST_RETRY, number))).first()
+    closed = [(0, stream or 0), (FIRST_RETRY, retries or FIRST_RETRY)]
+    stores = ("photos", "tags", "posts", "versions", "quarantine", "outbox")
+    return [name for name in stores if sinks.merge_batches(spark, getattr(out, name), closed)]
