@@ -23,39 +23,50 @@ def first_delivery_stream(valid_posts: DataFrame, event_time: str, watermark: st
     return valid_posts.withWatermark(event_time, watermark).dropDuplicatesWithinWatermark(["key"])
 
 
-def drop_redelivered(posts: DataFrame, hours: int = 6, late: str = "2 days") -> DataFrame:
+def drop_redelivered(posts: DataFrame, hours: int = 6, late: str = "2 days", groups: int = 1024) -> DataFrame:
     """A stream of parsed records without those that come up to ``hours`` after the last kept one of their post.
 
     The state of a post is the time of its last kept record. Records of one batch are taken in order of broker time,
     partition and offset; the batch may hold them in any order. Records that aren't valid posts pass. A post's
     state goes once no record can come that it would drop; ``late`` says how far behind the newest records may be.
+    Posts are dealt into ``groups`` that keep their states together: a call per post would cost far more than its work.
+    A checkpoint fits one number of groups only.
     """
     order = ["timestamp", "partition", "offset"]
     # Rows pass through pandas, where a null among account ids would turn the others into inexact floats.
     staged = posts.withColumns({
         "user_id": F.col("user_id").cast("string"),
-        "_post": F.coalesce("key", F.concat_ws("/", "topic", "partition", "offset")),
+        "_group": F.pmod(F.xxhash64(F.coalesce("key", F.concat_ws("/", "topic", "partition", "offset"))), F.lit(groups)),
+        "_valid": F.col("key").isNotNull(),
         "_micros": F.unix_micros("timestamp"),
     })
     gap = hours * 3_600_000_000
 
-    def keep(post: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+    def expiry(last: int) -> int:
+        return (last + gap) // 1000 + 1000
+
+    def keep(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last = dict(zip(*state.get)) if state.exists else {}
+        rows = None
+        if not state.hasTimedOut:
+            rows, kept = pd.concat(list(frames)).sort_values(order), []
+            for valid, post, micros in zip(rows["_valid"].tolist(), rows["key"].tolist(), rows["_micros"].tolist()):
+                kept.append(not valid or post not in last or micros - last[post] > gap)
+                if valid and kept[-1]:
+                    last[post] = micros
+            rows = rows[kept]
+        now = state.getCurrentWatermarkMs()
+        last = {post: micros for post, micros in last.items() if expiry(micros) > now}
+        if last:
+            state.update((list(last), list(last.values())))
+            state.setTimeoutTimestamp(expiry(max(last.values())))
+        elif state.exists:
             state.remove()
-            return
-        rows = pd.concat(list(frames)).sort_values(order)
-        if rows["key"].iloc[0] is None:
+        if rows is not None:
             yield rows
-            return
-        last, kept = state.get[0] if state.exists else None, []
-        for micros in rows["_micros"].tolist():
-            kept.append(last is None or micros - last > gap)
-            last = micros if kept[-1] else last
-        state.update((last,))
-        state.setTimeoutTimestamp((last + gap) // 1000 + 1000)
-        yield rows[kept]
-
-    once = staged.withWatermark("timestamp", late).groupBy("_post").applyInPandasWithState(keep, staged.schema, "last long", "append", GroupStateTimeout.EventTimeTimeout)
+
+    once = staged.withWatermark("timestamp", late).groupBy("_group").applyInPandasWithState(
+        keep, staged.schema, "posts array<string>, last array<long>", "append", GroupStateTimeout.EventTimeTimeout)
     return once.withColumn("user_id", F.col("user_id").cast("long")).select(posts.columns)
 
 

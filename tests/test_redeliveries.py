@@ -41,3 +41,15 @@ def test_kept_deliveries_are_hours_apart(spark, scratch, cuts):
     assert {row["id"] for row in written if row["offset"] < 100} == {2**60 + 1}
     assert [row["error"] for row in written if 100 <= row["offset"] < 200] == ["bad_json"] * len(cuts)
     assert [row["offset"] for row in written if row["offset"] >= 200] == [200]
+
+
+def test_posts_share_the_state_of_their_group(spark, scratch):
+    value = '{"id": %d, "id_str": "x", "text": null, "user": {"id": 1, "screen_name": "a"}}'
+    rows = [record(100 * hours + n, hours, (value % n).encode()) for hours in (0, 5, 7) for n in range(50)]
+    spark.createDataFrame(rows, schemas.MESSAGE_RECORD).write.parquet(f"{scratch}/landing")
+    kept, written = windows.drop_redelivered(po.parse_posts(src.read_message_files(spark, f"{scratch}/landing")), groups=4), []
+    query = kept.writeStream.foreachBatch(lambda batch, _: written.extend(batch.collect())).option(
+        "checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(row["offset"] for row in written) == [*range(50), *range(700, 750)]
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
