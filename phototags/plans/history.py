@@ -60,7 +60,7 @@ def spread_starts(waiting: DataFrame, host: str, order: list[str], due: str, buc
     step = seconds * 1_000_000
     inside = Window.partitionBy(host, "_bucket").orderBy(*order)
     lead = F.unix_micros(due) - F.col("_k") * step
-    rows = waiting.withColumn("_bucket", bucket).withColumn("_k", F.row_number().over(inside) - 1)
+    rows = waiting.withColumn("_bucket", bucket).withColumn("_k", F.row_number().over(inside).cast("long") - 1)
     rows = rows.withColumn("_lead", F.max(lead).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     before = Window.partitionBy(host).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = rows.groupBy(host, "_bucket").agg(F.count("*").alias("_n"), F.max("_lead").alias("_top"))

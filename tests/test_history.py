@@ -11,6 +11,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from phototags.functions import imagecodec
 from phototags.operators import crowds
@@ -155,3 +156,9 @@ def test_tiled_photos(spark, folder):
     want = [(b["box_id"], b["photo"], classes[b["class_id"]], b["score"], max(0, up(x1)), max(0, up(y1)), min(b["photo_width"], up(x2)), min(b["photo_height"], up(y2)))
             for b, (x1, y1, x2, y2) in kept if b["photo"] not in bad]
     assert normalized(spark_rows(detector.tag_large_photos(spark, folder))) == normalized(want)
+
+
+def test_thousands_of_downloads_wait_for_one_host_in_one_hour(spark):
+    waiting = spark.range(3000).selectExpr("id", "'a' AS host", "timestamp_seconds(0) AS due")
+    starts = history.spread_starts(waiting, "host", ["id"], "due", F.lit(0)).selectExpr("id", "unix_seconds(start_at) AS at")
+    assert starts.where("id = at").count() == 3000
