@@ -3,7 +3,7 @@
 A detector maps a float32 batch (N, S, S, 3) in 0..1 to one head array per
 output stride, shaped (N, S/stride, S/stride, anchors, 5 + classes): tx, ty,
 tw, th, objectness, then one logit per class.  ``score_images`` runs the
-model in ``mapInPandas``: each Python worker loads the model once (a module
+model in ``mapInArrow``: each Python worker loads the model once (a module
 cache keyed by the model spec), letterboxes a batch of decoded photos into
 one tensor, runs it, and emits one row per grid cell and anchor — the same
 shape as the stored ``head_outputs`` table, so ``heads.decode_boxes`` reads
@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from phototags.functions import imagecodec
@@ -148,18 +148,30 @@ def check_depth(heads: list[np.ndarray], spec: ModelSpec) -> None:
             raise ValueError(f"detector {spec.name} gives {head.shape[3:]} anchors and channels per cell; the class list needs {expected}")
 
 
-def _head_rows(url, width, height, spec: ModelSpec, heads: list[np.ndarray], i: int) -> Iterator[tuple]:
+def _head_rows(photos: list[tuple[str, int, int]], spec: ModelSpec, heads: list[np.ndarray]) -> pa.RecordBatch:
+    """The rows of a batch of photos (url, width, height): one per photo, grid cell and anchor."""
+    cells, values = [], []
     for stride, head in zip(spec.strides, heads):
-        h = head[i]
-        cells_y, cells_x, anchors = h.shape[0], h.shape[1], h.shape[2]
         # Anchors 0..a-1 belong to the finest stride, the next a to the next coarser one.
         base = (len(spec.strides) - 1 - spec.strides.index(stride)) * spec.anchors_per_stride
-        for cy in range(cells_y):
-            for cx in range(cells_x):
-                for a in range(anchors):
-                    v = h[cy, cx, a]
-                    yield (url, spec.name, width, height, spec.input_size, stride, cx, cy, base + a,
-                           float(v[0]), float(v[1]), float(v[2]), float(v[3]), float(v[4]), v[5:].tolist())
+        cy, cx, anchor = (axis.ravel() for axis in np.indices(head.shape[1:4]))
+        cells.append([np.full(len(cx), stride), cx, cy, base + anchor])
+        values.append(head.reshape(len(photos), len(cx), -1))
+    numbers = np.concatenate(values, axis=1).astype(np.float32)
+    photo = np.repeat(np.arange(len(photos)), numbers.shape[1])
+    numbers = numbers.reshape(len(photo), -1)
+    urls, *sides = zip(*photos)
+    ends = pa.array(np.arange(len(photo) + 1, dtype=np.int32) * (numbers.shape[1] - 5))
+    columns = [
+        pa.array(urls, pa.string()).take(pa.array(photo)),
+        pa.array([spec.name] * len(photo), pa.string()),
+        *[pa.array(np.array(side, np.int32)[photo]) for side in sides],
+        pa.array(np.full(len(photo), spec.input_size, np.int32)),
+        *[pa.array(column) for column in np.tile(np.concatenate(cells, axis=1).astype(np.int32), len(photos))],
+        *[pa.array(column, from_pandas=True) for column in numbers[:, :5].T.copy()],  # NaN becomes null
+        pa.ListArray.from_arrays(ends, pa.array(numbers[:, 5:].ravel(), from_pandas=True)),
+    ]
+    return pa.RecordBatch.from_arrays(columns, [f.split(" ")[0] for f in HEAD_ROW_SCHEMA.split(", ")])
 
 
 def score_images(images: DataFrame, spec: ModelSpec, batch_size: int = 16) -> DataFrame:
@@ -172,27 +184,25 @@ def score_images(images: DataFrame, spec: ModelSpec, batch_size: int = 16) -> Da
 
     builder(spec)  # fails here rather than in a task
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(spec)
-        for pdf in frames:
-            for start in range(0, len(pdf), batch_size):
-                chunk = pdf.iloc[start : start + batch_size]
-                tensors, meta = [], []
-                for url, body in zip(chunk["media_url"], chunk["body"]):
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_size):
+                tensors, photos = [], []
+                for url, body in zip(*(column.to_pylist() for column in batch.slice(start, batch_size).columns)):
                     try:
                         pix = imagecodec.decode_png(body)
                     except (imagecodec.ImageError, ValueError):
                         continue
                     tensors.append(pixels.to_tensor(pixels.letterbox_array(pix, spec.input_size))[0])
-                    meta.append((url, pix.shape[1], pix.shape[0]))
+                    photos.append((url, pix.shape[1], pix.shape[0]))
                 if not tensors:
                     continue
                 heads = model(np.stack(tensors))
                 check_depth(heads, spec)
-                rows = [r for i, (u, w, h) in enumerate(meta) for r in _head_rows(u, w, h, spec, heads, i)]
-                yield pd.DataFrame(rows, columns=[f.split(" ")[0] for f in HEAD_ROW_SCHEMA.split(", ")])
+                yield _head_rows(photos, spec, heads)
 
-    return pixels.spread(images.select("media_url", "body")).mapInPandas(run, HEAD_ROW_SCHEMA)
+    return pixels.spread(images.select("media_url", "body")).mapInArrow(run, HEAD_ROW_SCHEMA)
 
 
 def detect(bodies: DataFrame, spec: ModelSpec, anchors: DataFrame, class_list: DataFrame) -> DataFrame:
