@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from phototags.functions import imagecodec
 from phototags.functions import text as tx
 
 GREY = 128
+#: Photos whose pixels a task holds at once.
+AT_ONCE = 64
 
 
 def spread(rows: DataFrame, key: str = "media_url", partitions: int | None = None) -> DataFrame:
@@ -33,6 +36,13 @@ def spread(rows: DataFrame, key: str = "media_url", partitions: int | None = Non
     return rows.repartition(n, key)
 
 
+def few_at_once(batches: Iterator[pd.DataFrame], size: int = AT_ONCE) -> Iterator[pd.DataFrame]:
+    """The same rows in small batches: pixels take far more memory than the compressed bodies that Spark batches."""
+    for pdf in batches:
+        for start in range(0, len(pdf), size):
+            yield pdf.iloc[start : start + size]
+
+
 def letterbox_geometry(images: DataFrame, size: int = 416) -> DataFrame:
     """Scale and padding that fit (width, height) into a size x size input.
 
@@ -143,7 +153,7 @@ def letterbox_pngs(rows: DataFrame, size: int | tuple[int, int] | None = 416, le
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in few_at_once(batches):
             out = []
             for body in pdf["body"]:
                 try:
@@ -158,22 +168,22 @@ def letterbox_pngs(rows: DataFrame, size: int | tuple[int, int] | None = 416, le
 def image_tensors(rows: DataFrame, size: int = 64) -> DataFrame:
     """media_url, body -> media_url, tensor (flat float32 in 0..1), shape [1, size, size, 3]."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            tensors, shapes = [], []
-            for body in pdf["body"]:
-                try:
-                    t = to_tensor(letterbox_array(imagecodec.decode_png(body), size))
-                    tensors.append(t.reshape(-1))
-                    shapes.append(list(t.shape))
-                except (imagecodec.ImageError, ValueError):
-                    tensors.append(None)
-                    shapes.append(None)
-            yield pd.DataFrame({"media_url": pdf["media_url"], "tensor": tensors, "shape": shapes})
+    def tensor(body: bytes) -> np.ndarray | None:
+        try:
+            return to_tensor(letterbox_array(imagecodec.decode_png(body), size))
+        except (imagecodec.ImageError, ValueError):
+            return None
 
-    return spread(rows.select("media_url", "body")).mapInPandas(
-        run, "media_url string, tensor array<float>, shape array<int>"
-    )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, AT_ONCE):
+                urls, bodies = batch.slice(start, AT_ONCE).columns
+                tensors = [tensor(body) for body in bodies.to_pylist()]
+                flat = pa.array([None if t is None else t.reshape(-1) for t in tensors], pa.list_(pa.float32()))
+                shapes = pa.array([None if t is None else t.shape for t in tensors], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([urls, flat, shapes], ["media_url", "tensor", "shape"])
+
+    return spread(rows.select("media_url", "body")).mapInArrow(run, "media_url string, tensor array<float>, shape array<int>")
 
 
 def draw_annotations(pixels: np.ndarray, detections, colors: dict) -> np.ndarray:
@@ -221,7 +231,7 @@ def annotate_and_encode(posts: DataFrame, colors: dict) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in few_at_once(batches):
             originals, results = [], []
             for body, dets in zip(pdf["body"], pdf["detections"]):
                 try:

@@ -1,6 +1,7 @@
 """Letterbox geometry and pixels, tensors, annotation, and the stand-in detector."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from phototags.functions import imagecodec
@@ -55,3 +56,22 @@ def test_stand_in_detector_finds_a_planted_colour(spark):
     best = max(rows, key=lambda r: r.objectness)
     assert best.cx * best.stride < 32 and best.cy * best.stride < 32
     assert int(np.argmax(best.class_logits)) == 0
+
+
+def test_tasks_hold_few_photos_at_once():
+    bodies = pd.DataFrame({"media_url": [str(i) for i in range(150)]})
+    parts = list(px.few_at_once(iter([bodies, bodies[:3]])))
+    assert [len(part) for part in parts] == [64, 64, 22, 3]
+    assert [url for part in parts[:3] for url in part["media_url"]] == list(bodies["media_url"])
+
+
+def test_head_rows_follow_the_heads():
+    spec = inf.ModelSpec(kind="color_blob", num_classes=2, anchors_per_stride=2)
+    heads = [np.random.default_rng(cells).random((3, cells, cells, 2, 7), np.float32) for cells in (2, 4)]
+    heads[0][0, 0, 0, 0, 1] = np.nan
+    rows = inf._head_rows([("a", 9, 8), ("b", 7, 6), ("c", 5, 4)], spec, heads).to_pylist()
+    want = [(url, spec.name, w, h, 64, stride, cx, cy, base + a, *head[i, cy, cx, a, :5].tolist(), head[i, cy, cx, a, 5:].tolist())
+            for i, (url, w, h) in enumerate([("a", 9, 8), ("b", 7, 6), ("c", 5, 4)])
+            for stride, base, head in ((32, 2, heads[0]), (16, 0, heads[1]))
+            for cy in range(64 // stride) for cx in range(64 // stride) for a in range(2)]
+    assert [tuple(None if x != x else x for x in row) for row in want] == [tuple(row.values()) for row in rows]
