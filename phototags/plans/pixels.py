@@ -16,6 +16,7 @@ from phototags.operators import inference as inf
 from phototags.operators import media
 from phototags.operators import pixels as px
 from phototags.plans.inputs import PhotoInputs
+from phototags.streaming import workdir
 
 TINY_MODEL = "tiny-64"
 
@@ -100,15 +101,21 @@ def detect_objects_full(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     inputs = PhotoInputs(spark, base_dir)
     spec = _model_spec(inputs)
-    bodies = media.image_bodies(inputs.fetches)
-    posts = inputs.latest.join(bodies.select("media_url"), "media_url", "left_semi")
-    photos = bodies.join(posts.select("media_url").distinct(), "media_url", "left_semi")
+    folder = workdir.new_run_dir(spark, "detect_objects_full")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """The rows, computed once and written, since several later steps read them."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    posts = stored(inputs.latest.filter(F.col("media_url").isNotNull()).select("key", "screen_name", "text", "media_url"), "posts")
+    photos = stored(media.image_bodies(inputs.fetches.join(posts.select("media_url"), "media_url", "left_semi")), "photos")
     anchors = cl.parse_anchor_lines(inputs.table("anchor_lines")).filter(
         (F.col("model") == spec.name) & F.col("error").isNull()
     )
-    found = inf.detect(photos, spec, anchors, inputs.class_list)
+    found = stored(inf.detect(photos, spec, anchors, inputs.class_list).select("media_url", "boxes", "bad_class"), "found")
     empty_boxes = F.array().cast(found.schema["boxes"].dataType)
-    per_photo = photos.join(found.select("media_url", "boxes", "bad_class"), "media_url", "left").select(
+    per_photo = photos.join(found, "media_url", "left").select(
         "media_url",
         "body",
         F.coalesce("boxes", empty_boxes).alias("boxes"),

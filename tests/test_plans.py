@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from phototags.plans import detector, reports, tagging
+from phototags.plans import detector, pixels, reports, tagging
 from tests.conftest import data_root
 
 
@@ -38,3 +38,8 @@ def test_tags_use_one_vectorised_probe_and_no_row_udf(spark, folder):
 def test_top_k_limits_before_the_shuffle(spark, folder):
     plan = _plan(reports.top_posts_per_class(spark, folder))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_photos_are_scored_before_the_result_is_read(spark, folder):
+    plan = _plan(pixels.detect_objects_full(spark, folder))
+    assert plan.count("MapInArrow") == 0 and plan.count("Generate inline") == 0
