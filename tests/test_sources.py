@@ -8,7 +8,7 @@ from phototags.operators import posts as po
 from phototags.operators import sinks
 from phototags.plans import stored
 from phototags.plans.inputs import PhotoInputs
-from phototags.sources import tables
+from phototags.sources import streams, tables
 from tests.compare import normalized, spark_rows
 from tests.conftest import data_root
 
@@ -62,3 +62,13 @@ def test_sink_writes_other_formats(spark, scratch):
     sinks.write_batch(df, path, 3, fmt="json")
     sinks.write_batch(df, path, 3, fmt="json")
     assert spark.read.json(path).count() == 1
+
+
+def test_long_logs_are_replayed_in_few_triggers(spark, scratch):
+    log = spark.range(3000).selectExpr("CAST(NULL AS binary) AS key", "encode(string(id), 'utf-8') AS value", "'t' AS topic",
+                                       "CAST(id % 4 AS int) AS partition", "id AS offset", "current_timestamp() AS timestamp", "0 AS timestampType")
+    files, sizes = streams.land_for_replay(log, f"{scratch}/log", records_per_file=10), []
+    query = streams.read_message_files(spark, f"{scratch}/log", max_files_per_trigger=files).writeStream.foreachBatch(
+        lambda batch, _: sizes.append(batch.select("offset").distinct().count())).option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert 4 < len(sizes) <= 12 and sum(sizes) == 3000
