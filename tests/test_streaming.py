@@ -124,3 +124,16 @@ def test_fan_out_counts_follow_their_definitions(spark, folder):
     assert got["tags"] == tagged.select(F.sum(F.size("boxes"))).first()[0]
     sent = inputs.table("reply_log").filter(F.col("outcome") == "sent").select(F.col("in_reply_to").alias("key"))
     assert got["replies"] == tagged.filter(F.size("boxes") > 0).join(sent, "key", "left_anti").count()
+
+
+def test_a_day_of_the_upsert_reads_its_own_files(spark, folder, monkeypatch):
+    read = []
+
+    def note_files(batch, batch_id, *_, **__):
+        read.append((batch_id, {r[0] for r in batch.select(F.input_file_name()).distinct().collect()}))
+
+    monkeypatch.setattr(svc, "fan_out", note_files)
+    streams.posts_table_upsert(spark, folder)
+    assert len(read) > 2 and read[-1] == read[0]  # the first day comes again, as in a retry
+    files = [name for _, names in read[:-1] for name in names]
+    assert files and len(files) == len(set(files))
