@@ -72,7 +72,8 @@ def read_dataset(spark: SparkSession, path: str, schema: str) -> DataFrame:
             files = spark.read.parquet(f"{path}/{MERGED}/rows").filter(F.col("merge_run").isin(live)).drop("merge_run")
             rows = rows.filter(~_among(merged["closed"])).unionByName(files)
         return rows.filter(F.col(schema.split()[0]).isNotNull())
-    empty = spark.createDataFrame([], schema)
+    # Spark plans a limit of 0 as no rows at all, and drops joins with it instead of shuffling their other side.
+    empty = spark.createDataFrame([], schema).limit(0)
     return empty if "batch_id" in empty.columns else empty.withColumn("batch_id", F.lit(None).cast("long"))
 
 

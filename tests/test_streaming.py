@@ -137,3 +137,11 @@ def test_a_day_of_the_upsert_reads_its_own_files(spark, folder, monkeypatch):
     assert len(read) > 2 and read[-1] == read[0]  # the first day comes again, as in a retry
     files = [name for _, names in read[:-1] for name in names]
     assert files and len(files) == len(set(files))
+
+
+def test_checks_against_an_empty_store_move_no_records(spark, scratch):
+    out = svc.ServiceTables(os.path.join(scratch, "new"))
+    rows = spark.range(10).selectExpr("string(id) AS key", "id AS user_id")
+    left = outputs.without_taken_down(rows, outputs.takedowns(spark, out))
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and left.count() == 10
