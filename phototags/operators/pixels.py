@@ -223,6 +223,14 @@ def draw_annotations(pixels: np.ndarray, detections, colors: dict) -> np.ndarray
     return img
 
 
+def encode_both(pixels: np.ndarray, detections, colors: dict) -> tuple[bytes, bytes]:
+    """The photo and its annotated copy as PNG; an RGB photo without boxes is its own copy and encoded once."""
+    original = imagecodec.encode_png(pixels)
+    if not detections and pixels.shape[2] == 3:
+        return original, original
+    return original, imagecodec.encode_png(draw_annotations(pixels, detections, colors))
+
+
 def annotate_and_encode(posts: DataFrame, colors: dict) -> DataFrame:
     """key, body, detections -> key, original_image, result_image (both PNG).
 
@@ -243,8 +251,9 @@ def annotate_and_encode(posts: DataFrame, colors: dict) -> DataFrame:
                 items = [] if dets is None else [
                     (d["class_id"], d["label"], d["x1"], d["y1"], d["x2"], d["y2"]) for d in dets
                 ]
-                originals.append(imagecodec.encode_png(pix))
-                results.append(imagecodec.encode_png(draw_annotations(pix, items, colors)))
+                original, result = encode_both(pix, items, colors)
+                originals.append(original)
+                results.append(result)
             yield pd.DataFrame({"key": pdf["key"], "original_image": originals, "result_image": results})
 
     return spread(posts.select("key", "body", "detections"), "key").mapInPandas(

@@ -75,3 +75,14 @@ def test_head_rows_follow_the_heads():
             for stride, base, head in ((32, 2, heads[0]), (16, 0, heads[1]))
             for cy in range(64 // stride) for cx in range(64 // stride) for a in range(2)]
     assert [tuple(None if x != x else x for x in row) for row in want] == [tuple(row.values()) for row in rows]
+
+
+def test_photos_without_boxes_are_encoded_once():
+    rgb = np.arange(48 * 40 * 3, dtype=np.uint8).reshape(48, 40, 3)
+    original, result = px.encode_both(rgb, [], {})
+    assert result is original and (imagecodec.decode_png(result) == rgb).all()
+    with_alpha = np.dstack([rgb, np.full((48, 40), 7, np.uint8)])
+    original, result = px.encode_both(with_alpha, [], {})
+    assert imagecodec.decode_png(original).shape[2] == 4 and (imagecodec.decode_png(result) == rgb).all()
+    _, drawn = px.encode_both(rgb, [(1, "dog", 3, 3, 20, 20)], {})
+    assert drawn != px.encode_both(rgb, [], {})[1]
