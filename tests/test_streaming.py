@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from phototags import schemas
 from phototags.operators import posts as po
 from phototags.plans import reports, streams, tagging
 from phototags.plans.inputs import PhotoInputs
@@ -100,6 +101,19 @@ def test_intake_cap_holds(spark, folder):
     assert total == tables.read_messages(spark, folder).count()
 
 
+def test_capped_intake_writes_only_its_progress(spark, scratch, monkeypatch):
+    rows = [("posts", n % 2, n // 2) for n in range(50)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.MESSAGE_RECORD if f.name not in log.columns]
+    log.select("*", *missing).select(*schemas.MESSAGE_RECORD.fieldNames()).write.parquet(f"{scratch}/post_messages.parquet")
+    monkeypatch.setattr(streams, "new_run_dir", lambda spark, name: f"{scratch}/run")
+    got = streams.intake_rate_cap(spark, scratch, interval_seconds=2).collect()
+    assert len(got) > 10 and sum(r.records for r in got) == 50 and all(r.records <= r.cap == 4 for r in got)
+    assert sorted(os.listdir(f"{scratch}/run")) == ["_checkpoint", "landing"]  # no files of counts per trigger
+    read = os.listdir(f"{scratch}/run/_checkpoint/sources/0")
+    assert not [name for name in read if name.endswith(".compact")]  # the list of files read isn't written again
+
+
 def test_windowed_counts_match_batch(spark, folder):
     inputs = PhotoInputs(spark, folder)
     got = streams.class_counts_by_window(spark, folder)
