@@ -78,7 +78,9 @@ def run_to_end(records: DataFrame, fetches: DataFrame, side: service.SideInputs,
 def still_waiting(spark: SparkSession, out: ServiceTables) -> DataFrame:
     """The posts that the stopped stream still holds, without those that have their photo."""
     held = spark.read.format("statestore").option("joinSide", "left").load(out.checkpoint).select("value.*")
-    return held.join(read_waits(spark, out), po.RECORD_ID, "left_anti")
+    # It doesn't matter here how often a record was settled, so the log of all waits isn't grouped.
+    settled = sinks.read_dataset(spark, f"{out.root}/waits", WAITS_SCHEMA)
+    return held.join(settled, po.RECORD_ID, "left_anti")
 
 
 def read_waits(spark: SparkSession, out: ServiceTables) -> DataFrame:

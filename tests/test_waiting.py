@@ -69,7 +69,9 @@ def test_waiting_posts_survive_restarts(spark, scratch, runs):
             waiting.run_to_end(src.read_message_files(spark, f"{scratch}/messages/*"), fetched, side, no_photos, out, log_ended=n == 2, late="2 hours")
         if runs == 3 and n == 0:
             assert {r["offset"] for r in waiting.read_waits(spark, out).collect()} == {1}
-            assert {r["offset"] for r in waiting.still_waiting(spark, out).collect()} == {2, 3, 4}
+            left = waiting.still_waiting(spark, out)
+            assert {r["offset"] for r in left.collect()} == {2, 3, 4}
+            assert "Aggregate" not in left._jdf.queryExecution().optimizedPlan().toString()
     found = {r["offset"]: r["photo_at"] for r in waiting.read_waits(spark, out).collect()}
     assert found == {1: at(-5000), 2: at(20), 3: None, 4: None, 5: at(31), 6: None}
     assert sorted(r["key"] for r in svc.read_tags(spark, out).collect()) == ["1-0", "2-0", "5-0"]
