triggered_stream_run: parse each batch of messages once

Symptom: The messages of a batch were read and parsed more than once. Several stages start on the batch at the same time, before it is stored, so executors parse the same records again.
Evidence: On 227,824 messages with 3 executors, a second stage parsed 113,916 of them again. The query read 1,191,025 rows and took 1,582 CPU seconds a GB.
Fix: The parsed batch is stored before the stages that share it start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2178 -> 2008 s, shuffle 4.07 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 23.95 -> 15.59 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 11903 -> 10516 s, shuffle 41.20 -> 38.84 GB, spill 0.00 -> 0.00 GB, read 160.53 -> 110.45 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 2014 -> 1902 s, shuffle 4.63 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 15.59 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -323,6 +323,8 @@ def fan_out(
     batch = outputs.without_taken_down(parsed_batch, outputs.takedowns(spark, out)).persist(StorageLevel.MEMORY_AND_DISK)
     result = None
     try:
+        # Several stages start on the batch at the same time. If it isn't stored by then, each executor parses it anew.
+        batch.count()
         result = enrich(batch, side)
         sinks.write_batch_unless_empty(outputs.new_photos(result.photos, out, batch_id), out.photos, batch_id)
         order = [

@@ -73,6 +73,21 @@ def test_replay_during_an_outage_keeps_posts_and_tags(service):
     assert service.state() == ({"1": "edited", "2": "same photo"}, ["1-0", "1-1", "2-0", "2-1"], ["3"])
 
 
+def test_a_batch_is_stored_before_its_stages_start(service, spark, monkeypatch):
+    stored, enrich = [], svc.enrich
+
+    def noted(*args):
+        stored.append(len(spark._jsc.sc().getRDDStorageInfo()))
+        return enrich(*args)
+
+    monkeypatch.setattr(svc, "enrich", noted)
+    before = len(spark._jsc.sc().getRDDStorageInfo())
+    # A post that comes twice and one without a photo.
+    service.run(0, [(1, 7, A, "first", 0), (1, 7, A, "first", 0), (2, 8, None, "no photo", 2)], {A: photo(10)})
+    assert stored == [before + 1]
+    assert service.state() == ({"1": "first"}, ["1-0", "1-1"], [])
+
+
 def test_photos_are_stored_once(service, spark):
     service.run(0, POSTS, {A: photo(10), B: photo(20)})
     service.run(1, [(4, 9, A, "again", 5)], {A: photo(10)})
