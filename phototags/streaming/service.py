@@ -202,6 +202,9 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
     """
     valid = po.valid_posts(parsed)
     latest = po.latest_versions(valid, POST_FIELDS)
+    if side.render:
+        # Read twice: for the photos to draw, and for the posts that name these photos.
+        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
     urls = valid.select("media_url").filter(F.col("media_url").isNotNull()).distinct()
     facts = side.url_facts(urls).persist(StorageLevel.MEMORY_AND_DISK)
     boxes_type = facts.schema["boxes"].dataType
@@ -275,7 +278,7 @@ def enrich(parsed: DataFrame, side: SideInputs) -> BatchOutputs:
         F.col("reason").isNotNull()
     ).select(*po.RECORD_ID, "timestamp", "key", F.col("user_id").cast("string").alias("user_id"), "media_url", "value", "reason",
              F.current_timestamp().alias("tried_at"))
-    return BatchOutputs(photos, tags, posts, versions, replies, rejects, [looked_up, facts, photos])
+    return BatchOutputs(photos, tags, posts, versions, replies, rejects, [looked_up, facts, photos, latest])
 
 
 Sender = Callable[[str, str, bytes | None], tuple[str, int | None]]

@@ -88,6 +88,27 @@ def test_a_batch_is_stored_before_its_stages_start(service, spark, monkeypatch):
     assert service.state() == ({"1": "first"}, ["1-0", "1-1"], [])
 
 
+def test_latest_versions_are_found_once_per_batch(service, spark, monkeypatch):
+    found, latest_versions, enrich = [], po.latest_versions, svc.enrich
+
+    def noted(*args):
+        found.append(latest_versions(*args))
+        return found[-1]
+
+    def checked(*args):
+        result = enrich(*args)
+        assert [frame.storageLevel.useDisk for frame in found] == [True]
+        return result
+
+    monkeypatch.setattr(po, "latest_versions", noted)
+    monkeypatch.setattr(svc, "enrich", checked)
+    # The first post was edited and came twice; the photo of its old version isn't stored.
+    service.run(0, [(1, 7, A, "first", 0), (1, 7, B, "edited", 1), (1, 7, B, "edited", 1), (2, 8, None, "no photo", 2)], {A: photo(10), B: photo(20)})
+    assert not found[0].storageLevel.useDisk
+    assert service.state() == ({"1": "edited"}, ["1-0", "1-1"], [])
+    assert spark.read.parquet(service.out.photos).count() == 1
+
+
 def test_photos_are_stored_once(service, spark):
     service.run(0, POSTS, {A: photo(10), B: photo(20)})
     service.run(1, [(4, 9, A, "again", 5)], {A: photo(10)})
